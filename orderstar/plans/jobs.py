@@ -112,10 +112,6 @@ def sales_by_day_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.sales_by_day_type(tables.read_facts(spark, tables_dir), holiday_calendar(spark, tables_dir))
 
 
-def calendar_top_up(
-    spark: SparkSession, tables_dir: str, start: dt.date = DEFAULT_TOP_START, days: int = calendar.DEFAULT_DAYS
-) -> DataFrame:
-    return calendar.calendar_top_up(spark, tables.read_dates(spark, tables_dir), start, days)
 
 
 def key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,12 +145,75 @@ def duplicate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 DEFAULT_LOAD_TS = dt.datetime(2026, 7, 1)
 
 
-def fact_append(spark: SparkSession, tables_dir: str, load_ts: dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
-    """The fact table with the log's loadable lines appended (computed, not stored)."""
-    decoded = messages.decode_orders(tables.read_messages(spark, tables_dir))
-    return facts.fact_append(tables.read_facts(spark, tables_dir), facts.fact_rows(decoded, load_ts))
 
 
 def unique_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded = messages.decode_orders(tables.read_messages(spark, tables_dir))
     return facts.first_arrivals(decoded, tables.read_facts(spark, tables_dir))
+
+
+def _fresh_warehouse(spark: SparkSession, label: str, tables_dir: str | None):
+    """A new warehouse under the shared root, seeded with the star tables of ``tables_dir``."""
+    from orderstar.session import new_run_dir
+    from orderstar.sources.warehouse import StarWarehouse
+
+    wh = StarWarehouse(spark, new_run_dir(spark, label))
+    if tables_dir is not None:
+        wh.import_star(tables_dir)
+    return wh
+
+
+def customer_upsert(spark: SparkSession, tables_dir: str, load_ts: dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
+    """Merge the log's customers into the stored customer dimension and return it."""
+    from orderstar.operators import dimensions
+
+    wh = _fresh_warehouse(spark, "customer_upsert", tables_dir)
+    decoded = messages.decode_orders(tables.read_messages(spark, tables_dir))
+    wh.write(tables.CUSTOMERS, dimensions.customer_upsert(wh.customers(with_arrival=True), decoded, load_ts), 1)
+    return wh.customers()
+
+
+def product_upsert(spark: SparkSession, tables_dir: str, load_ts: dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
+    """Merge the log's products into the stored product dimension and return it."""
+    from orderstar.operators import dimensions
+
+    wh = _fresh_warehouse(spark, "product_upsert", tables_dir)
+    decoded = messages.decode_orders(tables.read_messages(spark, tables_dir))
+    wh.write(tables.PRODUCTS, dimensions.product_upsert(wh.products(with_arrival=True), decoded, load_ts), 1)
+    return wh.products()
+
+
+def calendar_top_up(
+    spark: SparkSession, tables_dir: str, start: dt.date = DEFAULT_TOP_START, days: int = calendar.DEFAULT_DAYS
+) -> DataFrame:
+    """Append the missing days of a year from ``start`` to the stored calendar and return it."""
+    wh = _fresh_warehouse(spark, "calendar_top_up", tables_dir)
+    wh.write(tables.DATES, calendar.missing_dates(wh.dates(), calendar.calendar_build(spark, start, days)), 1)
+    return wh.dates()
+
+
+def fact_append(spark: SparkSession, tables_dir: str, load_ts: dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
+    """Append the log's loadable lines to the stored fact table and return the whole table."""
+    wh = _fresh_warehouse(spark, "fact_append", tables_dir)
+    decoded = messages.decode_orders(tables.read_messages(spark, tables_dir))
+    wh.write_facts(facts.fact_rows(decoded, load_ts), 1)
+    return wh.facts()
+
+
+def star_load_batch(spark: SparkSession, tables_dir: str, load_ts: dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
+    """Load the whole message log into the stored star schema; return the loaded fact rows."""
+    from orderstar.plans.load import load_batch
+
+    wh = _fresh_warehouse(spark, "star_load_batch", tables_dir)
+    load_batch(wh, tables.read_messages(spark, tables_dir), 1, load_ts)
+    return wh.loaded_facts(1)
+
+
+def log_to_monthly_sales(spark: SparkSession, tables_dir: str, year: int = 2026, month: int = 4,
+                         load_ts: dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
+    """Load the message log into an empty star schema, then report one month's sales."""
+    from orderstar.plans.load import load_batch
+
+    wh = _fresh_warehouse(spark, "log_to_monthly_sales", None)
+    load_batch(wh, tables.read_messages(spark, tables_dir), 1, load_ts)
+    return reports.monthly_sales(wh.facts(), wh.dates(), wh.products(), wh.customers(), year, month)
