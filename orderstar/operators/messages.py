@@ -213,3 +213,36 @@ def stage_counts(classified: DataFrame, group_cols: list[str] | None = None) ->
     if group_cols:
         return classified.groupBy(*group_cols).agg(*aggs)
     return classified.agg(*aggs)
+
+
+def iso_timestamp(ts: Column) -> Column:
+    """``yyyy-MM-ddTHH:mm:ss``, a six-digit fraction only when non-zero, then ``Z``."""
+    fraction = F.date_format(ts, "SSSSSS")
+    return F.concat(
+        F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss"),
+        F.when(fraction != "000000", F.concat(F.lit("."), fraction)).otherwise(F.lit("")),
+        F.lit("Z"),
+    )
+
+
+def encode_orders(decoded: DataFrame) -> DataFrame:
+    """Order messages (seq, value as JSON text) for the loadable decoded orders.
+
+    Each value is one JSON object with exactly the ten message keys; a null
+    field is written as an explicit ``null``.  Price is a JSON number equal
+    to the decoded price, quantity a JSON integer, text exact.  Decoding the
+    output gives back the input's fields.
+    """
+    body = F.struct(
+        F.col("order_id"),
+        iso_timestamp(F.col("order_timestamp")).alias("order_timestamp"),
+        F.col("customer_id"),
+        F.col("customer_name"),
+        F.col("customer_region"),
+        F.col("product_id"),
+        F.col("product_name"),
+        F.col("category"),
+        F.col("price"),
+        F.col("quantity"),
+    )
+    return loadable(decoded).select("seq", F.to_json(body, {"ignoreNullFields": "false"}).alias("value"))

@@ -217,3 +217,25 @@ def log_to_monthly_sales(spark: SparkSession, tables_dir: str, year: int = 2026,
     wh = _fresh_warehouse(spark, "log_to_monthly_sales", None)
     load_batch(wh, tables.read_messages(spark, tables_dir), 1, load_ts)
     return reports.monthly_sales(wh.facts(), wh.dates(), wh.products(), wh.customers(), year, month)
+
+
+def encode_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loadable messages of the log re-encoded as order JSON."""
+    return messages.encode_orders(messages.decode_orders(tables.read_messages(spark, tables_dir)))
+
+
+def publish_orders(spark: SparkSession, tables_dir: str, files: int = 4) -> DataFrame:
+    """Publish the encoded loadable messages to a topic folder and return what was written."""
+    from pyspark.sql import functions as F
+
+    from orderstar.session import new_run_dir
+    from orderstar.sources import topic
+
+    folder = new_run_dir(spark, "publish_orders") + "/orders"
+    log = tables.read_messages(spark, tables_dir)
+    encoded = messages.encode_orders(messages.decode_orders(log))
+    records = encoded.join(log.select("seq", "arrival_ts"), "seq").select(
+        "seq", "arrival_ts", F.encode("value", "UTF-8").alias("value")
+    )
+    topic.write_topic_folder(records, folder, files)
+    return topic.read_topic_folder(spark, folder).select("seq", "value")

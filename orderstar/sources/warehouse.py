@@ -9,6 +9,8 @@ Layout under ``root``::
     quarantine/batch=N/            rejected messages of load N
     decoded/batch=N/               every decoded message of load N (retained events)
     load_outcomes/batch=N/         loaded and rejected counts of load N
+    admitted_orders/batch=N/       order ids first admitted by load N (opt-in unique rule)
+    monthly_sales_report/version=N/  a report refreshed after load N
 
 Every write goes to the folder of its own load id with ``overwrite``, so
 repeating a load (a replayed micro-batch) replaces exactly what it wrote
@@ -34,8 +36,7 @@ from pyspark.sql import types as T
 from orderstar import schemas as S
 from orderstar.sources import tables as TB
 
-VERSIONED = (TB.CUSTOMERS, TB.PRODUCTS)
-APPENDED = (TB.DATES, TB.FACTS, "quarantine", "decoded", "load_outcomes")
+VERSIONED = (TB.CUSTOMERS, TB.PRODUCTS, "monthly_sales_report")
 
 QUARANTINE = T.StructType(
     [
@@ -70,6 +71,19 @@ _DECODED_STORED = T.StructType(
 
 _ARRIVAL = T.StructField("last_seq", T.LongType())
 
+ADMITTED_ORDERS = T.StructType(
+    [
+        T.StructField("order_id", T.StringType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("order_timestamp", T.TimestampNTZType()),
+        T.StructField("customer_id", T.StringType()),
+        T.StructField("product_id", T.StringType()),
+        T.StructField("date_id", T.DateType()),
+        T.StructField("quantity", T.LongType()),
+        T.StructField("total_amount", T.DecimalType(10, 2)),
+    ]
+)
+
 _SCHEMAS = {
     TB.CUSTOMERS: T.StructType(S.DIM_CUSTOMER.fields + [_ARRIVAL]),
     TB.PRODUCTS: T.StructType(S.DIM_PRODUCT.fields + [_ARRIVAL]),
@@ -78,6 +92,8 @@ _SCHEMAS = {
     "quarantine": QUARANTINE,
     "decoded": _DECODED_STORED,
     "load_outcomes": OUTCOMES,
+    "admitted_orders": ADMITTED_ORDERS,
+    "monthly_sales_report": S.SALES_REPORT,
 }
 
 _PART = re.compile(r"^(version|batch)=(\d+)$")
