@@ -167,6 +167,11 @@ def customer_changes(decoded: DataFrame) -> DataFrame:
     return attribute_changes(customer_events(decoded), "customer_id", CUSTOMER_TRACKED)
 
 
+def product_changes(decoded: DataFrame) -> DataFrame:
+    """Every change to a product's name, category or price: attribute, old and new value, when."""
+    return attribute_changes(product_events(decoded), "product_id", PRODUCT_TRACKED)
+
+
 def as_of_events(
     events: DataFrame, key: str, tracked: list[str], time_col: str = "order_timestamp"
 ) -> DataFrame:

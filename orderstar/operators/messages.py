@@ -39,6 +39,22 @@ def _too_long(col: Column, limit: int) -> Column:
     return F.coalesce(F.length(col) > limit, F.lit(False))
 
 
+def spread_for_decoding(log: DataFrame) -> DataFrame:
+    """Spread a log held in fewer partitions than the cluster has cores.
+
+    Decoding is CPU-bound per message; a log stored as a handful of large
+    files would otherwise decode in a handful of tasks.  A log that already
+    has enough partitions (the normal case for a large table) is left as it
+    is, so no shuffle is added at scale.
+    """
+    if log.isStreaming:
+        return log
+    cores = log.sparkSession.sparkContext.defaultParallelism
+    if log.rdd.getNumPartitions() < cores:
+        return log.repartition(cores)
+    return log
+
+
 def classify_messages(log: DataFrame) -> DataFrame:
     """Decode every message of ``log`` (seq, arrival_ts, value).
 
@@ -50,7 +66,7 @@ def classify_messages(log: DataFrame) -> DataFrame:
     text = F.col("value").cast("string")
     readable = F.col("value").isNotNull() & (F.length("value") > 0) & F.is_valid_utf8(text)
     keep = ["seq", "arrival_ts", "value"]
-    parsed = log.select(
+    parsed = spread_for_decoding(log).select(
         *keep, F.when(readable, J.parse_single_object(text, S.MESSAGE_KEYS)).alias("_obj")
     )
     raw = parsed.select(
@@ -67,9 +83,9 @@ def classify_messages(log: DataFrame) -> DataFrame:
         "_decoded",
         *[J.text_value(r(k)).alias(k) for k in _TEXT_KEYS],
         *[J.is_present(r(k)).alias(f"_has_{k}") for k in S.MESSAGE_KEYS],
-        F.when(J.json_kind(r("order_timestamp")) == "STRING", J.text_value(r("order_timestamp"))).alias(
-            "_ts_text"
-        ),
+        # Only JSON text can start with yyyy-MM-dd, so numbers and other
+        # kinds rendered as text never pass the timestamp pattern.
+        J.text_value(r("order_timestamp")).alias("_ts_text"),
         J.decimal_value(r("price")).alias("price"),
         J.integral_value(r("quantity")).alias("quantity"),
         (J.is_present(r("price")) & ~J.is_json_null(r("price"))).alias("_price_given"),

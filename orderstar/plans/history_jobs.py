@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orderstar.functions.measures import sales_measures
 from orderstar.operators import history, messages
 from orderstar.plans import reports
-from orderstar.session import new_run_dir
+from orderstar.session import new_run_dir, stage
 from orderstar.sources import tables
 from orderstar.sources.history_store import HistoryStore
 
@@ -21,7 +21,8 @@ DEFAULT_AS_OF = dt.datetime(2026, 4, 1)
 
 
 def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return messages.decode_orders(tables.read_messages(spark, tables_dir))
+    """The decoded log, written once so every branch of a history plan scans it."""
+    return stage(messages.decode_orders(tables.read_messages(spark, tables_dir)), "decoded")
 
 
 def scd2_customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,6 +49,10 @@ def customer_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.customer_changes(_decoded(spark, tables_dir))
 
 
+def product_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.product_changes(_decoded(spark, tables_dir))
+
+
 def orders_as_of_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.orders_as_of_history(_decoded(spark, tables_dir))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -26,3 +26,17 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run of job ``label`` under the shared root."""
     return f"{shared_root(spark)}/orderstar/{label}/run-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared root and read it back.
+
+    Used where one expensive intermediate (decoded messages) feeds several
+    branches of a plan: the branches then scan the written table instead of
+    each recomputing it, and the lineage is cut, so a lost executor costs a
+    re-read rather than a re-decode.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, label) + "/staged"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
