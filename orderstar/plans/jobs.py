@@ -216,7 +216,7 @@ def log_to_monthly_sales(spark: SparkSession, tables_dir: str, year: int = 2026,
 
     wh = _fresh_warehouse(spark, "log_to_monthly_sales", None)
     load_batch(wh, tables.read_messages(spark, tables_dir), 1, load_ts)
-    return reports.monthly_sales(wh.facts(), wh.dates(), wh.products(), wh.customers(), year, month)
+    return reports.monthly_sales(wh.facts(with_month=True), wh.dates(), wh.products(), wh.customers(), year, month)
 
 
 def encode_orders(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -31,6 +31,24 @@ def _sorted_nulls_last(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.orderBy(*[F.col(c).asc_nulls_last() for c in cols])
 
 
+def restrict_to_calendar_span(facts: DataFrame, days: DataFrame) -> DataFrame:
+    """Keep facts dated within the span of ``days`` before any join.
+
+    The span's two bounds come from the (small, bounded) calendar rows; the
+    resulting range filter reaches the parquet scan, where row groups and,
+    for the stored layout, order-month partitions outside the span are
+    skipped.  The calendar join that follows still decides exactly which
+    facts count, so the filter never changes a result.
+    """
+    lo, hi = days.agg(F.min("date_id"), F.max("date_id")).first()
+    if lo is None:
+        return facts.where(F.lit(False))
+    cond = F.col("date_id").between(F.lit(lo), F.lit(hi))
+    if "order_month" in facts.columns:
+        cond = cond & F.col("order_month").between(lo.strftime("%Y-%m"), hi.strftime("%Y-%m"))
+    return facts.where(cond)
+
+
 def _sales_lines(
     facts: DataFrame, dates: DataFrame, products: DataFrame, customers: DataFrame
 ) -> DataFrame:
@@ -58,7 +76,8 @@ def monthly_sales(
     mean is per line.  Category and region are the dimensions' current values.
     """
     month_days = dates.where((F.col("year") == year) & (F.col("month") == month))
-    report = _sales_lines(facts, month_days, products, customers).groupBy(*REPORT_KEYS).agg(*sales_measures())
+    month_facts = restrict_to_calendar_span(facts, month_days)
+    report = _sales_lines(month_facts, month_days, products, customers).groupBy(*REPORT_KEYS).agg(*sales_measures())
     return _sorted_nulls_last(report, REPORT_KEYS)
 
 
@@ -106,7 +125,7 @@ def monthly_sales_approx(
     """
     month_days = dates.where((F.col("year") == year) & (F.col("month") == month))
     report = (
-        _sales_lines(facts, month_days, products, customers)
+        _sales_lines(restrict_to_calendar_span(facts, month_days), month_days, products, customers)
         .groupBy(*REPORT_KEYS)
         .agg(*sales_measures(approximate_orders=True))
     )

@@ -192,9 +192,10 @@ class StarWarehouse:
     def dates(self, before: int | None = None) -> DataFrame:
         return self.read(TB.DATES, before)
 
-    def facts(self, before: int | None = None) -> DataFrame:
-        """The fact table's eight columns."""
-        return self.read(TB.FACTS, before).select(*S.FACT_COLUMNS)
+    def facts(self, before: int | None = None, with_month: bool = False) -> DataFrame:
+        """The fact table's eight columns; ``with_month`` adds the ``order_month`` partition column."""
+        cols = [*S.FACT_COLUMNS, "order_month"] if with_month else S.FACT_COLUMNS
+        return self.read(TB.FACTS, before).select(*cols)
 
     def loaded_facts(self, load_id: int) -> DataFrame:
         """Fact rows written by one load, with the ``seq`` of their message."""

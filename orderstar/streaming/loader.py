@@ -105,7 +105,7 @@ def monthly_report_refresher(warehouse: StarWarehouse, year: int, month: int) ->
 
     def refresh(load_id: int) -> None:
         report = reports.monthly_sales(
-            warehouse.facts(), warehouse.dates(), warehouse.products(), warehouse.customers(), year, month
+            warehouse.facts(with_month=True), warehouse.dates(), warehouse.products(), warehouse.customers(), year, month
         )
         warehouse.write("monthly_sales_report", report, load_id)
 
