@@ -164,3 +164,23 @@ def test_customers_as_of(spark):
     assert got.count() == got.select("customer_id").distinct().count()
     for r in got.collect():
         assert r["version"] >= 1
+
+
+def test_product_changes(case):
+    _, rows, decoded = case
+    events = defaultdict(list)
+    for d in rows:
+        if d["failed_stage"] in PRODUCT_STAGES and d["order_timestamp"] is not None:
+            price = round_cents(d["price"]) if d["price"] is not None else None
+            events[d["product_id"]].append((d["order_timestamp"], d["seq"], d["product_name"], d["category"], price))
+    want = []
+    for k, evs in events.items():
+        evs.sort()
+        for prev, cur in zip(evs, evs[1:]):
+            for i, attr in ((2, "product_name"), (3, "category"), (4, "price")):
+                if prev[i] != cur[i]:
+                    old = None if prev[i] is None else str(prev[i])
+                    new = None if cur[i] is None else str(cur[i])
+                    want.append((k, attr, cur[1], old, new, cur[0]))
+    got = _sorted(tuple(r) for r in history.product_changes(decoded).collect())
+    assert got == _sorted(want)
