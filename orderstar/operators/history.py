@@ -47,19 +47,17 @@ def product_events(decoded: DataFrame) -> DataFrame:
 def versions_from_changes(marked: DataFrame, key: str, tracked: list[str], time_col: str = "order_timestamp") -> DataFrame:
     """One row per version from events flagged by ``mark_changes``.
 
-    ``end_date`` is the next version's ``effective_date``, found by an
-    equi-join on (key, version + 1): no window over a whole key.
+    A version opens at a change event and ends when the key's next change
+    happens, which the scan already carries as ``next_change_at``; no
+    second pass over the events is needed.
     """
-    opened = marked.where(F.col("is_change")).select(
-        key, *tracked, "version", F.col(time_col).alias("effective_date")
+    return marked.where(F.col("is_change")).select(
+        key,
+        *tracked,
+        "version",
+        F.col(time_col).alias("effective_date"),
+        F.col("next_change_at").alias("end_date"),
     )
-    following = opened.select(
-        F.col(key).alias("_k"), (F.col("version") - 1).alias("_v"), F.col("effective_date").alias("end_date")
-    )
-    joined = opened.join(
-        following, (opened[key] == following["_k"]) & (opened["version"] == following["_v"]), "left"
-    )
-    return joined.select(key, *tracked, "version", "effective_date", "end_date")
 
 
 def scd2_history(
@@ -86,25 +84,25 @@ def scd3(events: DataFrame, key: str, column: str, time_col: str = "order_timest
     Built from the type 2 versions of ``column`` alone, so changes of other
     attributes are ignored; a null value counts as a value.
     """
-    versions = scd2_history(events, key, [column], time_col)
-    latest = F.max_by(F.struct(F.col(column), F.col("version"), F.col("effective_date")), F.col("version"))
-    current = versions.groupBy(key).agg(latest.alias("_c")).select(
-        F.col(key).alias("_ck"),
-        F.col(f"_c.{column}").alias(f"current_{column}"),
-        F.col("_c.version").alias("_cv"),
-        F.col("_c.effective_date").alias("_ce"),
-    )
-    previous = versions.select(
-        F.col(key), (F.col("version") + 1).alias("_pv"), F.col(column).alias(f"previous_{column}")
-    )
-    out = current.join(
-        previous, (F.col("_ck") == F.col(key)) & (F.col("_cv") == F.col("_pv")), "left"
-    )
-    return out.select(
-        F.col("_ck").alias(key),
-        f"current_{column}",
-        f"previous_{column}",
-        F.when(F.col("_cv") > 1, F.col("_ce")).alias(f"{column}_changed_at"),
+    marked = mark_changes(events, key, [column], time_col=time_col)
+    # A change event's _prev holds the values just before it: the previous
+    # version's value.  The last change per key therefore carries all three
+    # answers, found by one max_by aggregation (combined per task).
+    last_change = F.max_by(
+        F.struct(
+            F.col(column).alias("current"),
+            F.col("_prev").getField(column).alias("previous"),
+            F.col("version"),
+            F.col(time_col).alias("changed_at"),
+        ),
+        F.col("version"),
+    )
+    latest = marked.where(F.col("is_change")).groupBy(key).agg(last_change.alias("_c"))
+    return latest.select(
+        key,
+        F.col("_c.current").alias(f"current_{column}"),
+        F.when(F.col("_c.version") > 1, F.col("_c.previous")).alias(f"previous_{column}"),
+        F.when(F.col("_c.version") > 1, F.col("_c.changed_at")).alias(f"{column}_changed_at"),
     )
 
 

@@ -10,8 +10,8 @@ third of all messages.  So the scan runs in two levels:
 2. each group is summarised by its first and last event (``min_by`` /
    ``max_by``, combined per task before the shuffle), and a window over these
    summaries, which hold one row per key and bucket, carries the last
-   values of the previous bucket to the first event of the next one and
-   numbers the versions across buckets;
+   values of the previous bucket to the first event of the next one,
+   numbers the versions across buckets and finds each bucket's next change;
 3. the summaries are joined back on (key, bucket), so no group is ever
    larger than one key's events in one bucket.
 
@@ -48,8 +48,10 @@ def mark_changes(
     Adds ``_prev`` (struct of the previous event's tracked values, null for a
     key's first event), ``is_change`` (true for the first event and for every
     event whose values differ from the previous one, null equal to null) and
-    ``version`` (1 for the first event, +1 at each change).  Events are
-    ordered by ``time_col`` then ``seq_col``.
+    ``version`` (1 for the first event, +1 at each change) and
+    ``next_change_at`` (the time of the key's next change after this event,
+    null if none; for a change event, the end of the version it opens).
+    Events are ordered by ``time_col`` then ``seq_col``.
     """
     values = F.struct(*[F.col(c) for c in tracked])
     order = F.struct(F.col(time_col), F.col(seq_col))
@@ -65,6 +67,8 @@ def mark_changes(
     summary = local.groupBy(key, BUCKET).agg(
         F.min_by("_vals", order).alias("_first_vals"),
         F.max_by("_vals", order).alias("_last_vals"),
+        F.min(F.col(time_col)).alias("_first_ts"),
+        F.min(F.when(F.col("_local_change"), F.col(time_col))).alias("_first_local_change_ts"),
         F.count(F.when(F.col("_local_change"), F.lit(1))).alias("_local_changes"),
     )
     w_keys = Window.partitionBy(key).orderBy(BUCKET)
@@ -72,15 +76,22 @@ def mark_changes(
         "_first_change",
         F.col("_prev_bucket_last").isNull() | ~_same(F.col("_first_vals"), F.col("_prev_bucket_last"), tracked),
     )
-    carried = carried.withColumn(
-        "_versions_before",
-        F.coalesce(
-            F.sum(F.col("_local_changes") + F.col("_first_change").cast("int")).over(
-                w_keys.rowsBetween(Window.unboundedPreceding, -1)
+    bucket_first_change = F.when(F.col("_first_change"), F.col("_first_ts")).otherwise(
+        F.col("_first_local_change_ts")
+    )
+    carried = carried.withColumns(
+        {
+            "_versions_before": F.coalesce(
+                F.sum(F.col("_local_changes") + F.col("_first_change").cast("int")).over(
+                    w_keys.rowsBetween(Window.unboundedPreceding, -1)
+                ),
+                F.lit(0),
             ),
-            F.lit(0),
-        ),
-    ).select(key, BUCKET, "_prev_bucket_last", "_first_change", "_versions_before")
+            "_next_bucket_change": F.first(bucket_first_change, ignorenulls=True).over(
+                w_keys.rowsBetween(1, Window.unboundedFollowing)
+            ),
+        }
+    ).select(key, BUCKET, "_prev_bucket_last", "_first_change", "_versions_before", "_next_bucket_change")
 
     joined = local.join(carried, [key, BUCKET])
     first_in_bucket = F.col("_rn") == 1
@@ -91,6 +102,21 @@ def mark_changes(
         }
     )
     running = F.sum(F.col("is_change").cast("int")).over(w_local.rowsBetween(Window.unboundedPreceding, 0))
-    return flagged.withColumn("version", (F.col("_versions_before") + running).cast("int")).drop(
-        "_vals", "_prev_local", "_rn", "_local_change", "_prev_bucket_last", "_first_change", "_versions_before"
+    next_in_bucket = F.first(F.when(F.col("is_change"), F.col(time_col)), ignorenulls=True).over(
+        w_local.rowsBetween(1, Window.unboundedFollowing)
+    )
+    return flagged.withColumns(
+        {
+            "version": (F.col("_versions_before") + running).cast("int"),
+            "next_change_at": F.coalesce(next_in_bucket, F.col("_next_bucket_change")),
+        }
+    ).drop(
+        "_vals",
+        "_prev_local",
+        "_rn",
+        "_local_change",
+        "_prev_bucket_last",
+        "_first_change",
+        "_versions_before",
+        "_next_bucket_change",
     )
