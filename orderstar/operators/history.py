@@ -30,7 +30,7 @@ HISTORY_COLUMNS = ["version", "effective_date", "end_date"]
 def customer_events(decoded: DataFrame) -> DataFrame:
     """Customer attribute events: messages passing the customer stage with a timestamp."""
     return messages.passes_customer_stage(decoded).where(F.col("order_timestamp").isNotNull()).select(
-        "seq", "order_timestamp", "customer_id", "customer_name", "customer_region",
+        "seq", "order_id", "order_timestamp", "customer_id", "customer_name", "customer_region",
         F.col("failed_stage").isNull().alias("is_line"),
     )
 
@@ -38,7 +38,7 @@ def customer_events(decoded: DataFrame) -> DataFrame:
 def product_events(decoded: DataFrame) -> DataFrame:
     """Product attribute events: messages passing the product stage with a timestamp, price in cents."""
     return messages.passes_product_stage(decoded).where(F.col("order_timestamp").isNotNull()).select(
-        "seq", "order_timestamp", "product_id", "product_name", "category",
+        "seq", "order_id", "order_timestamp", "product_id", "product_name", "category",
         F.col("price").cast("decimal(10,2)").alias("price"),
         F.col("failed_stage").isNull().alias("is_line"),
     )
@@ -176,33 +176,35 @@ def as_of_events(
     """For each event flagged ``is_line``, the version valid at its own time.
 
     A line's own event is part of the history, so the version valid at its
-    time is the last version opened at or before that instant: the highest
-    version among the key's events at that same timestamp (several events of
-    one key at one instant leave zero-length versions, and the one opened last
-    applies).  The version's values come from an equi-join on (key, version).
+    time is the last version opened at or before that instant.  Versions
+    only change at events and values are constant within a version, so that
+    is the version and values of the key's last event (greatest seq) at the
+    same instant; several events at one instant leave zero-length versions,
+    and the one opened last applies.  The window groups (key, day, instant)
+    and reuses the scan's (key, day) partitioning: no range join, no shuffle.
     """
     marked = mark_changes(events, key, tracked, time_col=time_col)
     same_instant = Window.partitionBy(key, BUCKET, time_col)
-    at_time = marked.withColumn("_valid_version", F.max("version").over(same_instant))
-    lines = at_time.where(F.col("is_line")).select("seq", key, time_col, F.col("_valid_version").alias("version"))
-    versions = marked.where(F.col("is_change")).select(key, "version", *tracked)
-    return lines.join(versions, [key, "version"])
+    last_at_instant = F.max_by(F.struct(F.col("version"), *[F.col(c) for c in tracked]), F.col("seq"))
+    at_time = marked.withColumn("_valid", last_at_instant.over(same_instant))
+    return at_time.where(F.col("is_line")).select(
+        "seq", "order_id", key, time_col, F.col("_valid.version").alias("version"),
+        *[F.col(f"_valid.{c}").alias(c) for c in tracked],
+    )
 
 
 def orders_as_of_history(decoded: DataFrame) -> DataFrame:
     """Each loaded order line with the customer version valid when it was ordered."""
-    lines = messages.loadable(decoded).select("seq", "order_id")
     valid = as_of_events(customer_events(decoded), "customer_id", CUSTOMER_TRACKED)
-    return valid.join(lines, "seq").select(
+    return valid.select(
         "seq", "order_id", "order_timestamp", "customer_id", "version", "customer_name", "customer_region"
     )
 
 
 def order_lines_product_as_of(decoded: DataFrame) -> DataFrame:
     """Each loaded order line with the product version valid when it was ordered."""
-    lines = messages.loadable(decoded).select("seq", "order_id")
     valid = as_of_events(product_events(decoded), "product_id", PRODUCT_TRACKED)
-    return valid.join(lines, "seq").select(
+    return valid.select(
         "seq", "order_id", "order_timestamp", "product_id", "version", "product_name", "category", "price"
     )
 

@@ -184,3 +184,29 @@ def test_product_changes(case):
                     want.append((k, attr, cur[1], old, new, cur[0]))
     got = _sorted(tuple(r) for r in history.product_changes(decoded).collect())
     assert got == _sorted(want)
+
+
+def test_hybrid_customer_dimension(case):
+    _, rows, decoded = case
+    names = {}
+    for d in sorted(rows, key=lambda d: d["seq"]):
+        if d["failed_stage"] in CUSTOMER_STAGES:
+            names[d["customer_id"]] = d["customer_name"]
+    regions = _brute_versions(rows, "customer_id", ["customer_region"], CUSTOMER_STAGES)
+    want = [(k, names[k], *v[1:]) for k, vs in regions.items() for v in vs]
+    got = _sorted(tuple(r) for r in history.hybrid_customer_dimension(decoded).collect())
+    assert got == _sorted(want)
+
+
+def test_hybrid_product_dimension(case):
+    _, rows, decoded = case
+    latest = {}
+    for d in sorted(rows, key=lambda d: d["seq"]):
+        if d["failed_stage"] in PRODUCT_STAGES:
+            latest[d["product_id"]] = (d["product_name"], d["category"])
+    want = []
+    for k, vs in _brute_versions(rows, "product_id", ["price"], PRODUCT_STAGES).items():
+        cur, prev = vs[-1], (vs[-2] if len(vs) > 1 else None)
+        want.append((k, *latest[k], cur[1], prev[1] if prev else None, cur[3] if prev else None))
+    got = _sorted(tuple(r) for r in history.hybrid_product_dimension(decoded).collect())
+    assert got == _sorted(want)
