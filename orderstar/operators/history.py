@@ -63,8 +63,13 @@ def versions_from_changes(marked: DataFrame, key: str, tracked: list[str], time_
 def scd2_history(
     events: DataFrame, key: str, tracked: list[str], time_col: str = "order_timestamp", bucket_unit: str = "day"
 ) -> DataFrame:
-    """Type 2 history: one row per version of ``tracked`` with its validity interval."""
-    marked = mark_changes(events, key, tracked, time_col=time_col, bucket_unit=bucket_unit)
+    """Type 2 history: one row per version of ``tracked`` with its validity interval.
+
+    Only the columns the scan needs are kept, so both branches of the scan
+    read the same shuffled rows and Spark reuses that exchange.
+    """
+    needed = events.select(key, time_col, "seq", *tracked)
+    marked = mark_changes(needed, key, tracked, time_col=time_col, bucket_unit=bucket_unit)
     return versions_from_changes(marked, key, tracked, time_col)
 
 

@@ -55,7 +55,18 @@ def mark_changes(
     """
     values = F.struct(*[F.col(c) for c in tracked])
     order = F.struct(F.col(time_col), F.col(seq_col))
-    e = events.withColumns({BUCKET: F.date_trunc(bucket_unit, F.col(time_col)), "_vals": values})
+    # Tracked columns travel only inside _vals, so that the rows shuffled for
+    # the per-bucket summary and for the detail pass are the same and Spark
+    # can reuse one exchange for both when no other columns ride along.
+    others = [c for c in events.columns if c not in tracked]
+    # Events without a key or a time have no place in a key's order; stating
+    # that filter here also keeps both branches' plans identical.
+    e = (
+        events.where(F.col(key).isNotNull() & F.col(time_col).isNotNull())
+        .select(*others, values.alias("_vals"))
+        .withColumn(BUCKET, F.date_trunc(bucket_unit, F.col(time_col)))
+        .where(F.col(BUCKET).isNotNull())
+    )
     w_local = Window.partitionBy(key, BUCKET).orderBy(time_col, seq_col)
     local = e.withColumns(
         {"_prev_local": F.lag("_vals").over(w_local), "_rn": F.row_number().over(w_local)}
@@ -107,6 +118,7 @@ def mark_changes(
     )
     return flagged.withColumns(
         {
+            **{c: F.col("_vals").getField(c) for c in tracked},
             "version": (F.col("_versions_before") + running).cast("int"),
             "next_change_at": F.coalesce(next_in_bucket, F.col("_next_bucket_change")),
         }
