@@ -229,3 +229,32 @@ def dimension_as_of(history: DataFrame, as_of: dt.datetime) -> DataFrame:
 def customers_as_of(history: DataFrame, as_of: dt.datetime) -> DataFrame:
     """The customer dimension as it stood at ``as_of``, from the type 2 history."""
     return dimension_as_of(history, as_of).select("customer_id", "customer_name", "customer_region", "version")
+
+
+def facts_at_order_time(facts: DataFrame, customer_versions: DataFrame, product_versions: DataFrame) -> DataFrame:
+    """Stored fact rows with the customer and product versions valid when each was ordered.
+
+    Two as-of joins on the type 2 histories; a fact ordered before a key's
+    first version, or with a null key, gets nulls.  Fact rows are kept one
+    for one, repeats included.
+    """
+    from orderstar.operators.ordered_scan import join_as_of
+
+    with_customer = join_as_of(
+        facts,
+        customer_versions.withColumnRenamed("version", "customer_version"),
+        "customer_id",
+        "order_timestamp",
+        "effective_date",
+        "customer_version",
+        ["customer_version", "customer_name", "customer_region"],
+    )
+    return join_as_of(
+        with_customer,
+        product_versions.withColumnRenamed("version", "product_version"),
+        "product_id",
+        "order_timestamp",
+        "effective_date",
+        "product_version",
+        ["product_version", "product_name", "category", "price"],
+    )

@@ -132,3 +132,78 @@ def mark_changes(
         "_versions_before",
         "_next_bucket_change",
     )
+
+
+def join_as_of(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    left_time: str,
+    right_time: str,
+    right_order: str,
+    right_cols: list[str],
+    bucket_unit: str = "day",
+) -> DataFrame:
+    """Left as-of join: each left row gets ``right_cols`` of the latest right row of its key.
+
+    "Latest" is the right row with the greatest (``right_time``,
+    ``right_order``) at or before the left row's time; a left row with no
+    such right row (or a null key or time) gets nulls.  For a type 2 history
+    (right time = effective_date, order = version) this is the version valid
+    at the left row's time, zero-length versions never chosen.
+
+    No range join and no per-key window: left and right rows are merged in
+    (key, time bucket) groups and the latest right row is carried forward
+    inside each group; a small per-bucket summary carries it across buckets
+    to groups whose first left rows precede any right row in the bucket.
+    """
+    right_struct = F.struct(*[F.col(c) for c in right_cols])
+    left_cols = left.columns
+    left_struct = F.struct(*[F.col(c) for c in left_cols])
+    placed = left.where(F.col(key).isNotNull() & F.col(left_time).isNotNull())
+    unplaced = left.where(F.col(key).isNull() | F.col(left_time).isNull())
+
+    right_rows = right.where(F.col(key).isNotNull() & F.col(right_time).isNotNull()).select(
+        F.col(key).alias("_k"),
+        F.col(right_time).cast("timestamp_ntz").alias("_t"),
+        F.lit(0).alias("_kind"),
+        F.col(right_order).cast("bigint").alias("_o"),
+        F.lit(None).cast(left.select(left_struct.alias("x")).schema["x"].dataType).alias("_left"),
+        right_struct.alias("_right"),
+    )
+    right_type = right_rows.schema["_right"].dataType
+    left_rows = placed.select(
+        F.col(key).alias("_k"),
+        F.col(left_time).cast("timestamp_ntz").alias("_t"),
+        F.lit(1).alias("_kind"),
+        F.lit(None).cast("bigint").alias("_o"),
+        left_struct.alias("_left"),
+        F.lit(None).cast(right_type).alias("_right"),
+    )
+    merged = left_rows.unionByName(right_rows).withColumn(BUCKET, F.date_trunc(bucket_unit, F.col("_t")))
+    w_local = Window.partitionBy("_k", BUCKET).orderBy("_t", "_kind", "_o").rowsBetween(Window.unboundedPreceding, 0)
+    filled = merged.withColumn("_local", F.last("_right", ignorenulls=True).over(w_local)).where(F.col("_kind") == 1)
+
+    # Per (key, bucket): the bucket's latest right row, and the buckets that hold left rows.
+    right_last = right_rows.withColumn(BUCKET, F.date_trunc(bucket_unit, F.col("_t"))).groupBy("_k", BUCKET).agg(
+        F.max_by("_right", F.struct("_t", "_o")).alias("_last"), F.lit(1).alias("_side")
+    )
+    left_buckets = (
+        left_rows.select("_k", F.date_trunc(bucket_unit, F.col("_t")).alias(BUCKET))
+        .distinct()
+        .select("_k", BUCKET, F.lit(None).cast(right_type).alias("_last"), F.lit(0).alias("_side"))
+    )
+    w_keys = Window.partitionBy("_k").orderBy(BUCKET, "_side").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (
+        left_buckets.unionByName(right_last)
+        .withColumn("_carry", F.last("_last", ignorenulls=True).over(w_keys))
+        .where(F.col("_side") == 0)
+        .select("_k", BUCKET, "_carry")
+    )
+    joined = filled.join(carry, ["_k", BUCKET], "left")
+    chosen = F.coalesce(F.col("_local"), F.col("_carry"))
+    out = joined.select(
+        *[F.col(f"_left.{c}").alias(c) for c in left_cols], *[chosen.getField(c).alias(c) for c in right_cols]
+    )
+    nulls = unplaced.select(*left_cols, *[F.lit(None).cast(right_type[c].dataType).alias(c) for c in right_cols])
+    return out.unionByName(nulls)

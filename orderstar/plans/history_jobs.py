@@ -154,3 +154,15 @@ def scd2_incremental_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     store.apply(messages.decode_orders(log.where(F.col("seq") <= split)), 1)
     store.apply(messages.decode_orders(log.where(F.col("seq") > split)), 2)
     return store.history()
+
+
+def facts_at_order_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored fact row with the customer and product attributes valid when it was ordered.
+
+    Histories come from the message log; facts ordered before a customer's
+    or product's first logged event get nulls for that side.
+    """
+    decoded = _decoded(spark, tables_dir)
+    customers = stage(history.customer_history(decoded), "customer_history")
+    products = stage(history.product_history(decoded), "product_history")
+    return history.facts_at_order_time(tables.read_facts(spark, tables_dir), customers, products)

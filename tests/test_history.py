@@ -210,3 +210,41 @@ def test_hybrid_product_dimension(case):
         want.append((k, *latest[k], cur[1], prev[1] if prev else None, cur[3] if prev else None))
     got = _sorted(tuple(r) for r in history.hybrid_product_dimension(decoded).collect())
     assert got == _sorted(want)
+
+
+def test_join_as_of_matches_line_lookup(case):
+    from orderstar.operators.ordered_scan import join_as_of
+
+    _, _, decoded = case
+    lines = messages.loadable(decoded).select("seq", "order_id", "order_timestamp", "customer_id")
+    joined = join_as_of(
+        lines, history.customer_history(decoded), "customer_id", "order_timestamp", "effective_date", "version",
+        ["version", "customer_name", "customer_region"],
+    )
+    got = _sorted(tuple(r) for r in joined.collect())
+    want = _sorted(tuple(r) for r in history.orders_as_of_history(decoded).collect())
+    assert got == want
+
+
+def test_join_as_of_brute_force(spark):
+    from orderstar.operators.ordered_scan import join_as_of
+
+    # Small made-up rows: a version opening before, at and after left rows,
+    # two versions at one instant, a key without versions and a null key.
+    t = lambda d, h=0: dt.datetime(2025, 1, d, h)
+    right = spark.createDataFrame(
+        [("a", t(1), 1, "x"), ("a", t(3), 2, "y"), ("a", t(3), 3, "z"), ("a", t(9, 5), 4, "w"), ("b", t(5), 1, "p")],
+        "k string, eff timestamp_ntz, v int, val string",
+    )
+    left = spark.createDataFrame(
+        [(1, "a", t(1)), (2, "a", t(2)), (3, "a", t(3)), (4, "a", t(9, 4)), (5, "a", t(20)),
+         (6, "b", t(4)), (7, "b", t(5)), (8, "c", t(5)), (9, None, t(5)), (10, "a", None)],
+        "id int, k string, ts timestamp_ntz",
+    )
+    got = {r["id"]: (r["v"], r["val"]) for r in join_as_of(left, right, "k", "ts", "eff", "v", ["v", "val"]).collect()}
+    rights = [tuple(r) for r in right.collect()]
+    for r in left.collect():
+        cands = [x for x in rights if r["k"] is not None and r["ts"] is not None and x[0] == r["k"] and x[1] <= r["ts"]]
+        best = max(cands, key=lambda x: (x[1], x[2])) if cands else None
+        assert got[r["id"]] == ((best[2], best[3]) if best else (None, None)), r["id"]
+    assert len(got) == left.count()
