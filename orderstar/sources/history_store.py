@@ -3,7 +3,7 @@
 Layout under ``root``::
 
     customer_events/batch=N/       customer attribute events of batch N
-    customer_history/version=N/    the whole history after batch N
+    customer_history/snapshot=N/    the whole history after batch N
 
 A late event can fall between earlier events of its customer and split,
 merge or renumber versions, so applying a batch rebuilds the history of

@@ -2,22 +2,24 @@
 
 Layout under ``root``::
 
-    dim_customer/version=N/        type 1 dimension, one full snapshot per load
-    dim_product/version=N/
+    dim_customer/snapshot=N/       type 1 dimension, one full snapshot per load
+    dim_product/snapshot=N/
     dim_date/batch=N/              calendar rows first added by load N
-    fact_orders/batch=N/order_month=yyyy-MM/   facts appended by load N
+    fact_orders/batch=N/           facts appended by load N, by order_month=yyyy-MM
     quarantine/batch=N/            rejected messages of load N
     decoded/batch=N/               every decoded message of load N (retained events)
     load_outcomes/batch=N/         loaded and rejected counts of load N
     admitted_orders/batch=N/       order ids first admitted by load N (opt-in unique rule)
-    monthly_sales_report/version=N/  a report refreshed after load N
+    monthly_sales_report/snapshot=N/  a report refreshed after load N
 
-Every write goes to the folder of its own load id with ``overwrite``, so
-repeating a load (a replayed micro-batch) replaces exactly what it wrote
-before.  A folder counts only once Spark's committer has written its
-``_SUCCESS`` marker; readers skip unfinished folders.  Dimension snapshots
-are never overwritten while being read: load N reads the newest finished
-version below N and writes version N.
+Every write goes to a new attempt folder inside its load's folder
+(``batch=N/attempt=<time>-<id>/``, facts then split by ``order_month``) and nothing is ever overwritten or
+deleted.  An attempt counts only once Spark's committer has written its
+``_SUCCESS`` marker, and readers use the newest committed attempt of each
+load, so repeating a load (a replayed micro-batch) supersedes what it wrote
+before instead of adding a second copy.  Load N reads the newest finished
+dimension version below N and writes version N, so it never reads what it
+is writing.
 
 Parquet has no ``MERGE``, so each load rewrites the dimensions it upserts;
 facts, calendar and quarantine are append-only and never rewritten.  Facts
@@ -28,6 +30,8 @@ folders.
 from __future__ import annotations
 
 import re
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,7 +100,8 @@ _SCHEMAS = {
     "monthly_sales_report": S.SALES_REPORT,
 }
 
-_PART = re.compile(r"^(version|batch)=(\d+)$")
+_PART = re.compile(r"^(snapshot|batch)=(\d+)$")
+_ATTEMPT = re.compile(r"^attempt=\d{13}-[0-9a-f]{8}$")
 
 
 def order_month(date_id: F.Column) -> F.Column:
@@ -120,17 +125,29 @@ class StarWarehouse:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
-    def _finished(self, table: str) -> list[int]:
-        """Load ids of ``table`` whose folder holds the committer's ``_SUCCESS``."""
-        fs, p = self._fs_path(f"{self.root}/{table}")
+    def _committed(self, table: str) -> dict[int, str]:
+        """Per load id of ``table``, the folder of its newest committed attempt."""
+        fs, p = self._fs_path(self.table_dir(table))
         if not fs.exists(p):
-            return []
-        ids = []
-        for status in fs.listStatus(p):
-            m = _PART.match(status.getPath().getName())
-            if m and fs.exists(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                ids.append(int(m.group(2)))
-        return sorted(ids)
+            return {}
+        chosen: dict[int, str] = {}
+        for load_status in fs.listStatus(p):
+            m = _PART.match(load_status.getPath().getName())
+            if not m:
+                continue
+            attempts = sorted(
+                a.getPath().getName()
+                for a in fs.listStatus(load_status.getPath())
+                if _ATTEMPT.match(a.getPath().getName())
+                and fs.exists(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))
+            )
+            if attempts:
+                chosen[int(m.group(2))] = f"{self._part_dir(table, int(m.group(2)))}/{attempts[-1]}"
+        return dict(sorted(chosen.items()))
+
+    def _finished(self, table: str) -> list[int]:
+        """Load ids of ``table`` with at least one committed attempt."""
+        return list(self._committed(table))
 
     def table_dir(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -138,19 +155,26 @@ class StarWarehouse:
     def schema(self, table: str) -> T.StructType:
         return self.schemas[table]
 
-    def read_load(self, table: str, load_id: int) -> DataFrame:
-        """The rows one load wrote to ``table``."""
-        schema = self.schemas[table]
-        return self.spark.read.schema(schema).parquet(self._part_dir(table, load_id)).select(*schema.fieldNames())
-
     def _part_dir(self, table: str, load_id: int) -> str:
-        kind = "version" if table in self.versioned else "batch"
+        kind = "snapshot" if table in self.versioned else "batch"
         return f"{self.root}/{table}/{kind}={load_id}"
 
     def _empty(self, table: str) -> DataFrame:
         return self.spark.createDataFrame([], self.schemas[table])
 
+    def _read_paths(self, table: str, paths: list[str]) -> DataFrame:
+        schema = self.schemas[table]
+        reader = self.spark.read.schema(schema).option("basePath", self.table_dir(table))
+        return reader.parquet(*paths)
+
     # -- reads -----------------------------------------------------------
+    def read_load(self, table: str, load_id: int) -> DataFrame:
+        """The rows one load wrote to ``table`` (its newest committed attempt)."""
+        path = self._committed(table).get(load_id)
+        if path is None:
+            return self._empty(table)
+        return self._read_paths(table, [path]).select(*self.schemas[table].fieldNames())
+
     def latest_version(self, table: str, before: int | None = None) -> int | None:
         ids = [i for i in self._finished(table) if before is None or i < before]
         return ids[-1] if ids else None
@@ -158,26 +182,22 @@ class StarWarehouse:
     def read(self, table: str, before: int | None = None) -> DataFrame:
         """The stored table as of the loads below ``before`` (all finished loads by default)."""
         schema = self.schemas[table]
-        if table in self.versioned:
-            version = self.latest_version(table, before)
-            if version is None:
-                return self._empty(table)
-            df = self.spark.read.schema(schema).parquet(self._part_dir(table, version))
-            return df.select(*schema.fieldNames())
-        ids = [i for i in self._finished(table) if before is None or i < before]
-        if not ids:
+        committed = {i: p for i, p in self._committed(table).items() if before is None or i < before}
+        if not committed:
             return self._empty(table)
-        reader = self.spark.read.schema(schema).option("basePath", self.table_dir(table))
-        df = reader.parquet(*[self._part_dir(table, i) for i in ids])
-        return df.select(*schema.fieldNames())
+        if table in self.versioned:
+            paths = [committed[max(committed)]]
+        else:
+            paths = list(committed.values())
+        return self._read_paths(table, paths).select(*schema.fieldNames())
 
     def read_with_batch(self, table: str) -> DataFrame:
         """An append-only table with the load id of each row as ``batch``."""
-        ids = self._finished(table)
-        if not ids:
+        committed = self._committed(table)
+        fields = self.schemas[table].fieldNames()
+        if not committed:
             return self._empty(table).withColumn("batch", F.lit(None).cast("bigint"))
-        reader = self.spark.read.schema(self.schemas[table]).option("basePath", self.table_dir(table))
-        return reader.parquet(*[self._part_dir(table, i) for i in ids])
+        return self._read_paths(table, list(committed.values())).select(*fields, F.col("batch").cast("bigint"))
 
     def customers(self, before: int | None = None, with_arrival: bool = False) -> DataFrame:
         """The customer dimension; ``with_arrival`` adds ``last_seq``, the arrival that set each row."""
@@ -199,8 +219,7 @@ class StarWarehouse:
 
     def loaded_facts(self, load_id: int) -> DataFrame:
         """Fact rows written by one load, with the ``seq`` of their message."""
-        path = self._part_dir(TB.FACTS, load_id)
-        return self.spark.read.schema(STORED_FACT).parquet(path).select("seq", *S.FACT_COLUMNS)
+        return self.read_load(TB.FACTS, load_id).select("seq", *S.FACT_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         return self.read("quarantine")
@@ -213,13 +232,19 @@ class StarWarehouse:
 
     # -- writes ----------------------------------------------------------
     def write(self, table: str, df: DataFrame, load_id: int) -> None:
-        """Write ``df`` as load ``load_id`` of ``table``, replacing a previous attempt."""
+        """Write ``df`` as a new attempt of load ``load_id`` of ``table``.
+
+        Attempts are written once and never overwritten or removed; readers
+        use the newest committed attempt of each load, so repeating a load
+        supersedes its earlier attempt without deleting anything.
+        """
         schema = self.schemas[table]
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        writer = out.write.mode("overwrite")
+        writer = out.write.mode("errorifexists")
         if table == TB.FACTS:
             writer = writer.partitionBy("order_month")
-        writer.parquet(self._part_dir(table, load_id))
+        attempt = f"attempt={int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+        writer.parquet(f"{self._part_dir(table, load_id)}/{attempt}")
 
     def write_facts(self, rows: DataFrame, load_id: int) -> None:
         """Append fact rows (with ``seq``) as load ``load_id``, partitioned by order month."""

@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 from conftest import data_root, sf_dir
-from reference_decoder import decode
+from brute_force_decoder import decode
 
 from orderstar.operators import history, messages
 from orderstar.plans import history_jobs

@@ -7,7 +7,7 @@ import os
 
 import pytest
 from conftest import data_root, sf_dir
-from reference_decoder import decode
+from brute_force_decoder import decode
 
 from orderstar import schemas as S
 from orderstar.operators import facts, messages

@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from conftest import data_root, sf_dir
 from pyspark.sql import functions as F
-from reference_decoder import decode
+from brute_force_decoder import decode
 
 from orderstar import schemas as S
 from orderstar.operators import messages
