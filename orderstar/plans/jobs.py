@@ -152,14 +152,14 @@ def unique_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return facts.first_arrivals(decoded, tables.read_facts(spark, tables_dir))
 
 
-def _fresh_warehouse(spark: SparkSession, label: str, tables_dir: str | None):
-    """A new warehouse under the shared root, seeded with the star tables of ``tables_dir``."""
+def _fresh_warehouse(spark: SparkSession, label: str, tables_dir: str | None, only: tuple[str, ...] | None = None):
+    """A new warehouse under the shared root, seeded with (some of) the star tables of ``tables_dir``."""
     from orderstar.session import new_run_dir
     from orderstar.sources.warehouse import StarWarehouse
 
     wh = StarWarehouse(spark, new_run_dir(spark, label))
     if tables_dir is not None:
-        wh.import_star(tables_dir)
+        wh.import_star(tables_dir, only=only)
     return wh
 
 
@@ -167,7 +167,7 @@ def customer_upsert(spark: SparkSession, tables_dir: str, load_ts: dt.datetime =
     """Merge the log's customers into the stored customer dimension and return it."""
     from orderstar.operators import dimensions
 
-    wh = _fresh_warehouse(spark, "customer_upsert", tables_dir)
+    wh = _fresh_warehouse(spark, "customer_upsert", tables_dir, only=(tables.CUSTOMERS,))
     decoded = messages.decode_orders(tables.read_messages(spark, tables_dir))
     wh.write(tables.CUSTOMERS, dimensions.customer_upsert(wh.customers(with_arrival=True), decoded, load_ts), 1)
     return wh.customers()
@@ -177,7 +177,7 @@ def product_upsert(spark: SparkSession, tables_dir: str, load_ts: dt.datetime =
     """Merge the log's products into the stored product dimension and return it."""
     from orderstar.operators import dimensions
 
-    wh = _fresh_warehouse(spark, "product_upsert", tables_dir)
+    wh = _fresh_warehouse(spark, "product_upsert", tables_dir, only=(tables.PRODUCTS,))
     decoded = messages.decode_orders(tables.read_messages(spark, tables_dir))
     wh.write(tables.PRODUCTS, dimensions.product_upsert(wh.products(with_arrival=True), decoded, load_ts), 1)
     return wh.products()
@@ -187,14 +187,14 @@ def calendar_top_up(
     spark: SparkSession, tables_dir: str, start: dt.date = DEFAULT_TOP_START, days: int = calendar.DEFAULT_DAYS
 ) -> DataFrame:
     """Append the missing days of a year from ``start`` to the stored calendar and return it."""
-    wh = _fresh_warehouse(spark, "calendar_top_up", tables_dir)
+    wh = _fresh_warehouse(spark, "calendar_top_up", tables_dir, only=(tables.DATES,))
     wh.write(tables.DATES, calendar.missing_dates(wh.dates(), calendar.calendar_build(spark, start, days)), 1)
     return wh.dates()
 
 
 def fact_append(spark: SparkSession, tables_dir: str, load_ts: dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
     """Append the log's loadable lines to the stored fact table and return the whole table."""
-    wh = _fresh_warehouse(spark, "fact_append", tables_dir)
+    wh = _fresh_warehouse(spark, "fact_append", tables_dir, only=(tables.FACTS,))
     decoded = messages.decode_orders(tables.read_messages(spark, tables_dir))
     wh.write_facts(facts.fact_rows(decoded, load_ts), 1)
     return wh.facts()

@@ -250,15 +250,21 @@ class StarWarehouse:
         """Append fact rows (with ``seq``) as load ``load_id``, partitioned by order month."""
         self.write(TB.FACTS, rows.withColumn("order_month", order_month(F.col("date_id"))), load_id)
 
-    def import_star(self, tables_dir: str, load_id: int = 0) -> None:
+    def import_star(self, tables_dir: str, load_id: int = 0, only: tuple[str, ...] | None = None) -> None:
         """Store the star tables found in ``tables_dir`` as load ``load_id``.
 
         This brings an existing star schema (parquet exports) under the
-        loader's layout; later loads only add folders next to it.
+        loader's layout; later loads only add folders next to it.  ``only``
+        restricts the import to some of the four tables.
         """
+        wanted = only or (TB.CUSTOMERS, TB.PRODUCTS, TB.DATES, TB.FACTS)
         no_arrival = F.lit(None).cast("bigint").alias("last_seq")
-        self.write(TB.CUSTOMERS, TB.read_customers(self.spark, tables_dir).select("*", no_arrival), load_id)
-        self.write(TB.PRODUCTS, TB.read_products(self.spark, tables_dir).select("*", no_arrival), load_id)
-        self.write(TB.DATES, TB.read_dates(self.spark, tables_dir), load_id)
-        facts = TB.read_facts(self.spark, tables_dir).withColumn("seq", F.lit(None).cast("bigint"))
-        self.write_facts(facts, load_id)
+        if TB.CUSTOMERS in wanted:
+            self.write(TB.CUSTOMERS, TB.read_customers(self.spark, tables_dir).select("*", no_arrival), load_id)
+        if TB.PRODUCTS in wanted:
+            self.write(TB.PRODUCTS, TB.read_products(self.spark, tables_dir).select("*", no_arrival), load_id)
+        if TB.DATES in wanted:
+            self.write(TB.DATES, TB.read_dates(self.spark, tables_dir), load_id)
+        if TB.FACTS in wanted:
+            facts = TB.read_facts(self.spark, tables_dir).withColumn("seq", F.lit(None).cast("bigint"))
+            self.write_facts(facts, load_id)

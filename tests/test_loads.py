@@ -167,3 +167,15 @@ def test_log_to_monthly_sales_uses_loaded_dates_only(spark):
     out = jobs.log_to_monthly_sales(spark, _path("sf0.01"))
     assert out.count() > 0
     assert {(r.year, r.month) for r in out.collect()} == {(2026, 4)}
+
+
+def test_load_outcomes_sum_to_stage_counts(spark):
+    path = _path("sf0.001")
+    outcomes = stream_jobs.load_outcomes(spark, path, batches=3).collect()
+    assert [r["batch_id"] for r in outcomes] == [0, 1, 2]
+    for r in outcomes:
+        assert r["messages"] == r["loaded"] + sum(r[f"rejected_{s}"] for s in S.STAGES)
+    stages = {r["failed_stage"]: r["count"] for r in jobs.decode_orders(spark, path).groupBy("failed_stage").count().collect()}
+    assert sum(r["loaded"] for r in outcomes) == stages.get(None, 0)
+    for s in S.STAGES:
+        assert sum(r[f"rejected_{s}"] for r in outcomes) == stages.get(s, 0)

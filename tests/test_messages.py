@@ -154,3 +154,38 @@ def test_duplicate_messages_brute_force(spark):
             groups.setdefault(bytes(r["value"]), []).append(r["seq"])
     want = sorted((min(s), max(s), len(s)) for s in groups.values() if len(s) > 1)
     assert got == want
+
+
+def test_encode_decode_round_trip(spark):
+    log = tables.read_messages(spark, f"{data_root()}/odd")
+    decoded = messages.decode_orders(log)
+    encoded = messages.encode_orders(decoded)
+    back = messages.decode_orders(
+        encoded.join(log.select("seq", "arrival_ts"), "seq").select("seq", "arrival_ts", F.encode("value", "UTF-8").alias("value"))
+    )
+    loaded = messages.loadable(decoded)
+    assert back.where(F.col("failed_stage").isNotNull()).count() == 0
+    assert loaded.exceptAll(back).count() == 0 and back.exceptAll(loaded).count() == 0
+
+
+def test_encoded_layout(spark):
+    rows = [(1, dt.datetime(2025, 1, 1), _variant()), (2, dt.datetime(2025, 1, 1), _variant(customer_region=None))]
+    encoded = {r["seq"]: json.loads(r["value"]) for r in messages.encode_orders(
+        messages.decode_orders(spark.createDataFrame(rows, S.MESSAGE_LOG))).collect()}
+    assert set(encoded[1]) == set(BASE)
+    assert encoded[1]["order_timestamp"] == "2025-04-05T10:00:00.250000Z"
+    assert encoded[2]["customer_region"] is None and "customer_region" in encoded[2]
+    assert isinstance(encoded[1]["quantity"], int)
+
+
+def test_publish_orders_in_seq_order(spark):
+    from orderstar.plans import jobs
+
+    published = jobs.publish_orders(spark, sf_dir("sf0.001"), files=3)
+    seqs = [r["seq"] for r in published.collect()]
+    assert len(seqs) == len(set(seqs))
+    loadable_count = messages.loadable(messages.decode_orders(tables.read_messages(spark, sf_dir("sf0.001")))).count()
+    assert len(seqs) == loadable_count
+    files = published.select(F.input_file_name().alias("f"), "seq").groupBy("f").agg(F.min("seq"), F.max("seq")).collect()
+    spans = sorted((r[1], r[2]) for r in files)
+    assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
