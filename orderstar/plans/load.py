@@ -1,8 +1,8 @@
 """Batch star load: one batch of order messages into the stored star schema.
 
 A load with id ``N`` runs these steps, each writing only load ``N``'s own
-folders (see ``StarWarehouse``), so a repeated load replaces its earlier
-attempt and never adds a second copy:
+folders as a new attempt (see ``StarWarehouse``), so a repeated load
+supersedes its earlier attempt and never adds a second copy:
 
 1. decode every message once and keep the decoded batch (``decoded``); the
    later steps read that written table instead of decoding again, which

@@ -3,13 +3,14 @@
 Layout under ``root``::
 
     customer_events/batch=N/       customer attribute events of batch N
-    customer_history/snapshot=N/    the whole history after batch N
+    customer_history/snapshot=N/   the whole history after batch N
 
 A late event can fall between earlier events of its customer and split,
 merge or renumber versions, so applying a batch rebuilds the history of
 exactly the customers the batch touches from all their retained events, and
-keeps every other customer's rows as stored.  Each batch writes only its own
-folders, so repeating a batch replaces its earlier attempt.
+keeps every other customer's rows as stored.  Each batch writes new attempt
+folders under its own load id, so repeating a batch supersedes its earlier
+attempt without deleting it.
 """
 
 from __future__ import annotations

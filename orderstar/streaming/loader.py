@@ -2,9 +2,10 @@
 
 Structured Streaming saves progress in the query's checkpoint and replays a
 batch whose handler did not finish (at-least-once).  Every handler here
-writes only folders named after its batch, with ``overwrite``, so a replay
-replaces the interrupted attempt: the tables end up as if each batch ran
-exactly once.  Batch ``b`` is load id ``b + 1``; load id 0 is the imported
+writes only new attempt folders under its own batch's load id, and readers
+take the newest committed attempt of each load, so a replay supersedes the
+interrupted attempt: the tables end up as if each batch ran exactly once,
+and nothing is overwritten or deleted.  Batch ``b`` is load id ``b + 1``; load id 0 is the imported
 star schema.
 
 The stream itself keeps no state: dimension values, admitted order ids and
