@@ -277,16 +277,35 @@ def sales_rollup_periods(facts: DataFrame, dates: DataFrame) -> DataFrame:
     the period starts yields exactly the five grouping sets; every measure,
     distinct orders included, is computed directly over its own period.
     """
-    lines = _calendar_lines(facts, dates).select(
+    # Lines are first reduced to one row per (day, order): the rollup expands
+    # every input row once per grouping set, so it should see as few as
+    # possible.  Sums of the partial sums and counts are exact.
+    per_day_order = (
+        _calendar_lines(facts, dates)
+        .groupBy("date_id", "order_id")
+        .agg(
+            F.sum("quantity").alias("_qty"),
+            F.sum("total_amount").alias("_amt"),
+            F.count("total_amount").alias("_n"),
+        )
+    )
+    lines = per_day_order.select(
         "order_id",
-        "quantity",
-        "total_amount",
+        "_qty",
+        "_amt",
+        "_n",
         F.trunc("date_id", "year").alias("_y"),
         F.trunc("date_id", "quarter").alias("_q"),
         F.trunc("date_id", "month").alias("_m"),
         F.col("date_id").alias("_d"),
     )
-    rolled = lines.rollup("_y", "_q", "_m", "_d").agg(*sales_measures(), F.grouping_id().alias("_gid"))
+    rolled = lines.rollup("_y", "_q", "_m", "_d").agg(
+        F.count_distinct("order_id").alias("total_orders"),
+        F.sum("_qty").cast("bigint").alias("total_quantity"),
+        F.sum("_amt").cast("decimal(20,2)").alias("total_sales"),
+        F.try_divide(F.sum("_amt").cast("double"), F.sum("_n")).alias("average_order_value"),
+        F.grouping_id().alias("_gid"),
+    )
     # grouping_id sets one bit per rolled-up column: _d is bit 0 ... _y bit 3.
     grain = (
         F.when(F.col("_gid") == 0, F.lit("day"))

@@ -217,6 +217,20 @@ class StarWarehouse:
         cols = [*S.FACT_COLUMNS, "order_month"] if with_month else S.FACT_COLUMNS
         return self.read(TB.FACTS, before).select(*cols)
 
+    def fact_changes(self, after_load: int) -> DataFrame:
+        """Fact rows added by finished loads after ``after_load``, each reported as an insert.
+
+        The fact table only receives inserts, and each load's rows sit in its
+        own folder, so the feed lists folders instead of comparing rows.
+        Following load ids rather than file names keeps a replayed load,
+        whose attempt folder is new, from being reported twice.
+        """
+        committed = {i: p for i, p in self._committed(TB.FACTS).items() if i > after_load}
+        if not committed:
+            return self._empty(TB.FACTS).select(*S.FACT_COLUMNS, F.lit("INSERT").alias("change_type"))
+        rows = self._read_paths(TB.FACTS, list(committed.values()))
+        return rows.select(*S.FACT_COLUMNS, F.lit("INSERT").alias("change_type"))
+
     def loaded_facts(self, load_id: int) -> DataFrame:
         """Fact rows written by one load, with the ``seq`` of their message."""
         return self.read_load(TB.FACTS, load_id).select("seq", *S.FACT_COLUMNS)

@@ -179,3 +179,10 @@ def test_load_outcomes_sum_to_stage_counts(spark):
     assert sum(r["loaded"] for r in outcomes) == stages.get(None, 0)
     for s in S.STAGES:
         assert sum(r[f"rejected_{s}"] for r in outcomes) == stages.get(s, 0)
+
+
+def test_fact_changes_follow_load_ids(spark, batch_load):
+    changes = batch_load.fact_changes(after_load=0)
+    assert changes.count() == batch_load.loaded_facts(1).count()
+    assert {r["change_type"] for r in changes.collect()} == {"INSERT"}
+    assert batch_load.fact_changes(after_load=1).count() == 0

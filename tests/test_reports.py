@@ -54,3 +54,19 @@ def test_monthly_sales_sorted(spark):
     rows = jobs.monthly_sales(spark, sf_dir("sf0.01")).collect()
     keys = [(r.category is None, r.category, r.customer_region is None, r.customer_region) for r in rows]
     assert keys == sorted(keys)
+
+
+@pytest.mark.parametrize("grain", ["year", "quarter", "day"])
+def test_sales_by_period_other_grains(spark, grain):
+    path = sf_dir("sf0.01")
+    sql = statements.statement("sales_by_period").replace("'month'", f"'{grain}'")
+    if grain == "day":
+        sql = sql.replace("CAST(date_trunc('month', f.date_id) AS DATE)", "f.date_id")
+    else:
+        sql = sql.replace("date_trunc('month'", f"date_trunc('{grain}'")
+    assert_same_rows(jobs.sales_by_period(spark, path, grain), path, sql, FLOAT_COLUMNS)
+
+
+def test_sales_by_period_rejects_unknown_grain(spark):
+    with pytest.raises(ValueError):
+        jobs.sales_by_period(spark, sf_dir("sf0.001"), "week")
