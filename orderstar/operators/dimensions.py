@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderstar.functions.clock import wall_clock
 from orderstar.operators import messages
 
 CUSTOMER_KEY = "customer_id"
@@ -72,7 +73,7 @@ def type1_merge(
     from elsewhere) always lose to a message.  The result carries
     ``last_seq`` for the next merge.
     """
-    ts = F.lit(load_ts).cast("timestamp_ntz")
+    ts = wall_clock(load_ts)
     if "last_seq" not in existing.columns:
         existing = existing.withColumn("last_seq", F.lit(None).cast("bigint"))
     source = latest.select(

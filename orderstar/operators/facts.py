@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderstar import schemas as S
+from orderstar.functions.clock import wall_clock
 from orderstar.operators import messages
 
 FACT_VALUE_COLUMNS = ["order_id", "order_timestamp", "customer_id", "product_id", "date_id", "quantity", "total_amount"]
@@ -16,7 +17,7 @@ FACT_VALUE_COLUMNS = ["order_id", "order_timestamp", "customer_id", "product_id"
 def fact_rows(decoded: DataFrame, load_ts: dt.datetime) -> DataFrame:
     """One fact row per loadable message, with its ``seq`` and ``created_at = load_ts``."""
     return messages.loadable(decoded).select(
-        "seq", *FACT_VALUE_COLUMNS, F.lit(load_ts).cast("timestamp_ntz").alias("created_at")
+        "seq", *FACT_VALUE_COLUMNS, wall_clock(load_ts).alias("created_at")
     )
 
 
@@ -37,7 +38,7 @@ def change_feed(facts: DataFrame, since: dt.datetime) -> DataFrame:
     Reading again with ``since`` set to the greatest ``created_at`` seen
     returns every later row exactly once.
     """
-    return facts.where(F.col("created_at") > F.lit(since).cast("timestamp_ntz")).select(
+    return facts.where(F.col("created_at") > wall_clock(since)).select(
         *S.FACT_COLUMNS, F.lit("INSERT").alias("change_type")
     )
 

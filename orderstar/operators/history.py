@@ -19,6 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderstar.functions.clock import wall_clock
 from orderstar.operators import dimensions, messages
 from orderstar.operators.ordered_scan import BUCKET, mark_changes
 
@@ -220,7 +221,7 @@ def dimension_as_of(history: DataFrame, as_of: dt.datetime) -> DataFrame:
     A filter on the history, so it reaches the parquet scan of a stored
     history; zero-length versions never qualify.
     """
-    t = F.lit(as_of).cast("timestamp_ntz")
+    t = wall_clock(as_of)
     return history.where(
         (F.col("effective_date") <= t) & (F.col("end_date").isNull() | (F.col("end_date") > t))
     )

@@ -20,6 +20,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderstar.functions.clock import wall_clock
 from orderstar.functions.measures import sales_measures, unit_price
 
 REPORT_KEYS = ["year", "month", "category", "customer_region"]
@@ -145,7 +146,7 @@ def top_repeat_customers(
     spend (nulls last), then id, name and region ascending.  The final
     ordering is a top-k (``TakeOrderedAndProject``), not a global sort.
     """
-    since = F.lit(as_of).cast("timestamp_ntz") - F.make_dt_interval(days=F.lit(days))
+    since = wall_clock(as_of) - F.make_dt_interval(days=F.lit(days))
     recent = facts.where(F.col("order_timestamp") >= since).select("order_id", "customer_id", "total_amount")
     grouped = (
         recent.join(customers.select("customer_id", "customer_name", "customer_region"), "customer_id")

@@ -10,6 +10,8 @@ under the shared root, so a restart with the same folder resumes.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +47,7 @@ def run_stream(spark: SparkSession, folder: str, handler, checkpoint: str, name:
         topic.stream_topic_folder(spark, folder)
         .writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
-        .queryName(name)
+        .queryName(f"{name}_{uuid.uuid4().hex[:8]}")
         .trigger(availableNow=True)
         .start()
     )
