@@ -45,20 +45,23 @@ def mark_changes(
 ) -> DataFrame:
     """Flag each event that changes ``tracked`` versus the key's previous event.
 
-    Adds ``_prev`` (struct of the previous event's tracked values, null for a
-    key's first event), ``is_change`` (true for the first event and for every
+    Adds ``_prev`` (struct of the previous event's values, null for a key's
+    first event), ``is_change`` (true for the first event and for every
     event whose values differ from the previous one, null equal to null) and
     ``version`` (1 for the first event, +1 at each change) and
     ``next_change_at`` (the time of the key's next change after this event,
     null if none; for a change event, the end of the version it opens).
     Events are ordered by ``time_col`` then ``seq_col``.
     """
-    values = F.struct(*[F.col(c) for c in tracked])
-    order = F.struct(F.col(time_col), F.col(seq_col))
-    # Tracked columns travel only inside _vals, so that the rows shuffled for
+    # Every column but the key and the ordering travels inside _vals (the
+    # comparison looks at the tracked fields only), so the rows shuffled for
     # the per-bucket summary and for the detail pass are the same and Spark
-    # can reuse one exchange for both when no other columns ride along.
-    others = [c for c in events.columns if c not in tracked]
+    # reuses one exchange for both.
+    riders = [c for c in events.columns if c not in (key, time_col, seq_col, *tracked)]
+    carried_fields = [*tracked, *riders]
+    values = F.struct(*[F.col(c) for c in carried_fields])
+    order = F.struct(F.col(time_col), F.col(seq_col))
+    others = [key, time_col, seq_col]
     # Events without a key or a time have no place in a key's order; stating
     # that filter here also keeps both branches' plans identical.
     e = (
@@ -118,7 +121,7 @@ def mark_changes(
     )
     return flagged.withColumns(
         {
-            **{c: F.col("_vals").getField(c) for c in tracked},
+            **{c: F.col("_vals").getField(c) for c in carried_fields},
             "version": (F.col("_versions_before") + running).cast("int"),
             "next_change_at": F.coalesce(next_in_bucket, F.col("_next_bucket_change")),
         }
