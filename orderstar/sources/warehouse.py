@@ -244,6 +244,27 @@ class StarWarehouse:
     def outcomes(self) -> DataFrame:
         return self.read("load_outcomes")
 
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Expose the current star tables and the quarantine as temporary views.
+
+        The views read the newest committed data at the time of the call, so
+        SQL users can query ``fact_orders``, ``dim_customer``, ``dim_product``,
+        ``dim_date`` and ``quarantine`` with ``spark.sql``.  Returns the view
+        names.
+        """
+        views = {
+            TB.FACTS: self.facts(),
+            TB.CUSTOMERS: self.customers(),
+            TB.PRODUCTS: self.products(),
+            TB.DATES: self.dates(),
+            "quarantine": self.quarantine(),
+        }
+        names = []
+        for name, df in views.items():
+            df.createOrReplaceTempView(prefix + name)
+            names.append(prefix + name)
+        return names
+
     # -- writes ----------------------------------------------------------
     def write(self, table: str, df: DataFrame, load_id: int) -> None:
         """Write ``df`` as a new attempt of load ``load_id`` of ``table``.

@@ -186,3 +186,25 @@ def test_fact_changes_follow_load_ids(spark, batch_load):
     assert changes.count() == batch_load.loaded_facts(1).count()
     assert {r["change_type"] for r in changes.collect()} == {"INSERT"}
     assert batch_load.fact_changes(after_load=1).count() == 0
+
+
+def test_views_answer_sql(spark, batch_load):
+    names = batch_load.register_views(prefix="loaded_")
+    assert "loaded_fact_orders" in names
+    by_sql = spark.sql(
+        """
+        SELECT d.year, d.month, p.category, c.customer_region,
+               COUNT(DISTINCT f.order_id) AS total_orders, SUM(f.quantity) AS total_quantity,
+               SUM(f.total_amount) AS total_sales
+        FROM loaded_fact_orders f
+        JOIN loaded_dim_date d ON f.date_id = d.date_id
+        JOIN loaded_dim_product p ON f.product_id = p.product_id
+        JOIN loaded_dim_customer c ON f.customer_id = c.customer_id
+        WHERE d.year = 2026 AND d.month = 4
+        GROUP BY d.year, d.month, p.category, c.customer_region
+        """
+    )
+    report = reports.monthly_sales(
+        batch_load.facts(), batch_load.dates(), batch_load.products(), batch_load.customers(), 2026, 4
+    ).drop("average_order_value")
+    assert _rows(by_sql) == _rows(report)
