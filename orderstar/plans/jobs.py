@@ -11,10 +11,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderstar.operators import audits, calendar, facts, messages
+from orderstar.operators import audits, calendar, dimensions, facts, messages
 from orderstar.plans import reports
-from orderstar.sources import tables
+from orderstar.plans.load import load_batch
+from orderstar.session import new_run_dir
+from orderstar.sources import tables, topic
+from orderstar.sources.warehouse import StarWarehouse
 
 DEFAULT_REPORT_YEAR = 2025
 DEFAULT_REPORT_MONTH = 4
@@ -22,6 +26,7 @@ DEFAULT_CURRENT_AS_OF = dt.date(2025, 9, 15)
 DEFAULT_TOP_AS_OF = dt.datetime(2025, 10, 1)
 DEFAULT_TOP_START = dt.date(2026, 1, 1)
 DEFAULT_FEED_SINCE = dt.datetime(2025, 9, 1)
+DEFAULT_LOAD_TS = dt.datetime(2026, 7, 1)
 
 
 def star(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -142,9 +147,6 @@ def duplicate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return messages.duplicate_messages(tables.read_messages(spark, tables_dir))
 
 
-DEFAULT_LOAD_TS = dt.datetime(2026, 7, 1)
-
-
 
 
 def unique_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,9 +156,6 @@ def unique_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _fresh_warehouse(spark: SparkSession, label: str, tables_dir: str | None, only: tuple[str, ...] | None = None):
     """A new warehouse under the shared root, seeded with (some of) the star tables of ``tables_dir``."""
-    from orderstar.session import new_run_dir
-    from orderstar.sources.warehouse import StarWarehouse
-
     wh = StarWarehouse(spark, new_run_dir(spark, label))
     if tables_dir is not None:
         wh.import_star(tables_dir, only=only)
@@ -165,8 +164,6 @@ def _fresh_warehouse(spark: SparkSession, label: str, tables_dir: str | None, on
 
 def customer_upsert(spark: SparkSession, tables_dir: str, load_ts: dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
     """Merge the log's customers into the stored customer dimension and return it."""
-    from orderstar.operators import dimensions
-
     wh = _fresh_warehouse(spark, "customer_upsert", tables_dir, only=(tables.CUSTOMERS,))
     decoded = messages.decode_orders(tables.read_messages(spark, tables_dir))
     wh.write(tables.CUSTOMERS, dimensions.customer_upsert(wh.customers(with_arrival=True), decoded, load_ts), 1)
@@ -175,8 +172,6 @@ def customer_upsert(spark: SparkSession, tables_dir: str, load_ts: dt.datetime =
 
 def product_upsert(spark: SparkSession, tables_dir: str, load_ts: dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
     """Merge the log's products into the stored product dimension and return it."""
-    from orderstar.operators import dimensions
-
     wh = _fresh_warehouse(spark, "product_upsert", tables_dir, only=(tables.PRODUCTS,))
     decoded = messages.decode_orders(tables.read_messages(spark, tables_dir))
     wh.write(tables.PRODUCTS, dimensions.product_upsert(wh.products(with_arrival=True), decoded, load_ts), 1)
@@ -202,8 +197,6 @@ def fact_append(spark: SparkSession, tables_dir: str, load_ts: dt.datetime = DEF
 
 def star_load_batch(spark: SparkSession, tables_dir: str, load_ts: dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
     """Load the whole message log into the stored star schema; return the loaded fact rows."""
-    from orderstar.plans.load import load_batch
-
     wh = _fresh_warehouse(spark, "star_load_batch", tables_dir)
     load_batch(wh, tables.read_messages(spark, tables_dir), 1, load_ts)
     return wh.loaded_facts(1)
@@ -212,8 +205,6 @@ def star_load_batch(spark: SparkSession, tables_dir: str, load_ts: dt.datetime =
 def log_to_monthly_sales(spark: SparkSession, tables_dir: str, year: int = 2026, month: int = 4,
                          load_ts: dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
     """Load the message log into an empty star schema, then report one month's sales."""
-    from orderstar.plans.load import load_batch
-
     wh = _fresh_warehouse(spark, "log_to_monthly_sales", None)
     load_batch(wh, tables.read_messages(spark, tables_dir), 1, load_ts)
     return reports.monthly_sales(wh.facts(with_month=True), wh.dates(), wh.products(), wh.customers(), year, month)
@@ -226,11 +217,6 @@ def encode_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_orders(spark: SparkSession, tables_dir: str, files: int = 4) -> DataFrame:
     """Publish the encoded loadable messages to a topic folder and return what was written."""
-    from pyspark.sql import functions as F
-
-    from orderstar.session import new_run_dir
-    from orderstar.sources import topic
-
     folder = new_run_dir(spark, "publish_orders") + "/orders"
     log = tables.read_messages(spark, tables_dir)
     encoded = messages.encode_orders(messages.decode_orders(log))
