@@ -333,11 +333,28 @@ def sales_rollup_periods(facts: DataFrame, dates: DataFrame) -> DataFrame:
 
 
 def sales_by_day_type(facts: DataFrame, holiday_calendar: DataFrame) -> DataFrame:
-    """Sales split by weekend and holiday flags, with the number of trading days."""
-    lines = facts.select("order_id", "date_id", "quantity", "total_amount").join(
+    """Sales split by weekend and holiday flags, with the number of trading days.
+
+    Lines are reduced to one row per (day, order) before the calendar join,
+    so the two distinct counts expand as few rows as possible.
+    """
+    per_day_order = (
+        facts.where(F.col("date_id").isNotNull())
+        .groupBy("date_id", "order_id")
+        .agg(
+            F.sum("quantity").alias("_qty"),
+            F.sum("total_amount").alias("_amt"),
+            F.count("total_amount").alias("_n"),
+        )
+    )
+    lines = per_day_order.join(
         F.broadcast(holiday_calendar.select("date_id", "is_weekend", "is_holiday")), "date_id"
     )
     report = lines.groupBy("is_weekend", "is_holiday").agg(
-        F.count_distinct("date_id").alias("days"), *sales_measures()
+        F.count_distinct("date_id").alias("days"),
+        F.count_distinct("order_id").alias("total_orders"),
+        F.sum("_qty").cast("bigint").alias("total_quantity"),
+        F.sum("_amt").cast("decimal(20,2)").alias("total_sales"),
+        F.try_divide(F.sum("_amt").cast("double"), F.sum("_n")).alias("average_order_value"),
     )
     return report.orderBy("is_weekend", "is_holiday")
