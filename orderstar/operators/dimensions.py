@@ -52,12 +52,22 @@ def product_changes_source(decoded: DataFrame) -> DataFrame:
     )
 
 
+# Most source rows a merge broadcasts; beyond it the merge shuffles both sides.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def has_at_most(df: DataFrame, rows: int) -> bool:
+    """True when ``df`` holds no more than ``rows`` rows (stops counting past the bound)."""
+    return df.limit(rows + 1).count() <= rows
+
+
 def type1_merge(
     existing: DataFrame,
     latest: DataFrame,
     key: str,
     value_cols: list[str],
     load_ts: dt.datetime,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Merge ``latest`` (one row per key, with its arrival ``seq``) into ``existing``.
 
@@ -72,6 +82,12 @@ def type1_merge(
     any order gives the same dimension.  Rows without ``last_seq`` (loaded
     from elsewhere) always lose to a message.  The result carries
     ``last_seq`` for the next merge.
+
+    Plan: when ``latest`` is counted to hold at most ``max_broadcast_rows``
+    rows (a micro-batch), it is broadcast: the stored dimension is joined
+    where it lies and only its key column is scanned again to find the new
+    keys, with no shuffle of the dimension.  Larger sources use a full outer
+    join, which shuffles both sides once.
     """
     ts = wall_clock(load_ts)
     if "last_seq" not in existing.columns:
@@ -83,7 +99,15 @@ def type1_merge(
         F.lit(True).alias("_in_source"),
     )
     target = existing.withColumn("_in_target", F.lit(True))
-    merged = target.join(source, key, "full_outer")
+    if max_broadcast_rows > 0 and has_at_most(source, max_broadcast_rows):
+        matched_keys = (
+            existing.select(key).join(F.broadcast(source.select(key)), key, "left_semi").distinct()
+        )
+        inserted = source.join(F.broadcast(matched_keys), key, "left_anti")
+        stored = target.join(F.broadcast(source), key, "left")
+        merged = stored.unionByName(inserted, allowMissingColumns=True)
+    else:
+        merged = target.join(source, key, "full_outer")
     in_source = F.coalesce(F.col("_in_source"), F.lit(False))
     in_target = F.coalesce(F.col("_in_target"), F.lit(False))
     wins = in_source & (F.col("last_seq").isNull() | (F.col("_new_seq") > F.col("last_seq")))

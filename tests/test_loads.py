@@ -208,3 +208,20 @@ def test_views_answer_sql(spark, batch_load):
         batch_load.facts(), batch_load.dates(), batch_load.products(), batch_load.customers(), 2026, 4
     ).drop("average_order_value")
     assert _rows(by_sql) == _rows(report)
+
+
+def test_type1_merge_paths_agree(spark):
+    from orderstar.operators import dimensions
+
+    path = _path(ODD)
+    decoded = messages.decode_orders(tables.read_messages(spark, path))
+    latest = dimensions.latest_by_arrival(
+        dimensions.customer_changes_source(decoded), "customer_id", dimensions.CUSTOMER_VALUES
+    )
+    existing = tables.read_customers(spark, path)
+    args = (existing, latest, "customer_id", dimensions.CUSTOMER_VALUES, LOAD_TS)
+    broadcast = _rows(dimensions.type1_merge(*args))
+    shuffled = _rows(dimensions.type1_merge(*args, max_broadcast_rows=0))
+    assert broadcast == shuffled
+    assert dimensions.has_at_most(latest, latest.count())
+    assert not dimensions.has_at_most(latest, latest.count() - 1)
