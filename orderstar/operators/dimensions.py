@@ -56,18 +56,13 @@ def product_changes_source(decoded: DataFrame) -> DataFrame:
 MAX_BROADCAST_ROWS = 200_000
 
 
-def has_at_most(df: DataFrame, rows: int) -> bool:
-    """True when ``df`` holds no more than ``rows`` rows (stops counting past the bound)."""
-    return df.limit(rows + 1).count() <= rows
-
-
 def type1_merge(
     existing: DataFrame,
     latest: DataFrame,
     key: str,
     value_cols: list[str],
     load_ts: dt.datetime,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    source_rows_bound: int | None = None,
 ) -> DataFrame:
     """Merge ``latest`` (one row per key, with its arrival ``seq``) into ``existing``.
 
@@ -83,11 +78,13 @@ def type1_merge(
     from elsewhere) always lose to a message.  The result carries
     ``last_seq`` for the next merge.
 
-    Plan: when ``latest`` is counted to hold at most ``max_broadcast_rows``
-    rows (a micro-batch), it is broadcast: the stored dimension is joined
-    where it lies and only its key column is scanned again to find the new
-    keys, with no shuffle of the dimension.  Larger sources use a full outer
-    join, which shuffles both sides once.
+    Plan: ``source_rows_bound`` is a proven upper bound on the rows of
+    ``latest`` (for instance the number of messages it was built from).
+    When the bound is at most ``MAX_BROADCAST_ROWS`` (a micro-batch),
+    ``latest`` is broadcast: the stored dimension is joined where it lies and
+    only its key column is scanned again to find the new keys, with no
+    shuffle of the dimension.  Without a bound, or beyond it, a full outer
+    join shuffles both sides once.
     """
     ts = wall_clock(load_ts)
     if "last_seq" not in existing.columns:
@@ -99,7 +96,7 @@ def type1_merge(
         F.lit(True).alias("_in_source"),
     )
     target = existing.withColumn("_in_target", F.lit(True))
-    if max_broadcast_rows > 0 and has_at_most(source, max_broadcast_rows):
+    if source_rows_bound is not None and source_rows_bound <= MAX_BROADCAST_ROWS:
         matched_keys = (
             existing.select(key).join(F.broadcast(source.select(key)), key, "left_semi").distinct()
         )
@@ -120,13 +117,21 @@ def type1_merge(
     )
 
 
-def customer_upsert(existing: DataFrame, decoded: DataFrame, load_ts: dt.datetime) -> DataFrame:
-    """The customer dimension after merging the decoded messages (type 1), with ``last_seq``."""
+def customer_upsert(
+    existing: DataFrame, decoded: DataFrame, load_ts: dt.datetime, messages_bound: int | None = None
+) -> DataFrame:
+    """The customer dimension after merging the decoded messages (type 1), with ``last_seq``.
+
+    ``messages_bound``, an upper bound on the decoded rows, also bounds the
+    merge source and lets a small batch be broadcast.
+    """
     latest = latest_by_arrival(customer_changes_source(decoded), CUSTOMER_KEY, CUSTOMER_VALUES)
-    return type1_merge(existing, latest, CUSTOMER_KEY, CUSTOMER_VALUES, load_ts)
+    return type1_merge(existing, latest, CUSTOMER_KEY, CUSTOMER_VALUES, load_ts, messages_bound)
 
 
-def product_upsert(existing: DataFrame, decoded: DataFrame, load_ts: dt.datetime) -> DataFrame:
+def product_upsert(
+    existing: DataFrame, decoded: DataFrame, load_ts: dt.datetime, messages_bound: int | None = None
+) -> DataFrame:
     """The product dimension after merging the decoded messages (type 1), with ``last_seq``."""
     latest = latest_by_arrival(product_changes_source(decoded), PRODUCT_KEY, PRODUCT_VALUES)
-    return type1_merge(existing, latest, PRODUCT_KEY, PRODUCT_VALUES, load_ts)
+    return type1_merge(existing, latest, PRODUCT_KEY, PRODUCT_VALUES, load_ts, messages_bound)

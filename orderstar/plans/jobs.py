@@ -165,16 +165,18 @@ def _fresh_warehouse(spark: SparkSession, label: str, tables_dir: str | None, on
 def customer_upsert(spark: SparkSession, tables_dir: str, load_ts: dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
     """Merge the log's customers into the stored customer dimension and return it."""
     wh = _fresh_warehouse(spark, "customer_upsert", tables_dir, only=(tables.CUSTOMERS,))
-    decoded = messages.decode_orders(tables.read_messages(spark, tables_dir))
-    wh.write(tables.CUSTOMERS, dimensions.customer_upsert(wh.customers(with_arrival=True), decoded, load_ts), 1)
+    log = tables.read_messages(spark, tables_dir)
+    merged = dimensions.customer_upsert(wh.customers(with_arrival=True), messages.decode_orders(log), load_ts, log.count())
+    wh.write(tables.CUSTOMERS, merged, 1)
     return wh.customers()
 
 
 def product_upsert(spark: SparkSession, tables_dir: str, load_ts: dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
     """Merge the log's products into the stored product dimension and return it."""
     wh = _fresh_warehouse(spark, "product_upsert", tables_dir, only=(tables.PRODUCTS,))
-    decoded = messages.decode_orders(tables.read_messages(spark, tables_dir))
-    wh.write(tables.PRODUCTS, dimensions.product_upsert(wh.products(with_arrival=True), decoded, load_ts), 1)
+    log = tables.read_messages(spark, tables_dir)
+    merged = dimensions.product_upsert(wh.products(with_arrival=True), messages.decode_orders(log), load_ts, log.count())
+    wh.write(tables.PRODUCTS, merged, 1)
     return wh.products()
 
 

@@ -60,11 +60,18 @@ def load_batch(
     warehouse.write("quarantine", messages.rejected_orders(staged), load_id)
     done("quarantine")
 
-    customers = dimensions.customer_upsert(warehouse.customers(before=load_id, with_arrival=True), staged, load_ts)
+    # The batch's message count bounds both merge sources; reading it from
+    # the written parquet footers is cheap.
+    batch_messages = staged.count()
+    customers = dimensions.customer_upsert(
+        warehouse.customers(before=load_id, with_arrival=True), staged, load_ts, batch_messages
+    )
     warehouse.write("dim_customer", customers, load_id)
     done("customers")
 
-    products = dimensions.product_upsert(warehouse.products(before=load_id, with_arrival=True), staged, load_ts)
+    products = dimensions.product_upsert(
+        warehouse.products(before=load_id, with_arrival=True), staged, load_ts, batch_messages
+    )
     warehouse.write("dim_product", products, load_id)
     done("products")
 

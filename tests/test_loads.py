@@ -220,8 +220,7 @@ def test_type1_merge_paths_agree(spark):
     )
     existing = tables.read_customers(spark, path)
     args = (existing, latest, "customer_id", dimensions.CUSTOMER_VALUES, LOAD_TS)
-    broadcast = _rows(dimensions.type1_merge(*args))
-    shuffled = _rows(dimensions.type1_merge(*args, max_broadcast_rows=0))
-    assert broadcast == shuffled
-    assert dimensions.has_at_most(latest, latest.count())
-    assert not dimensions.has_at_most(latest, latest.count() - 1)
+    broadcast = _rows(dimensions.type1_merge(*args, source_rows_bound=latest.count()))
+    shuffled = _rows(dimensions.type1_merge(*args))
+    beyond = _rows(dimensions.type1_merge(*args, source_rows_bound=dimensions.MAX_BROADCAST_ROWS + 1))
+    assert broadcast == shuffled == beyond
