@@ -81,9 +81,8 @@ def type1_merge(
     Plan: ``source_rows_bound`` is a proven upper bound on the rows of
     ``latest`` (for instance the number of messages it was built from).
     When the bound is at most ``MAX_BROADCAST_ROWS`` (a micro-batch),
-    ``latest`` is broadcast: the stored dimension is joined where it lies and
-    only its key column is scanned again to find the new keys, with no
-    shuffle of the dimension.  Without a bound, or beyond it, a full outer
+    ``latest`` is broadcast: the stored dimension is joined where it lies,
+    and only its key column is shuffled (an anti join) to find the new keys.  Without a bound, or beyond it, a full outer
     join shuffles both sides once.
     """
     ts = wall_clock(load_ts)
@@ -97,10 +96,7 @@ def type1_merge(
     )
     target = existing.withColumn("_in_target", F.lit(True))
     if source_rows_bound is not None and source_rows_bound <= MAX_BROADCAST_ROWS:
-        matched_keys = (
-            existing.select(key).join(F.broadcast(source.select(key)), key, "left_semi").distinct()
-        )
-        inserted = source.join(F.broadcast(matched_keys), key, "left_anti")
+        inserted = source.join(existing.select(key), key, "left_anti")
         stored = target.join(F.broadcast(source), key, "left")
         merged = stored.unionByName(inserted, allowMissingColumns=True)
     else:

@@ -166,7 +166,7 @@ def customer_upsert(spark: SparkSession, tables_dir: str, load_ts: dt.datetime =
     """Merge the log's customers into the stored customer dimension and return it."""
     wh = _fresh_warehouse(spark, "customer_upsert", tables_dir, only=(tables.CUSTOMERS,))
     log = tables.read_messages(spark, tables_dir)
-    merged = dimensions.customer_upsert(wh.customers(with_arrival=True), messages.decode_orders(log), load_ts, log.count())
+    merged = dimensions.customer_upsert(wh.customers(with_arrival=True), messages.decode_orders(log), load_ts)
     wh.write(tables.CUSTOMERS, merged, 1)
     return wh.customers()
 
@@ -175,7 +175,7 @@ def product_upsert(spark: SparkSession, tables_dir: str, load_ts: dt.datetime =
     """Merge the log's products into the stored product dimension and return it."""
     wh = _fresh_warehouse(spark, "product_upsert", tables_dir, only=(tables.PRODUCTS,))
     log = tables.read_messages(spark, tables_dir)
-    merged = dimensions.product_upsert(wh.products(with_arrival=True), messages.decode_orders(log), load_ts, log.count())
+    merged = dimensions.product_upsert(wh.products(with_arrival=True), messages.decode_orders(log), load_ts)
     wh.write(tables.PRODUCTS, merged, 1)
     return wh.products()
 
