@@ -23,7 +23,10 @@ SLICE_BYTES = 4_000_000
 
 
 class Words(NamedTuple):
-    """``distinct[codes[offsets[i]:offsets[i + 1]]]`` are the words of text i, in order."""
+    """``distinct[codes[offsets[i]:offsets[i + 1]]]`` are the words of text i, in order.
+
+    In lower case, words may stand in ``distinct`` more than once.
+    """
 
     distinct: list[str]
     codes: np.ndarray
@@ -78,12 +81,11 @@ def scan_texts(
 def split_words(texts: pa.Array, lower: bool = False) -> Words:
     """The words of each text (null: none), optionally with A-Z in lower case."""
     column = texts.cast(pa.large_string()).fill_null("")
-    if lower:
-        column = pc.ascii_lower(column)
     lists = pc.ascii_split_whitespace(column)
     flat = lists.flatten()
     bounds = np.asarray(lists.offsets, dtype="int64") - lists.offsets[0].as_py()
     full = np.asarray(pc.greater(pc.binary_length(flat), 0))
     encoded = flat.filter(pa.array(full)).dictionary_encode()
     before = np.concatenate([[0], np.cumsum(full)])
-    return Words(encoded.dictionary.to_pylist(), np.asarray(encoded.indices, dtype="int64"), before[bounds])
+    found = pc.ascii_lower(encoded.dictionary) if lower else encoded.dictionary
+    return Words(found.to_pylist(), np.asarray(encoded.indices, dtype="int64"), before[bounds])
