@@ -39,6 +39,9 @@ SHINGLE = 5
 #: Collisions only blur the order, which any fixed order could replace.
 COUNTERS = 1 << 18
 
+#: What a place in an inverted list costs, in keys: itself, and comparisons with both ends of the list.
+SCAN_COST = 3
+
 #: Bits of the parity sketch that bounds the difference of two sets.
 PARITY_BITS = 512
 
@@ -97,15 +100,13 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
 
 
 def describe_sets(docs: DataFrame, percent: int) -> DataFrame:
-    """One row per document: doc_id, mark (hash of its text), n (set size), set_id, keys, cost and parity.
+    """One row per document: doc_id, mark (hash of its text), n (set size), set_id, keys and parity.
 
     ``set_id`` is equal for equal sets (null for empty ones), ``keys`` are the
-    first shingles in the common order that can matter, ``cost`` estimates how
-    many sets their lists hold, and ``parity`` has a bit per hash range, set
-    where the range holds an odd number of the set's shingles.
+    first shingles in the common order that can matter, and ``parity`` has a bit
+    per hash range, set where the range holds an odd number of the set's shingles.
     """
     counts = shingle_counts(docs)
-    usual = counts.sum() / COUNTERS  # what other shingles add to a counter
 
     def describe(texts: pa.Array) -> dict[str, list]:
         made: dict[str, list] = {name: [] for name in added}
@@ -119,25 +120,24 @@ def describe_sets(docs: DataFrame, percent: int) -> DataFrame:
             made["n"].append(n)
             made["set_id"].append(int(whole.view("int64")[0]) if n else None)
             made["keys"].append(held[order].view("int64"))
-            made["cost"].append(float(np.maximum(1, often[order] - usual).sum()))
             made["parity"].append(np.packbits(odd.astype("uint8")).view("int64"))
         return made
 
-    added = {"n": "long", "set_id": "long", "keys": "array<long>", "cost": "double", "parity": "array<long>"}
+    added = {"n": "long", "set_id": "long", "keys": "array<long>", "parity": "array<long>"}
     marked = docs.select("doc_id", "text", F.xxhash64("text").alias("mark"))
     return scan_texts(marked, added, describe, keep=("doc_id", "mark"))
 
 
 def size_boundary(sets: DataFrame, percent: int) -> int:
     """The set size from which scanning lists is cheaper than enumerating subsets, over all sets together."""
-    sizes = sets.filter("n >= 4").groupBy("n").agg(F.count("*").alias("sets"), F.sum("cost").alias("cost")).orderBy("n")
+    sizes = sets.filter("n >= 4").groupBy("n").agg(F.count("*").alias("sets")).orderBy("n")
     table = sizes.toPandas()  # a row per distinct set size
     if table.empty:
         return 0
     n = table["n"].to_numpy()
     first = n - -(-percent * n // 100) + 2
     subsets = (table["sets"] * first * (first - 1) / 2).to_numpy()
-    scans = table["cost"].to_numpy()
+    scans = (table["sets"] * (first - 1) * SCAN_COST).to_numpy()
     bounds = np.append(n, n[-1] + 1)
     enumerated = np.concatenate([[0], np.cumsum(subsets)])
     scanned = np.concatenate([[0], np.cumsum(scans)])
