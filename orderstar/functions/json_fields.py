@@ -1,7 +1,7 @@
 """Column expressions that read typed fields out of a JSON order message.
 
 Messages are parsed once into a VARIANT with ``try_parse_json`` (strict JSON:
-double quotes only, no NaN, no duplicate keys), so that every field keeps its
+double quotes only, no NaN), so that every field keeps its
 JSON type.  That lets the decoder tell a JSON number from numeric text, an
 explicit ``null`` from a missing key, and an object from an array, all inside
 the JVM without a Python UDF.
@@ -24,14 +24,16 @@ def parse_single_object(text: Column, keys: tuple[str, ...]) -> Column:
     Returns a struct with one VARIANT field per key (SQL null for a missing
     key, a variant null for an explicit JSON null), or null when the text is
     not exactly one JSON object.  ``try_parse_json`` stops after the first
-    value, so the text is wrapped in brackets: trailing content or a second
-    value then breaks the array, and the result is kept only when the array
-    holds exactly one object.  Keys match exactly (case-sensitive).
+    value, so the text becomes the first element of an array whose second is a
+    hash of the text: only if the text is one value does the hash come second.
+    Keys match exactly (case-sensitive); of a repeated key the last value
+    counts, given ``spark.sql.variant.allowDuplicateKeys``.
     """
     struct_type = "struct<" + ",".join(f"`{k}`:variant" for k in keys) + ">"
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    items = F.try_variant_get(wrapped, "$", f"array<{struct_type}>")
-    return F.when(items.isNotNull() & (F.size(items) == 1), items.getItem(0))
+    seal = F.xxhash64(text)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    whole = F.try_variant_get(sealed, "$[1]", "bigint") == seal
+    return F.when(whole, F.try_variant_get(sealed, "$[0]", struct_type))
 
 
 def is_present(raw: Column) -> Column:
@@ -78,21 +80,25 @@ def decimal_value(raw: Column, precision: int = 18, scale: int = 6) -> Column:
 
 def integral_value(raw: Column) -> Column:
     """An integral JSON number as bigint; text, fractions and overflow give null."""
-    exact = F.try_variant_get(raw, "$", "decimal(38,9)")
-    return F.when(is_json_number(raw) & (exact == F.floor(exact)), exact.try_cast("bigint"))
+    written = F.try_variant_get(raw, "$", "string")
+    whole = F.regexp_extract(written, r"^(-?\d+)(?:\.0*)?$", 1).try_cast("bigint")
+    wide = F.try_variant_get(raw, "$", "double")  # numbers with an exponent
+    from_wide = F.when(wide == F.floor(wide), wide.try_cast("bigint"))
+    return F.when(is_json_number(raw), F.when(json_kind(raw) == "DOUBLE", from_wide).otherwise(whole))
 
 
-# Start of an ISO-8601 timestamp: date, then optionally time and fraction.
-# Anything after it (Z, a +hh:mm offset) is a zone suffix and is ignored.
-_TS_HEAD = r"^\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?)?"
+# An ISO-8601 timestamp: date, optionally time and fraction, and a zone suffix
+# (Z, a +hh:mm offset), which is ignored.
+_TS = r"^(\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?)\s*(?:[Zz]|[+-]\d{2}(?::?\d{2})?)?$"
 
 
 def wall_clock_timestamp(text: Column) -> Column:
     """Wall-clock time as written in ISO-8601 text, zone suffix ignored.
 
-    Text that does not start with ``yyyy-MM-dd`` (junk, a bare year) gives
-    null, as does an impossible date.  Fractions beyond microseconds are cut.
+    Text that is no such time (junk, a bare year, a date followed by something
+    else) gives null, as does an impossible date.  Fractions beyond
+    microseconds are cut.
     """
-    head = F.regexp_extract(text, _TS_HEAD, 0)
+    head = F.regexp_extract(text, _TS, 1)
     micros = F.regexp_replace(head, r"(\.\d{6})\d+$", "$1")
     return F.when(head != "", micros.try_cast("timestamp_ntz"))

@@ -52,17 +52,12 @@ def product_changes_source(decoded: DataFrame) -> DataFrame:
     )
 
 
-# Most source rows a merge broadcasts; beyond it the merge shuffles both sides.
-MAX_BROADCAST_ROWS = 200_000
-
-
 def type1_merge(
     existing: DataFrame,
     latest: DataFrame,
     key: str,
     value_cols: list[str],
     load_ts: dt.datetime,
-    source_rows_bound: int | None = None,
 ) -> DataFrame:
     """Merge ``latest`` (one row per key, with its arrival ``seq``) into ``existing``.
 
@@ -78,12 +73,8 @@ def type1_merge(
     from elsewhere) always lose to a message.  The result carries
     ``last_seq`` for the next merge.
 
-    Plan: ``source_rows_bound`` is a proven upper bound on the rows of
-    ``latest`` (for instance the number of messages it was built from).
-    When the bound is at most ``MAX_BROADCAST_ROWS`` (a micro-batch),
-    ``latest`` is broadcast: the stored dimension is joined where it lies,
-    and only its key column is shuffled (an anti join) to find the new keys.  Without a bound, or beyond it, a full outer
-    join shuffles both sides once.
+    Both sides are shuffled once on the key and the whole dimension is written
+    anew, so one full outer join serves every size of batch.
     """
     ts = wall_clock(load_ts)
     if "last_seq" not in existing.columns:
@@ -95,12 +86,7 @@ def type1_merge(
         F.lit(True).alias("_in_source"),
     )
     target = existing.withColumn("_in_target", F.lit(True))
-    if source_rows_bound is not None and source_rows_bound <= MAX_BROADCAST_ROWS:
-        inserted = source.join(existing.select(key), key, "left_anti")
-        stored = target.join(F.broadcast(source), key, "left")
-        merged = stored.unionByName(inserted, allowMissingColumns=True)
-    else:
-        merged = target.join(source, key, "full_outer")
+    merged = target.join(source, key, "full_outer")
     in_source = F.coalesce(F.col("_in_source"), F.lit(False))
     in_target = F.coalesce(F.col("_in_target"), F.lit(False))
     wins = in_source & (F.col("last_seq").isNull() | (F.col("_new_seq") > F.col("last_seq")))
@@ -113,21 +99,13 @@ def type1_merge(
     )
 
 
-def customer_upsert(
-    existing: DataFrame, decoded: DataFrame, load_ts: dt.datetime, messages_bound: int | None = None
-) -> DataFrame:
-    """The customer dimension after merging the decoded messages (type 1), with ``last_seq``.
-
-    ``messages_bound``, an upper bound on the decoded rows, also bounds the
-    merge source and lets a small batch be broadcast.
-    """
+def customer_upsert(existing: DataFrame, decoded: DataFrame, load_ts: dt.datetime) -> DataFrame:
+    """The customer dimension after merging the decoded messages (type 1), with ``last_seq``."""
     latest = latest_by_arrival(customer_changes_source(decoded), CUSTOMER_KEY, CUSTOMER_VALUES)
-    return type1_merge(existing, latest, CUSTOMER_KEY, CUSTOMER_VALUES, load_ts, messages_bound)
+    return type1_merge(existing, latest, CUSTOMER_KEY, CUSTOMER_VALUES, load_ts)
 
 
-def product_upsert(
-    existing: DataFrame, decoded: DataFrame, load_ts: dt.datetime, messages_bound: int | None = None
-) -> DataFrame:
+def product_upsert(existing: DataFrame, decoded: DataFrame, load_ts: dt.datetime) -> DataFrame:
     """The product dimension after merging the decoded messages (type 1), with ``last_seq``."""
     latest = latest_by_arrival(product_changes_source(decoded), PRODUCT_KEY, PRODUCT_VALUES)
-    return type1_merge(existing, latest, PRODUCT_KEY, PRODUCT_VALUES, load_ts, messages_bound)
+    return type1_merge(existing, latest, PRODUCT_KEY, PRODUCT_VALUES, load_ts)

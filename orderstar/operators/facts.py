@@ -21,15 +21,6 @@ def fact_rows(decoded: DataFrame, load_ts: dt.datetime) -> DataFrame:
     )
 
 
-def fact_append(existing: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """The fact table after an append: every stored row unchanged plus the new rows.
-
-    No duplicate check: an order id or a whole row already stored is
-    appended again, exactly as the loader writes it.
-    """
-    return existing.select(*S.FACT_COLUMNS).unionByName(new_rows.select(*S.FACT_COLUMNS))
-
-
 def change_feed(facts: DataFrame, since: dt.datetime) -> DataFrame:
     """Fact rows created after ``since``, each reported as an insert.
 
@@ -43,22 +34,25 @@ def change_feed(facts: DataFrame, since: dt.datetime) -> DataFrame:
     )
 
 
-def first_arrivals(decoded: DataFrame, known_order_ids: DataFrame) -> DataFrame:
-    """Opt-in unique-order rule: each order id once, the smallest seq wins.
-
-    Order ids found in ``known_order_ids`` (the fact table, or ids admitted
-    by earlier batches) are skipped.  The winner per id is a ``min_by``
-    aggregation, which combines on each task before the shuffle, so a
-    many-line order costs one row per task.
-    """
+def _first_per_order(lines: DataFrame) -> DataFrame:
+    """The line with the smallest seq of each order id; combines on each task before the shuffle."""
     line = F.struct(*[F.col(c) for c in ["seq", *FACT_VALUE_COLUMNS]])
-    winners = (
-        messages.loadable(decoded)
-        .groupBy("order_id")
-        .agg(F.min_by(line, F.col("seq")).alias("_w"))
-        .select("order_id", *[F.col(f"_w.{c}").alias(c) for c in ["seq", *FACT_VALUE_COLUMNS[1:]]])
-    )
+    firsts = lines.groupBy("order_id").agg(F.min_by(line, F.col("seq")).alias("_w"))
+    return firsts.select("order_id", *[F.col(f"_w.{c}").alias(c) for c in ["seq", *FACT_VALUE_COLUMNS[1:]]])
+
+
+def admitted(candidates: DataFrame, known_order_ids: DataFrame) -> DataFrame:
+    """Of all candidates, the first arrival of each order id that ``known_order_ids`` (the fact table) lacks."""
     known = known_order_ids.select("order_id").where(F.col("order_id").isNotNull()).distinct()
-    return winners.join(known, "order_id", "left_anti").select(
+    return _first_per_order(candidates).join(known, "order_id", "left_anti").select(
         "order_id", "seq", "order_timestamp", "customer_id", "product_id", "date_id", "quantity", "total_amount"
     )
+
+
+def first_arrivals(decoded: DataFrame, known_order_ids: DataFrame | None = None) -> DataFrame:
+    """Opt-in unique-order rule: each order id once, the smallest seq wins.
+
+    Order ids found in ``known_order_ids`` (the fact table) are skipped.
+    """
+    lines = messages.loadable(decoded)
+    return _first_per_order(lines) if known_order_ids is None else admitted(lines, known_order_ids)

@@ -39,34 +39,21 @@ def _too_long(col: Column, limit: int) -> Column:
     return F.coalesce(F.length(col) > limit, F.lit(False))
 
 
-def spread_for_decoding(log: DataFrame) -> DataFrame:
-    """Spread a log held in fewer partitions than the cluster has cores.
-
-    Decoding is CPU-bound per message; a log stored as a handful of large
-    files would otherwise decode in a handful of tasks.  A log that already
-    has enough partitions (the normal case for a large table) is left as it
-    is, so no shuffle is added at scale.
-    """
-    if log.isStreaming:
-        return log
-    cores = log.sparkSession.sparkContext.defaultParallelism
-    if log.rdd.getNumPartitions() < cores:
-        return log.repartition(cores)
-    return log
-
-
-def classify_messages(log: DataFrame) -> DataFrame:
+def classify_messages(log: DataFrame, tasks: int | None = None) -> DataFrame:
     """Decode every message of ``log`` (seq, arrival_ts, value).
 
     Returns one row per message with ``seq``, ``arrival_ts`` and ``value``
     kept as received, the decoded fields and ``failed_stage``.  Pure
-    projection, no shuffle.  The steps are separate projections so that the
+    projection, no shuffle, unless the caller asks for a number of ``tasks`` to
+    decode a log that is stored in fewer pieces.  The session then accepts
+    messages that repeat a key (``spark.sql.variant.allowDuplicateKeys``).  The steps are separate projections so that the
     JSON parse and each field lookup run once per message.
     """
     text = F.col("value").cast("string")
     readable = F.col("value").isNotNull() & (F.length("value") > 0) & F.is_valid_utf8(text)
     keep = ["seq", "arrival_ts", "value"]
-    parsed = spread_for_decoding(log).select(
+    log.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    parsed = (log.repartition(tasks) if tasks else log).select(
         *keep, F.when(readable, J.parse_single_object(text, S.MESSAGE_KEYS)).alias("_obj")
     )
     raw = parsed.select(
@@ -233,16 +220,17 @@ def stage_counts(classified: DataFrame, group_cols: list[str] | None = None) ->
 
 def iso_timestamp(ts: Column) -> Column:
     """``yyyy-MM-ddTHH:mm:ss``, a six-digit fraction only when non-zero, then ``Z``."""
-    fraction = F.date_format(ts, "SSSSSS")
+    written = ts.cast("string")  # keeps the wall clock, whatever the session's time zone
+    fraction = F.rpad(F.substring(written, 21, 6), 6, "0")
     return F.concat(
-        F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss"),
-        F.when(fraction != "000000", F.concat(F.lit("."), fraction)).otherwise(F.lit("")),
+        F.translate(F.substring(written, 1, 19), " ", "T"),
+        F.when(F.length(written) > 19, F.concat(F.lit("."), fraction)).otherwise(F.lit("")),
         F.lit("Z"),
     )
 
 
 def encode_orders(decoded: DataFrame) -> DataFrame:
-    """Order messages (seq, value as JSON text) for the loadable decoded orders.
+    """Order messages (seq, value as JSON text) for the loadable decoded orders, with arrival_ts if given.
 
     Each value is one JSON object with exactly the ten message keys; a null
     field is written as an explicit ``null``.  Price is a JSON number equal
@@ -261,4 +249,5 @@ def encode_orders(decoded: DataFrame) -> DataFrame:
         F.col("price"),
         F.col("quantity"),
     )
-    return loadable(decoded).select("seq", F.to_json(body, {"ignoreNullFields": "false"}).alias("value"))
+    kept = [c for c in ("seq", "arrival_ts") if c in decoded.columns]
+    return loadable(decoded).select(*kept, F.to_json(body, {"ignoreNullFields": "false"}).alias("value"))

@@ -5,7 +5,7 @@ same key in (time, seq) order.  A window partitioned by the key alone would
 put all events of a key in one task, and one reseller account may hold a
 third of all messages.  So the scan runs in two levels:
 
-1. events are split into (key, time bucket) groups (a day by default) and
+1. events are split into (key, time bucket) groups (an hour by default) and
    compared with their predecessor inside the group with ``lag``;
 2. each group is summarised by its first and last event (``min_by`` /
    ``max_by``, combined per task before the shuffle), and a window over these
@@ -41,7 +41,7 @@ def mark_changes(
     tracked: list[str],
     time_col: str = "order_timestamp",
     seq_col: str = "seq",
-    bucket_unit: str = "day",
+    bucket_unit: str = "hour",
 ) -> DataFrame:
     """Flag each event that changes ``tracked`` versus the key's previous event.
 
@@ -101,8 +101,8 @@ def mark_changes(
                 ),
                 F.lit(0),
             ),
-            "_next_bucket_change": F.first(bucket_first_change, ignorenulls=True).over(
-                w_keys.rowsBetween(1, Window.unboundedFollowing)
+            "_next_bucket_change": F.last(bucket_first_change, ignorenulls=True).over(
+                Window.partitionBy(key).orderBy(F.desc(BUCKET)).rowsBetween(Window.unboundedPreceding, -1)
             ),
         }
     ).select(key, BUCKET, "_prev_bucket_last", "_first_change", "_versions_before", "_next_bucket_change")
@@ -116,8 +116,11 @@ def mark_changes(
         }
     )
     running = F.sum(F.col("is_change").cast("int")).over(w_local.rowsBetween(Window.unboundedPreceding, 0))
-    next_in_bucket = F.first(F.when(F.col("is_change"), F.col(time_col)), ignorenulls=True).over(
-        w_local.rowsBetween(1, Window.unboundedFollowing)
+    # What follows is what went before in descending order: such a frame only
+    # grows, while one that ends at the last row is computed anew for each row.
+    later = Window.partitionBy(key, BUCKET).orderBy(F.desc(time_col), F.desc(seq_col))
+    next_in_bucket = F.last(F.when(F.col("is_change"), F.col(time_col)), ignorenulls=True).over(
+        later.rowsBetween(Window.unboundedPreceding, -1)
     )
     return flagged.withColumns(
         {
@@ -145,7 +148,7 @@ def join_as_of(
     right_time: str,
     right_order: str,
     right_cols: list[str],
-    bucket_unit: str = "day",
+    bucket_unit: str = "hour",
 ) -> DataFrame:
     """Left as-of join: each left row gets ``right_cols`` of the latest right row of its key.
 

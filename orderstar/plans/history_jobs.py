@@ -111,35 +111,25 @@ def monthly_sales_at_order_time(
 def lower_median(df: DataFrame, col: str) -> int:
     """The lower median of a non-null numeric column, computed exactly.
 
-    Approximate quantiles narrow the search to a slice around the median,
-    the slice is narrowed again until it is small, and only then is it
-    ordered; no step gathers the whole column in one task or on the driver.
+    Counts rows in a thousand ranges of equal width and goes on in the range that
+    holds the median, until it is one value.  Each round sends one count per
+    range to the driver, whatever the number of rows.
     """
     values = df.where(F.col(col).isNotNull()).select(F.col(col).alias("_x"))
-    n = values.count()
+    low, high, n = values.agg(F.min("_x"), F.max("_x"), F.count("_x")).first()
     if n == 0:
         raise ValueError("lower median of an empty column")
-    rank = (n - 1) // 2  # 0-based position of the lower median
-    below = 0
-    lo_hi = values.agg(F.min("_x"), F.max("_x")).first()
-    lo, hi = lo_hi[0], lo_hi[1]
-    window = values
-    size = n
-    while size > 100_000:
-        fraction = (rank - below) / size
-        spread = 2.0 / 1000
-        q_lo, q_hi = window.approxQuantile("_x", [max(fraction - spread, 0.0), min(fraction + spread, 1.0)], 1e-4)
-        counts = window.agg(
-            F.count(F.when(F.col("_x") < q_lo, 1)).alias("b"),
-            F.count(F.when((F.col("_x") >= q_lo) & (F.col("_x") <= q_hi), 1)).alias("m"),
-        ).first()
-        if not (below + counts["b"] <= rank < below + counts["b"] + counts["m"]) or counts["m"] >= size:
-            break
-        below += counts["b"]
-        lo, hi, size = q_lo, q_hi, counts["m"]
-        window = window.where((F.col("_x") >= lo) & (F.col("_x") <= hi))
-    picked = window.orderBy("_x").limit(rank - below + 1).agg(F.max("_x")).first()[0]
-    return int(picked)
+    rank = (n - 1) // 2  # 0-based position of the lower median, from ``low``
+    while low < high:
+        width = -(-(high - low + 1) // 1000)
+        inside = values.where(F.col("_x").between(low, high))
+        counts = inside.groupBy(F.floor((F.col("_x") - low) / width).alias("part")).count().orderBy("part").collect()
+        for part, count in counts:
+            if rank < count:
+                low, high = low + part * width, min(high, low + (part + 1) * width - 1)
+                break
+            rank -= count
+    return int(low)
 
 
 def scd2_incremental_apply(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -156,7 +156,8 @@ def unique_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _fresh_warehouse(spark: SparkSession, label: str, tables_dir: str | None, only: tuple[str, ...] | None = None):
     """A new warehouse under the shared root, seeded with (some of) the star tables of ``tables_dir``."""
-    wh = StarWarehouse(spark, new_run_dir(spark, label))
+    existing = tables_dir if only is None or tables.FACTS in only else None
+    wh = StarWarehouse(spark, new_run_dir(spark, label), existing)
     if tables_dir is not None:
         wh.import_star(tables_dir, only=only)
     return wh
@@ -217,13 +218,10 @@ def encode_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return messages.encode_orders(messages.decode_orders(tables.read_messages(spark, tables_dir)))
 
 
-def publish_orders(spark: SparkSession, tables_dir: str, files: int = 4) -> DataFrame:
+def publish_orders(spark: SparkSession, tables_dir: str, files: int | None = None) -> DataFrame:
     """Publish the encoded loadable messages to a topic folder and return what was written."""
     folder = new_run_dir(spark, "publish_orders") + "/orders"
-    log = tables.read_messages(spark, tables_dir)
-    encoded = messages.encode_orders(messages.decode_orders(log))
-    records = encoded.join(log.select("seq", "arrival_ts"), "seq").select(
-        "seq", "arrival_ts", F.encode("value", "UTF-8").alias("value")
-    )
+    encoded = messages.encode_orders(messages.classify_messages(tables.read_messages(spark, tables_dir)))
+    records = encoded.withColumn("value", F.encode("value", "UTF-8"))
     topic.write_topic_folder(records, folder, files)
     return topic.read_topic_folder(spark, folder).select("seq", "value")

@@ -23,14 +23,15 @@ from orderstar import schemas as S
 DEFAULT_TOPIC = "orders"
 
 
-def write_topic_folder(records: DataFrame, folder: str, files: int) -> None:
-    """Write records (seq, arrival_ts, value) to ``folder`` as ``files`` files in seq order.
+def write_topic_folder(records: DataFrame, folder: str, files: int | None = None) -> None:
+    """Write records (seq, arrival_ts, value) to ``folder`` in seq order, as many files as Spark finds fit or ``files``.
 
     A range partitioning on ``seq`` gives each file a contiguous seq range
     (part 0 the smallest); the files then get increasing modification times
     so a file stream source replays them in seq order.
     """
-    ordered = records.select("seq", "arrival_ts", "value").repartitionByRange(files, "seq").sortWithinPartitions("seq")
+    by = [files, "seq"] if files else ["seq"]
+    ordered = records.select("seq", "arrival_ts", "value").repartitionByRange(*by).sortWithinPartitions("seq")
     ordered.write.mode("errorifexists").parquet(folder)
     _stamp_in_name_order(records.sparkSession, folder)
 
@@ -48,6 +49,11 @@ def _stamp_in_name_order(spark: SparkSession, folder: str) -> None:
         fs.setTimes(p, base + 1000 * i, -1)
 
 
+def stored_log(path: str) -> str:
+    """A path by which a stream can read a stored message table, be it one file or a folder of files."""
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_topic_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The records of a topic folder as a batch DataFrame."""
     return spark.read.schema(S.MESSAGE_LOG).parquet(folder)

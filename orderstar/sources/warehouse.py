@@ -115,8 +115,10 @@ class StarWarehouse:
     schemas: dict[str, T.StructType] = _SCHEMAS
     versioned: tuple[str, ...] = VERSIONED
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, extends: str | None = None):
+        """``extends`` names a folder whose fact table this star adds to; its rows stay where they are."""
         self.spark = spark
+        self.extends = extends
         self.root = root.rstrip("/")
 
     # -- file system -----------------------------------------------------
@@ -175,10 +177,6 @@ class StarWarehouse:
             return self._empty(table)
         return self._read_paths(table, [path]).select(*self.schemas[table].fieldNames())
 
-    def latest_version(self, table: str, before: int | None = None) -> int | None:
-        ids = [i for i in self._finished(table) if before is None or i < before]
-        return ids[-1] if ids else None
-
     def read(self, table: str, before: int | None = None) -> DataFrame:
         """The stored table as of the loads below ``before`` (all finished loads by default)."""
         schema = self.schemas[table]
@@ -215,7 +213,11 @@ class StarWarehouse:
     def facts(self, before: int | None = None, with_month: bool = False) -> DataFrame:
         """The fact table's eight columns; ``with_month`` adds the ``order_month`` partition column."""
         cols = [*S.FACT_COLUMNS, "order_month"] if with_month else S.FACT_COLUMNS
-        return self.read(TB.FACTS, before).select(*cols)
+        loaded = self.read(TB.FACTS, before).select(*cols)
+        if self.extends is None:
+            return loaded
+        earlier = TB.read_facts(self.spark, self.extends).withColumn("order_month", order_month(F.col("date_id")))
+        return earlier.select(*cols).unionByName(loaded)
 
     def fact_changes(self, after_load: int) -> DataFrame:
         """Fact rows added by finished loads after ``after_load``, each reported as an insert.
@@ -282,15 +284,20 @@ class StarWarehouse:
         writer.parquet(f"{self._part_dir(table, load_id)}/{attempt}")
 
     def write_facts(self, rows: DataFrame, load_id: int) -> None:
-        """Append fact rows (with ``seq``) as load ``load_id``, partitioned by order month."""
-        self.write(TB.FACTS, rows.withColumn("order_month", order_month(F.col("date_id"))), load_id)
+        """Append fact rows (with ``seq``) as load ``load_id``, partitioned by order month.
+
+        Rows of a month are brought together first, so that each month gets few files.
+        """
+        monthly = rows.withColumn("order_month", order_month(F.col("date_id")))
+        self.write(TB.FACTS, monthly.hint("rebalance", "order_month"), load_id)
 
     def import_star(self, tables_dir: str, load_id: int = 0, only: tuple[str, ...] | None = None) -> None:
         """Store the star tables found in ``tables_dir`` as load ``load_id``.
 
         This brings an existing star schema (parquet exports) under the
         loader's layout; later loads only add folders next to it.  ``only``
-        restricts the import to some of the four tables.
+        restricts the import to some of the four tables.  Facts that this star
+        extends are not copied.
         """
         wanted = only or (TB.CUSTOMERS, TB.PRODUCTS, TB.DATES, TB.FACTS)
         no_arrival = F.lit(None).cast("bigint").alias("last_seq")
@@ -300,6 +307,6 @@ class StarWarehouse:
             self.write(TB.PRODUCTS, TB.read_products(self.spark, tables_dir).select("*", no_arrival), load_id)
         if TB.DATES in wanted:
             self.write(TB.DATES, TB.read_dates(self.spark, tables_dir), load_id)
-        if TB.FACTS in wanted:
+        if TB.FACTS in wanted and self.extends is None:
             facts = TB.read_facts(self.spark, tables_dir).withColumn("seq", F.lit(None).cast("bigint"))
             self.write_facts(facts, load_id)

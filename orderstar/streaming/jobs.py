@@ -1,8 +1,9 @@
 """Streaming jobs: (spark, tables_dir) -> DataFrame.
 
-Each job publishes the message log of ``tables_dir`` to a topic folder (one
-file per micro-batch, in seq order), streams it from the first message with
-an ``availableNow`` trigger, and returns the tables the stream wrote.  The
+Each job streams the stored message log of ``tables_dir`` in place, a file per
+micro-batch, with an ``availableNow`` trigger, and returns the tables the
+stream wrote.  Given a number of ``batches``, it first publishes the log to a
+topic folder of so many files.  The
 star schema of ``tables_dir`` is imported first as the existing state.
 Progress (the query checkpoint) and all tables live in a fresh run folder
 under the shared root, so a restart with the same folder resumes.
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderstar import schemas as S
-from orderstar.operators import messages
+from orderstar.operators import facts
 from orderstar.plans import reports
 from orderstar.session import new_run_dir
 from orderstar.sources import tables, topic
@@ -24,18 +25,19 @@ from orderstar.sources.history_store import HistoryStore
 from orderstar.sources.warehouse import StarWarehouse
 from orderstar.streaming import loader
 
-DEFAULT_BATCHES = 4
-
 
 class StopRequested(RuntimeError):
     """Raised by a step hook to stop a streaming load inside a batch."""
 
 
-def _prepare(spark: SparkSession, label: str, tables_dir: str, batches: int, import_star: bool = True):
+def _prepare(spark: SparkSession, label: str, tables_dir: str, batches: int | None, import_star: bool = True):
     run = new_run_dir(spark, label)
-    folder = f"{run}/topic"
-    topic.write_topic_folder(tables.read_messages(spark, tables_dir), folder, batches)
-    wh = StarWarehouse(spark, f"{run}/star")
+    if batches:
+        folder = f"{run}/topic"
+        topic.write_topic_folder(tables.read_messages(spark, tables_dir), folder, batches)
+    else:
+        folder = topic.stored_log(tables.table_path(tables_dir, tables.MESSAGES))
+    wh = StarWarehouse(spark, f"{run}/star", tables_dir if import_star else None)
     if import_star:
         wh.import_star(tables_dir)
     return run, folder, wh
@@ -58,7 +60,7 @@ def _loaded_facts(wh: StarWarehouse) -> DataFrame:
     return loader.final_rows(wh, tables.FACTS).select("seq", *S.FACT_COLUMNS)
 
 
-def stream_star_load(spark: SparkSession, tables_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def stream_star_load(spark: SparkSession, tables_dir: str, batches: int | None = None) -> DataFrame:
     """Stream the message log into the stored star schema; return the loaded fact rows."""
     run, folder, wh = _prepare(spark, "stream_star_load", tables_dir, batches)
     run_stream(spark, folder, loader.StarLoadHandler(wh), f"{run}/checkpoint", "stream_star_load")
@@ -66,15 +68,15 @@ def stream_star_load(spark: SparkSession, tables_dir: str, batches: int = DEFAUL
 
 
 def stream_resume_after_stop(
-    spark: SparkSession, tables_dir: str, batches: int = DEFAULT_BATCHES, stop_in_batch: int = 1,
+    spark: SparkSession, tables_dir: str, batches: int | None = None, stop_in_batch: int = 0,
     stop_after_step: str = "products",
 ) -> DataFrame:
     """Stop the streaming load inside a batch, restart from saved progress, finish.
 
     The first run stops batch ``stop_in_batch`` right after ``stop_after_step``
     (by default after both dimension writes, before the facts).  The restart
-    replays that batch from the checkpoint; its folders are overwritten, so
-    no fact or quarantine row is written twice.
+    replays that batch from the checkpoint; readers then take its new attempt,
+    so no fact or quarantine row counts twice.
     """
     run, folder, wh = _prepare(spark, "stream_resume_after_stop", tables_dir, batches)
     target = loader.load_id_of(stop_in_batch)
@@ -92,7 +94,7 @@ def stream_resume_after_stop(
     return _loaded_facts(wh)
 
 
-def stream_reject_quarantine(spark: SparkSession, tables_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def stream_reject_quarantine(spark: SparkSession, tables_dir: str, batches: int | None = None) -> DataFrame:
     """Quarantine failing messages as they stream in; return the quarantine."""
     run, folder, wh = _prepare(spark, "stream_reject_quarantine", tables_dir, batches, import_star=False)
     run_stream(spark, folder, loader.QuarantineHandler(wh), f"{run}/checkpoint", "stream_reject_quarantine")
@@ -100,7 +102,7 @@ def stream_reject_quarantine(spark: SparkSession, tables_dir: str, batches: int
 
 
 def stream_monthly_sales(
-    spark: SparkSession, tables_dir: str, year: int = 2026, month: int = 4, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, tables_dir: str, year: int = 2026, month: int = 4, batches: int | None = None
 ) -> DataFrame:
     """Keep one month's sales report current while the stream loads the star schema."""
     run, folder, wh = _prepare(spark, "stream_monthly_sales", tables_dir, batches)
@@ -110,15 +112,15 @@ def stream_monthly_sales(
     return latest.orderBy(*[F.col(c).asc_nulls_last() for c in reports.REPORT_KEYS])
 
 
-def stream_unique_orders(spark: SparkSession, tables_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def stream_unique_orders(spark: SparkSession, tables_dir: str, batches: int | None = None) -> DataFrame:
     """Streaming load admitting each order id once; return the admitted rows."""
     run, folder, wh = _prepare(spark, "stream_unique_orders", tables_dir, batches, import_star=False)
-    handler = loader.UniqueOrdersHandler(wh, tables.read_facts(spark, tables_dir))
+    handler = loader.UniqueOrdersHandler(wh)
     run_stream(spark, folder, handler, f"{run}/checkpoint", "stream_unique_orders")
-    return loader.final_rows(wh, "admitted_orders")
+    return facts.admitted(loader.final_rows(wh, "admitted_orders"), tables.read_facts(spark, tables_dir))
 
 
-def stream_customer_history(spark: SparkSession, tables_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def stream_customer_history(spark: SparkSession, tables_dir: str, batches: int | None = None) -> DataFrame:
     """Maintain type 2 customer history batch by batch; return the final history."""
     run, folder, _ = _prepare(spark, "stream_customer_history", tables_dir, batches, import_star=False)
     store = HistoryStore(spark, f"{run}/history")
@@ -126,13 +128,8 @@ def stream_customer_history(spark: SparkSession, tables_dir: str, batches: int =
     return store.history()
 
 
-def load_outcomes(spark: SparkSession, tables_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def load_outcomes(spark: SparkSession, tables_dir: str, batches: int | None = None) -> DataFrame:
     """Run the streaming star load and return one outcome row per batch."""
     run, folder, wh = _prepare(spark, "load_outcomes", tables_dir, batches)
     run_stream(spark, folder, loader.StarLoadHandler(wh), f"{run}/checkpoint", "load_outcomes")
     return loader.final_rows(wh, "load_outcomes").orderBy("batch_id")
-
-
-def decoded_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The topic folder as a stream of decoded orders (for ad-hoc streaming queries)."""
-    return messages.decode_orders(topic.stream_topic_folder(spark, folder))

@@ -71,24 +71,18 @@ class QuarantineHandler:
 
 
 class UniqueOrdersHandler:
-    """Admits each order id once across batches: the smallest seq wins.
+    """Keeps each micro-batch's first arrival per order id.
 
-    Admitted rows are the state: a batch skips ids stored in the fact table
-    or admitted by any earlier batch, and within the batch keeps the
-    smallest seq per id.  Batches arrive in seq order, so an id admitted
-    earlier always has the smaller seq.
+    Which of them is admitted is decided when they are read (``facts.admitted``),
+    so batches may come in any order and none reads what others wrote.
     """
 
-    def __init__(self, warehouse: StarWarehouse, existing_facts: DataFrame):
+    def __init__(self, warehouse: StarWarehouse):
         self.warehouse = warehouse
-        self.existing = existing_facts.select("order_id")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        load_id = load_id_of(batch_id)
-        admitted = self.warehouse.read("admitted_orders", before=load_id).select("order_id")
-        known = self.existing.unionByName(admitted)
-        winners = facts.first_arrivals(messages.decode_orders(batch), known)
-        self.warehouse.write("admitted_orders", winners, load_id)
+        candidates = facts.first_arrivals(messages.decode_orders(batch))
+        self.warehouse.write("admitted_orders", candidates, load_id_of(batch_id))
 
 
 class CustomerHistoryHandler:

@@ -24,17 +24,10 @@ KEYS = (
     "quantity",
 )
 TEXT_KEYS = ("order_id", "customer_id", "customer_name", "customer_region", "product_id", "product_name", "category")
-_TS = re.compile(r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}(?::\d{2})?)(?:\.(\d{1,9}))?)?")
+_TS = re.compile(r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}(?::\d{2})?)(?:\.(\d+))?)?\s*(?:[Zz]|[+-]\d{2}(?::?\d{2})?)?$")
 _MAX_10_2 = Decimal("99999999.99")
 
 
-def _no_dupes(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise ValueError("duplicate key")
-    return dict(pairs)
-
-
 def _reject_constant(name):
     raise ValueError(name)
 
@@ -102,7 +95,7 @@ def decode(value: bytes | None) -> dict:
     if not value:
         return out
     try:
-        obj = json.loads(value.decode("utf-8"), object_pairs_hook=_no_dupes, parse_constant=_reject_constant)
+        obj = json.loads(value.decode("utf-8"), parse_constant=_reject_constant)
     except (UnicodeDecodeError, ValueError):
         return out
     if not isinstance(obj, dict):

@@ -6,6 +6,7 @@ import datetime as dt
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 from conftest import data_root, sf_dir
 from brute_force_decoder import decode
 
@@ -248,3 +249,20 @@ def test_join_as_of_brute_force(spark):
         best = max(cands, key=lambda x: (x[1], x[2])) if cands else None
         assert got[r["id"]] == ((best[2], best[3]) if best else (None, None)), r["id"]
     assert len(got) == left.count()
+
+
+def test_one_customer_with_very_many_events_in_a_day(spark):
+    from orderstar.operators.ordered_scan import mark_changes
+
+    start = F.lit("2026-01-01 00:00:00").cast("timestamp_ntz")
+    events = spark.range(40_000).select(
+        F.lit("C1").alias("customer_id"),
+        (start + F.make_dt_interval(secs=F.col("id") * 2)).alias("order_timestamp"),
+        F.col("id").alias("seq"),
+        (F.col("id") / 10).cast("int").alias("region"),
+    )
+    marked = mark_changes(events, "customer_id", ["region"])
+    assert "unboundedfollowing" not in marked._jdf.queryExecution().executedPlan().toString().lower()
+    changes = marked.where("is_change").select("seq", "version", "order_timestamp", "next_change_at").orderBy("seq").collect()
+    assert [(r.seq, r.version) for r in changes] == [(10 * i, i + 1) for i in range(4_000)]
+    assert [r.next_change_at for r in changes] == [r.order_timestamp for r in changes[1:]] + [None]

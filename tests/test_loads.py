@@ -210,17 +210,27 @@ def test_views_answer_sql(spark, batch_load):
     assert _rows(by_sql) == _rows(report)
 
 
-def test_type1_merge_paths_agree(spark):
-    from orderstar.operators import dimensions
+def test_unique_orders_do_not_depend_on_batch_order(spark, scratch_dir):
+    from orderstar.operators import facts
+    from orderstar.sources.warehouse import StarWarehouse
+    from orderstar.streaming import loader
 
     path = _path(ODD)
-    decoded = messages.decode_orders(tables.read_messages(spark, path))
-    latest = dimensions.latest_by_arrival(
-        dimensions.customer_changes_source(decoded), "customer_id", dimensions.CUSTOMER_VALUES
-    )
-    existing = tables.read_customers(spark, path)
-    args = (existing, latest, "customer_id", dimensions.CUSTOMER_VALUES, LOAD_TS)
-    broadcast = _rows(dimensions.type1_merge(*args, source_rows_bound=latest.count()))
-    shuffled = _rows(dimensions.type1_merge(*args))
-    beyond = _rows(dimensions.type1_merge(*args, source_rows_bound=dimensions.MAX_BROADCAST_ROWS + 1))
-    assert broadcast == shuffled == beyond
+    log = tables.read_messages(spark, path)
+    middle = log.agg({"seq": "avg"}).first()[0]
+    handler = loader.UniqueOrdersHandler(StarWarehouse(spark, scratch_dir + "/star"))
+    handler(log.where(log.seq > middle), 0)  # the later half first
+    handler(log.where(log.seq <= middle), 1)
+    got = facts.admitted(loader.final_rows(handler.warehouse, "admitted_orders"), tables.read_facts(spark, path))
+    assert _rows(got) == _rows(jobs.unique_orders(spark, path))
+
+
+def test_fact_append_keeps_stored_rows_and_adds_every_loadable_line(spark):
+    path = _path(ODD)
+    got = jobs.fact_append(spark, path)
+    stored = tables.read_facts(spark, path)
+    lines = messages.loadable(messages.decode_orders(tables.read_messages(spark, path)))
+    columns = ["order_id", "order_timestamp", "customer_id", "product_id", "date_id", "quantity", "total_amount"]
+    want = stored.select(*columns).unionByName(lines.select(*columns))
+    assert _rows(got.select(*columns)) == _rows(want)
+    assert stored.exceptAll(got).isEmpty()

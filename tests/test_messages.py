@@ -82,6 +82,16 @@ EDGE_CASES = [
     ("price half cent", _variant(price=1.005, quantity=3), None),
     ("price as text", _variant(price="25", quantity=2), None),
     ("zone offset", _variant(order_timestamp="2025-04-30T23:30:00-05:00"), None),
+    ("closed and open", _variant() + b"]", "decode"),
+    ("closed, open, more", _variant() + b"] junk", "decode"),
+    ("two wrapped objects", _variant() + b"],[" + _variant(), "decode"),
+    ("repeated extra key", _variant()[:-1] + b', "x": 1, "x": {"y": 1, "y": 2}}', None),
+    ("repeated order key", _variant()[:-1] + b', "customer_id": "C2"}', None),
+    ("quantity nearly whole", _variant().replace(b'"quantity": 1', b'"quantity": 2.0000000001'), "fact"),
+    ("quantity whole decimal", _variant(quantity=2.0), None),
+    ("timestamp then junk", _variant(order_timestamp="2025-04-05junk"), "fact"),
+    ("unreadable time", _variant(order_timestamp="2025-04-05T9:30:00Z"), "fact"),
+    ("date alone", _variant(order_timestamp="2025-04-05"), None),
     ("key case differs", _variant(customer_id=_DROP, Customer_ID="C1"), "customer"),
 ]
 
@@ -107,6 +117,8 @@ def test_edge_case_values(edge_decoded):
     assert by_name["quantity negative"]["total_amount"] == Decimal("-10.00")
     assert by_name["price half cent"]["total_amount"] == Decimal("3.02")
     assert by_name["price as text"]["total_amount"] == Decimal("50.00")
+    assert by_name["repeated order key"]["customer_id"] == "C2"
+    assert by_name["quantity whole decimal"]["quantity"] == 2
     zoned = by_name["zone offset"]
     assert zoned["order_timestamp"] == dt.datetime(2025, 4, 30, 23, 30)
     assert zoned["date_id"] == dt.date(2025, 4, 30)
@@ -156,8 +168,20 @@ def test_duplicate_messages_brute_force(spark):
     assert got == want
 
 
-def test_encode_decode_round_trip(spark):
-    log = tables.read_messages(spark, f"{data_root()}/odd")
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_encode_decode_round_trip(spark, zone):
+    usual = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        _round_trip(spark)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", usual)
+
+
+def _round_trip(spark):
+    skipped = _variant(order_timestamp="2025-03-09T02:30:00Z")  # an hour that New York's clocks skip
+    more = spark.createDataFrame([(-1, dt.datetime(2025, 3, 9), skipped)], S.MESSAGE_LOG)
+    log = tables.read_messages(spark, f"{data_root()}/odd").unionByName(more)
     decoded = messages.decode_orders(log)
     encoded = messages.encode_orders(decoded)
     back = messages.decode_orders(
