@@ -11,10 +11,10 @@ their sets' Jaccard similarity is 0.8 or more.  The join is size-aware:
   shingles (c = 1), on which the smaller sets within their reach are listed too.
 * The boundary between the two is where the estimated cost of both is least.
 
-Equal sets are joined by identity first, so copies cost nothing.  In each list
-every set is compared with the two ends of the list, which connects large
-groups of near copies without listing their pairs; only sets that are then
-still apart are compared with each other.  Candidates pass a bound on the size
+Equal sets are joined by identity first, so copies cost nothing.  Every set is
+first compared with one plausible end of its lists, which connects large groups
+of near copies without listing their pairs; only sets that are then still apart
+are compared with each other.  Candidates pass a bound on the size
 of their difference and are verified on their whole sets.  No link between
 groups is lost.
 """
@@ -42,6 +42,9 @@ COUNTERS = 1 << 18
 #: What a place in an inverted list costs, in keys: itself, and comparisons with both ends of the list.
 SCAN_COST = 3
 
+#: Hash ranges that texts are filtered by before a join; as many numbers are broadcast at most.
+TEXT_RANGES = 1 << 20
+
 #: Bits of the parity sketch that bounds the difference of two sets.
 PARITY_BITS = 512
 
@@ -175,8 +178,12 @@ def verify(pairs: DataFrame, docs: DataFrame, sets: DataFrame, percent: int) ->
     ids = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
     owner = F.min(F.struct("doc_id", "mark")).alias("owner")  # any text with that set
     chosen = stage(sets.join(ids, "set_id", "left_semi").groupBy("set_id").agg(owner), "set-owners")
+    # Only texts in the hash ranges of the chosen ones need to be shuffled.
+    ranges = chosen.select(F.pmod("owner.mark", F.lit(TEXT_RANGES)).alias("range")).distinct()
+    inside = F.pmod(F.xxhash64("text"), F.lit(TEXT_RANGES)) == F.col("range")
     same = F.col("doc_id").eqNullSafe(F.col("owner.doc_id")) & (F.xxhash64("text") == F.col("owner.mark"))
-    texts = docs.join(chosen, same).select("set_id", "text")
+    texts = docs.select("doc_id", "text").join(F.broadcast(ranges), inside, "left_semi")
+    texts = texts.join(chosen, same).select("set_id", "text")
 
     def read(texts: pa.Array) -> dict[str, list]:
         return {"shingles": [held.view("int64") for held in shingle_sets(texts)]}
@@ -201,7 +208,8 @@ def link_sets(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     to_ends = to_ends.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     x, y = about.alias("x"), about.alias("y")
     near = to_ends.join(x, F.col("a") == F.col("x.set_id")).join(y, F.col("b") == F.col("y.set_id"))
-    links = stage(verify(near.filter(_plausible("x", "y", percent)).select("a", "b"), docs, sets, percent), "set-links")
+    near = near.filter(_plausible("x", "y", percent)).groupBy("a").agg(F.min("b").alias("b"))
+    links = stage(verify(near, docs, sets, percent), "set-links")
     groups = components(links)
 
     # Lists that still hold more than one group: compare across groups.
