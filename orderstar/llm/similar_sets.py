@@ -46,7 +46,7 @@ SCAN_COST = 3
 TEXT_RANGES = 1 << 20
 
 #: Bits of the parity sketch that bounds the difference of two sets.
-PARITY_BITS = 512
+PARITY_BITS = 2048
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], "uint64")
 
@@ -161,6 +161,12 @@ def _keys(boundary: int, percent: int) -> Column:
     return F.concat(small, F.when(F.col("n") * 100 >= boundary * percent, single).otherwise(none))
 
 
+def _apart(a: str, b: str) -> Column:
+    """In how many bits the parity sketches of two sets differ."""
+    both = (F.col(f"{a}.parity")[i].bitwiseXOR(F.col(f"{b}.parity")[i]) for i in range(PARITY_BITS // 64))
+    return sum(map(F.bit_count, both))
+
+
 def _plausible(a: str, b: str, percent: int) -> Column:
     """Whether the sizes and parity sketches of two sets allow a link.
 
@@ -168,8 +174,8 @@ def _plausible(a: str, b: str, percent: int) -> Column:
     and linked sets have at most (100 - p) / (100 + p) of both sizes apart.
     """
     n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-    apart = sum(F.bit_count(F.col(f"{a}.parity")[i].bitwiseXOR(F.col(f"{b}.parity")[i])) for i in range(PARITY_BITS // 64))
-    return (n * percent <= m * 100) & (m * percent <= n * 100) & (apart * (100 + percent) <= (n + m) * (100 - percent))
+    alike = _apart(a, b) * (100 + percent) <= (n + m) * (100 - percent)
+    return (n * percent <= m * 100) & (m * percent <= n * 100) & alike
 
 
 def verify(pairs: DataFrame, docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -208,11 +214,25 @@ def link_sets(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     to_ends = to_ends.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     x, y = about.alias("x"), about.alias("y")
     near = to_ends.join(x, F.col("a") == F.col("x.set_id")).join(y, F.col("b") == F.col("y.set_id"))
-    near = near.filter(_plausible("x", "y", percent)).groupBy("a").agg(F.min("b").alias("b"))
+    near = near.filter(_plausible("x", "y", percent)).select("a", "b", _apart("x", "y").alias("apart"))
+    near = near.groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b"))
     links = stage(verify(near, docs, sets, percent), "set-links")
     groups = components(links)
 
-    # Lists that still hold more than one group: compare across groups.
+    # Lists that still hold more than one group: the likeliest link of each set, then every one that is left.
+    for every in (False, True):
+        pairs = _across_groups(listed, groups, about, percent)
+        if not every:
+            pairs = pairs.groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b"))
+        more = stage(verify(pairs.select("a", "b"), docs, sets, percent), "set-links")
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            groups = components(links)
+    return groups
+
+
+def _across_groups(listed: DataFrame, groups: DataFrame, about: DataFrame, percent: int) -> DataFrame:
+    """(a, b, apart): plausible links between sets of different groups that share a list."""
     placed = listed.select("key", "set_id").join(groups, F.col("set_id") == F.col("node"), "left")
     placed = placed.select("key", "set_id", F.coalesce("root", "set_id").alias("root"))
     mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high")
@@ -220,9 +240,7 @@ def link_sets(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     x, y = placed.alias("x"), placed.alias("y")
     apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.set_id") < F.col("y.set_id")) & (F.col("x.root") != F.col("y.root"))
     across = x.join(y, apart & _plausible("x", "y", percent))
-    across = across.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
-    more = stage(verify(across, docs, sets, percent), "set-links")
-    return groups if more.isEmpty() else components(links.unionByName(more))
+    return across.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"), _apart("x", "y").alias("apart")).distinct()
 
 
 def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
