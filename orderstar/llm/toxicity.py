@@ -16,6 +16,7 @@ score comes from its two worst words.
 from __future__ import annotations
 
 import re
+import sys
 import uuid
 from collections import Counter
 from collections.abc import Iterable
@@ -113,8 +114,8 @@ class ToxicityModel:
         parts = [(i, w[s : s + WIDTH]) for i, w in enumerate(words) for s in range(0, max(1, len(w) - step), step)]
         parts.sort(key=lambda part: len(part[1]))
         margins = np.full(len(words), -np.inf)
-        for low in range(0, len(parts), 10_000):
-            part = parts[low : low + 10_000]
+        for low in range(0, len(parts), 2_000):
+            part = parts[low : low + 2_000]
             places, weights = _summed(letters(p.lower() for _, p in part))
             np.maximum.at(margins, [i for i, _ in part], (self.table[places] * weights).sum(axis=1) + self.bias)
         return margins
@@ -183,19 +184,21 @@ def _originals(texts: list[set[str]]) -> list[int]:
     return kept
 
 
-def _starts(word: str) -> set[str]:
-    """The first 3 to 8 letters of a word."""
-    return {word[:n] for n in range(3, min(len(word), 8) + 1)}
+def _starts(word: str) -> list[str]:
+    """The whole word, with a mark for its end, and its first 8 to 3 letters."""
+    return [word + " ", *(word[:n] for n in range(min(len(word), 8), 2, -1))]
 
 
 def _suspects(toxic: list[set[str]], clean: list[set[str]]) -> Counter[str]:
     """Words of toxic texts whose beginning sets those texts apart, beyond chance.
 
     A beginning counts if most texts with it are toxic, and if that evidence (a
-    likelihood ratio) outweighs the number of beginnings that were looked at.
+    likelihood ratio) outweighs the number of beginnings that were looked at.  The
+    longest beginning that is common enough to judge must agree, so that an
+    ordinary word does not suffer from an insult that begins like it.
     """
     bad = Counter(s for words in toxic for s in set().union(*map(_starts, words)))
-    good = Counter(s for words in clean for s in set().union(*map(_starts, words)))
+    good = Counter(s for words in clean for s in bad.keys() & set().union(*map(_starts, words)))
     share = len(toxic) / (len(toxic) + len(clean))
     least = np.log(sum(n + good[s] > 2 for s, n in bad.items()) + 1)
 
@@ -205,7 +208,13 @@ def _suspects(toxic: list[set[str]], clean: list[set[str]]) -> Counter[str]:
         return rate > 0.7 and evidence > least
 
     known = {s for s, n in bad.items() if telling(n, good[s])}
-    return Counter(w for words in toxic for w in words if not known.isdisjoint(_starts(w)))
+
+    def suspect(word: str) -> bool:
+        starts = _starts(word)
+        longest = next((s for s in starts if bad[s] + good[s] > 2), None)
+        return not known.isdisjoint(starts) and bad[longest] > 0.7 * (bad[longest] + good[longest])
+
+    return Counter(w for words in toxic for w in words if suspect(w))
 
 
 def _fit_words(insults: dict[str, int], ordinary: dict[str, int]) -> ToxicityModel:
@@ -234,7 +243,7 @@ def _fit_words(insults: dict[str, int], ordinary: dict[str, int]) -> ToxicityMod
 
 def train(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
     """Fit a model on labelled texts.  Where no word sets the toxic ones apart, every text scores low."""
-    held = [set(joined(t).lower().split()) for t in texts]
+    held = [set(map(sys.intern, joined(t).lower().split())) for t in texts]  # texts share most of their words
     first = _originals(held)
     held, labels = [held[i] for i in first], toxic[first]
     bad = [words for words, label in zip(held, labels) if label]
