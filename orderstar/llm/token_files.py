@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import os
 import re
-import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -35,7 +34,7 @@ BLOCK_IDS = 1 << 20
 #: Byte lengths of the four ranks that a control byte describes, by its value.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
-_LETTERS = re.compile(r"[^\W\d_]+")
+_LETTERS = re.compile("[A-Za-z]+")
 _CACHE_WORDS = 600_000
 
 
@@ -62,8 +61,8 @@ class WordEncoder:
     """Encodes texts word by word with a tokenizer whose tokens never span white space.
 
     Words repeat, so each distinct one is encoded once and kept, up to a bound.
-    Words of letters only go straight to the tokenizer's model, in the form in
-    which its own normalizer and byte alphabet would hand them over.
+    Words of ASCII letters only go straight to the tokenizer's model, in lower
+    case; its own normalizer and pre-tokenizer would change nothing else in them.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -72,14 +71,9 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.known: dict[str, np.ndarray] = {}
-        visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-        hidden = [b for b in range(256) if b not in visible]
-        self.alphabet = {b: b for b in visible} | {b: 256 + i for i, b in enumerate(hidden)}
 
     def _letters(self, word: str) -> np.ndarray:
-        word = unicodedata.normalize("NFC", word).lower()
-        symbols = word if word.isascii() else word.encode().decode("latin-1").translate(self.alphabet)
-        return np.array([token.id for token in self.tokenizer.model.tokenize(symbols)], "uint32")
+        return np.array([token.id for token in self.tokenizer.model.tokenize(word.lower())], "uint32")
 
     def ids(self, words: list[str]) -> list[np.ndarray]:
         """The ids of each word."""
