@@ -3,8 +3,9 @@
 Three forms are found by pattern: values assigned to names like ``password``,
 access key ids, and hexadecimal runs.  Other secrets show in how badly they
 compress: a tokenizer that learned ordinary text needs a token for every two
-characters or less of a random string.  Digests, UUIDs and numbers that are
-known to be public identifiers are left out of that test.
+characters or less of a random string.  Where a readable name or path is joined
+to such a string, the part between separators that fails is reported.  Digests,
+UUIDs and numbers that are known to be public identifiers are left out of that test.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import base64
 import os
 import re
 from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,10 +34,18 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}(?![A-Za-z0-9+/_=-])")
 
 #: Public by nature: MD5, SHA-1, SHA-256 and SHA-512 digests, UUIDs, and plain numbers.
-KNOWN = re.compile(
-    r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{64}|[0-9a-fA-F]{128}"
-    r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9_/+=-]+)"
+_IDENTIFIER = (
+    r"[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{64}|[0-9a-fA-F]{128}"
+    r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
 )
+KNOWN = re.compile(rf"(?:{_IDENTIFIER}|[0-9_/+=-]+)")
+
+#: Parts of a run between separators, and digests and UUIDs that are parts of one.
+PART = re.compile(r"[^=/_-]+")
+KNOWN_PART = re.compile(rf"(?<![A-Za-z0-9+])(?:{_IDENTIFIER})(?![A-Za-z0-9+])")
+
+#: Shortest random string.
+LEAST = 20
 
 #: Random base64 has about 1.5 characters per token, identifiers made of words 3 or more.
 MAX_CHARS_PER_TOKEN = 2.0
@@ -61,17 +71,58 @@ def known_forms(text: str) -> list[Span]:
     return found + [("hex", *m.span()) for m in HEX.finditer(text)]
 
 
+def _mixed(run: str) -> bool:
+    return bool(re.search("[0-9]", run) and re.search("[A-Za-z]", run))
+
+
+def random_parts(run: str, ranks_file: str) -> list[tuple[int, int]]:
+    """Where random strings stand in a run that is readable as a whole.
+
+    Each part between separators counts by its tokens beyond one for every
+    MAX_CHARS_PER_TOKEN characters; plain numbers count as readable.  Of all
+    stretches of neighbouring parts with LEAST characters or more, the one with
+    the highest sum is taken if that is not negative, then those on either side of it.
+    """
+    parts = [m.span() for m in PART.finditer(run)]
+    tokens = encoding(ranks_file).encode_ordinary_batch([run[a:b] for a, b in parts], num_threads=1)
+    excess = [
+        -(b - a) if run[a:b].isdigit() else MAX_CHARS_PER_TOKEN * len(t) - (b - a) for (a, b), t in zip(parts, tokens)
+    ]
+    sums = [0, *accumulate(excess)]
+    found, open_ranges = [], [(0, len(parts))]
+    while open_ranges:
+        low, high = open_ranges.pop()
+        best, first, start = None, low, low
+        for last in range(low, high):
+            while start <= last and parts[last][1] - parts[start][0] >= LEAST:
+                first = start if sums[start] <= sums[first] else first
+                start += 1
+            if start > low and (best is None or sums[last + 1] - sums[first] > best[0]):
+                best = (sums[last + 1] - sums[first], first, last)
+        if best and best[0] >= 0:
+            _, first, last = best
+            if _mixed(run[parts[first][0] : parts[last][1]]):
+                found.append((parts[first][0], parts[last][1]))
+            open_ranges += [(low, first), (last + 1, high)]
+    return sorted(found)
+
+
 def random_strings(text: str, known: list[Span], ranks_file: str) -> list[Span]:
-    """Runs of mixed letters and digits with few characters per token, outside the spans already known."""
+    """Strings of mixed letters and digits with few characters per token, outside the spans already known."""
     found = []
     for m in CANDIDATE.finditer(text):
         run = m[0]
-        if not (re.search("[0-9]", run) and re.search("[A-Za-z]", run)) or KNOWN.fullmatch(run):
+        if not _mixed(run) or KNOWN.fullmatch(run):
             continue
-        if any(start < m.end() and m.start() < end for _, start, end in known):
-            continue
-        if len(run) <= MAX_CHARS_PER_TOKEN * len(encoding(ranks_file).encode_ordinary(run)):
+        taken = [(s - m.start(), e - m.start()) for _, s, e in known if s < m.end() and m.start() < e]
+        if not taken and len(run) <= MAX_CHARS_PER_TOKEN * len(encoding(ranks_file).encode_ordinary(run)):
             found.append(("random", *m.span()))
+            continue
+        at = 0
+        for start, end in [*sorted(taken + [k.span() for k in KNOWN_PART.finditer(run)]), (len(run), len(run))]:
+            if start - at >= LEAST:
+                found += [("random", m.start() + at + a, m.start() + at + b) for a, b in random_parts(run[at:start], ranks_file)]
+            at = max(at, end)
     return found
 
 
