@@ -5,8 +5,9 @@ pieces of 16).  Of every K consecutive units, the smallest hash of S
 neighbouring units inside is found; if it lies at either edge, the K units are
 an anchor.  Whether a place is an anchor depends on its own K units alone, so
 texts that share a passage share its anchors wherever the passage stands.  A
-fingerprint keeps the ``ANCHORS`` smallest anchor hashes, and the likeness of
-two fingerprints estimates the share of anchors that both texts have.
+fingerprint holds every anchor with its place, so shared passages can be matched
+by position, and the likeness of two fingerprints is the share of distinct
+anchors that both texts have.
 
 Everything is built-in Spark functions.  The work per text is linear in its length.
 """
@@ -19,7 +20,6 @@ from pyspark.sql import functions as F
 UNIT = r"[^\x20\x09-\x0D]{1,16}"
 K = 5
 S = 2
-ANCHORS = 64
 
 
 def _let(value: Column, body) -> Column:
@@ -34,10 +34,10 @@ def _closed(inner: Column, i: Column) -> Column:
 
 
 def anchors(text: Column) -> Column:
-    """Sorted distinct anchor hashes of a text, the ANCHORS smallest of them.
+    """The anchor hash at each place (unit, from 0) of a text, null where there is no anchor.
 
-    A text in which no place is closed (few words) has one anchor, for all its
-    units together; a text without words, or null, has none.
+    A text in which no place is closed (few words) has one anchor at its start,
+    for all its units together; a text without words, or null, has no places.
     """
     units = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(UNIT), F.lit(0))
     hashes = F.transform(units, lambda unit: F.xxhash64(unit))
@@ -46,32 +46,30 @@ def anchors(text: Column) -> Column:
         inner = F.transform(h, lambda x, i: F.xxhash64(x, F.get(h, i + 1)))
 
         def of_inner(g: Column) -> Column:
-            places = F.transform(
+            return F.transform(
                 F.slice(h, 1, F.greatest(F.size(h) - (K - 1), F.lit(0))),
                 lambda x, i: F.when(_closed(g, i), F.hash(x, *[F.get(h, i + j) for j in range(1, K)])),
             )
-            return F.array_distinct(F.array_compact(places))
-
         found = _let(inner, of_inner)
         whole = F.when(F.size(h) > 0, F.array(F.hash(h))).otherwise(F.array().cast("array<int>"))
-        return _let(found, lambda a: F.when(F.size(a) > 0, a).otherwise(whole))
+        return _let(found, lambda a: F.when(F.exists(a, lambda x: x.isNotNull()), a).otherwise(whole))
 
-    return F.slice(F.array_sort(_let(hashes, of_hashes)), 1, ANCHORS)
+    return _let(hashes, of_hashes)
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of common anchors, 0 to 1: of the smallest anchors of both together, those in both.
+    """Share of common anchors, 0 to 1: of the distinct anchors of both together, those in both.
 
     Two texts without words are alike (1.0); such a text is unlike any other (0.0).
     """
-    both = F.slice(F.array_sort(F.array_union(a, b)), 1, ANCHORS)
-    common = F.size(F.array_intersect(both, F.array_intersect(a, b)))
-    return F.when(F.size(both) > 0, common / F.size(both)).otherwise(1.0)
+    a, b = F.array_compact(a), F.array_compact(b)
+    sizes = F.struct(F.size(F.array_intersect(a, b)).alias("common"), F.size(F.array_union(a, b)).alias("all"))
+    return _let(sizes, lambda n: F.when(n["all"] > 0, n["common"] / n["all"]).otherwise(1.0))
 
 
 def as_text(found: Column) -> Column:
-    """A fingerprint as text: its anchors, comma-separated."""
-    return F.array_join(found.cast("array<string>"), ",")
+    """A fingerprint as text: ``place:hash`` of every anchor in order, comma-separated."""
+    return F.array_join(F.transform(found, lambda x, i: F.concat(i.cast("string"), F.lit(":"), x.cast("string"))), ",")
 
 
 def with_next(docs: DataFrame, key: str, buckets: int) -> DataFrame:
