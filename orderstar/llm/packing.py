@@ -20,12 +20,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderstar.llm.mixing import word_count
+from orderstar.llm.token_files import encode_documents
 from orderstar.session import stage
 
 #: Pieces packed together by one task.
 GROUP_ROWS = 50_000
 
+#: Bytes of an id in ``ids``.
+ID_BYTES = 4
+
 #: Tokens' worth of fixed work for each sequence, whatever its length.
 OVERHEAD = 64
 
@@ -62,9 +65,10 @@ def pack(lengths: np.ndarray, capacities: Sequence[int], overhead: int = OVERHEA
     return bins, offsets, sizes[bins]
 
 
-def word_lengths(docs: DataFrame) -> DataFrame:
-    """(doc_id, length): words of each text, and one for the mark that ends it (null texts: the mark alone)."""
-    return docs.select("doc_id", (word_count(F.col("text")) + 1).alias("length"))
+def token_lengths(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
+    """(doc_id, length): tokens of each text with the id that ends it (null texts: that id alone)."""
+    encoded = encode_documents(docs, tokenizer_file, end_id)
+    return encoded.select("doc_id", (F.length("ids") / ID_BYTES).cast("long").alias("length"))
 
 
 def pack_documents(lengths: DataFrame, capacities: Sequence[int], group_rows: int = GROUP_ROWS) -> DataFrame:

@@ -23,10 +23,14 @@ def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def tokenizer_file() -> str:
+    """The tokenizer of the training corpus, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def corpus_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode all documents into a token file and list what the file holds for each."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return token_files.encode_corpus(_read(spark, tables_dir, "documents"), tokenizer, END_ID)
+    return token_files.encode_corpus(_read(spark, tables_dir, "documents"), tokenizer_file(), END_ID)
 
 
 def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,8 +71,9 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The place of every document, or piece of one, in training sequences; lengths in words and an end mark."""
-    return packing.pack_documents(packing.word_lengths(_read(spark, tables_dir, "documents")), SEQUENCE_LENGTHS)
+    """The place of every document, or piece of one, in training sequences; lengths in tokens with an end id."""
+    lengths = packing.token_lengths(_read(spark, tables_dir, "documents"), tokenizer_file(), END_ID)
+    return packing.pack_documents(lengths, SEQUENCE_LENGTHS)
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
