@@ -36,9 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The place of every document, or piece of one, in training sequences."""
-    lengths = packing.token_lengths(docs, queries.tokenizer_file(), queries.END_ID)
-    return packing.pack_documents(lengths, queries.SEQUENCE_LENGTHS)
+    """The token ids of every document, or piece of one, and their place in training sequences."""
+    return packing.pack_tokens(docs, queries.tokenizer_file(), queries.END_ID, queries.SEQUENCE_LENGTHS)
 
 
 STAGES = [

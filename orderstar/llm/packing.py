@@ -7,7 +7,7 @@ every bin shrinks to the shortest permitted length that holds its contents.
 
 Pieces are dealt evenly over groups of bounded size by a hash of their number,
 whatever their document, and each group is packed on its own.  Only lengths
-travel, not texts.
+travel to the packing; the ids of a piece are joined to its place afterwards.
 """
 
 from __future__ import annotations
@@ -105,3 +105,22 @@ def pack_documents(lengths: DataFrame, capacities: Sequence[int], group_rows: in
         pack_group,
         f"doc_id {kind}, piece int, start long, length long, sequence string, capacity long, offset long",
     )
+
+
+def pack_tokens(docs: DataFrame, tokenizer_file: str, end_id: int, capacities: Sequence[int]) -> DataFrame:
+    """Pack (doc_id, text) into sequences and return each piece with its token ids.
+
+    Columns as from :func:`pack_documents`, and ``ids``: the piece's ids as
+    little-endian 32-bit numbers.  The pieces of a sequence, in order of
+    offset, are its content.  Repeated rows are packed each.
+    """
+    largest = max(capacities)
+    width = largest * ID_BYTES
+    starts = F.sequence(F.lit(1), F.length("ids"), F.lit(width))
+    cut = F.transform(starts, lambda at: F.substring("ids", at, F.lit(width)))
+    pieces = encode_documents(docs, tokenizer_file, end_id).select("doc_id", F.posexplode(cut).alias("piece", "ids"))
+    pieces = stage(pieces.withColumn("row", F.monotonically_increasing_id()), "pack-ids")
+    lengths = pieces.select(F.col("row").alias("doc_id"), (F.length("ids") / ID_BYTES).cast("long").alias("length"))
+    places = pack_documents(lengths, capacities).select(F.col("doc_id").alias("row"), "length", "sequence", "capacity", "offset")
+    start = (F.col("piece").cast("long") * largest).alias("start")
+    return pieces.join(places, "row").select("doc_id", "piece", start, "length", "sequence", "capacity", "offset", "ids")
