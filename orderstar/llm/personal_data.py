@@ -2,17 +2,18 @@
 
 Email addresses, IP addresses, card numbers and phone numbers are found by
 pattern; each is a protected entity.  Removing them is not enough when words
-beside them are known to belong to them ("the mayor of ... wrote from ...").
+of the same text are known to belong to them ("the mayor of ... wrote from ...").
 How much a term tells about an entity is estimated from the whole corpus as
 pointwise mutual information,
 
     PMI(entity; term) = log2(N * both / (entity_docs * term_docs)),
 
 and a term discloses the entity if that reaches ``threshold`` times the
-entity's own information content, log2(N / entity_docs).  Copies of one
-passage are one piece of evidence: a term must stand beside the entity in
-``support`` different contexts.  Disclosing terms are removed from the text;
-entities are generalised to their kind ("[email]").
+entity's own information content, log2(N / entity_docs).  Both are counted over whole
+documents.  A term must share ``support`` documents with the entity, or all of
+the entity's documents if it has fewer.  Disclosing terms are removed wherever
+they stand in a text that holds the entity; entities are generalised to their
+kind ("[email]").
 """
 
 from __future__ import annotations
@@ -23,7 +24,6 @@ from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,8 +33,6 @@ from orderstar.session import stage
 
 KINDS = ("email", "ip", "card", "phone", "term")
 
-#: Words on either side of an entity that count as standing beside it.
-CONTEXT = 6
 SUPPORT = 3
 THRESHOLD = 0.9
 
@@ -79,32 +77,29 @@ def entities(text: str) -> list[Span]:
     return ordered(found, KINDS)
 
 
-def beside(text: str, span: Span) -> list[tuple[str, int, int]]:
-    """Terms (lower-cased words without outer punctuation) within CONTEXT words of an entity."""
-    _, start, end = span
-    reach = 40 * CONTEXT
-    low = max(0, start - reach)
-    before = [(m.start() + low, m.end() + low) for m in _WORD.finditer(text[low:start])]
-    if low and before:  # the first may be cut
-        before = before[1:]
-    after = []
-    for m in _WORD.finditer(text, end):
-        after.append(m.span())
-        if len(after) > CONTEXT or m.start() > end + reach:
-            break
-    terms = []
-    for low, high in before[-CONTEXT:] + after[:CONTEXT]:
-        if high - low <= reach and (m := _TERM.search(text, low, high)) and not any(c.isdigit() for c in m[0]):
-            terms.append((m[0].lower(), *m.span()))
-    return terms
+def terms(text: str, found: list[Span]) -> dict[str, list[str]]:
+    """Where each term (lower-cased word without outer punctuation or digits) stands outside the entities, in writing."""
+    places: dict[str, list[str]] = {}
+    ahead = iter(sorted((start, end) for _, start, end in found))
+    entity = next(ahead, None)
+    for word in _WORD.finditer(text):
+        m = _TERM.search(text, *word.span())
+        if not m or any(c.isdigit() for c in m[0]):
+            continue
+        start, end = m.span()
+        while entity and entity[1] <= start:
+            entity = next(ahead, None)
+        if not entity or end <= entity[0]:
+            places.setdefault(m[0].lower(), []).append(f"term:{start}:{end}")
+    return places
 
 
 def mentions(docs: DataFrame) -> DataFrame:
     """What a scan of every whole ``text`` finds, one row per row of ``docs``.
 
-    Columns: doc_id, mark (hash of the text), row (a number), spans (of entities,
-    in writing), n_email, n_ip, n_card, n_phone, base_sha256, and near: "entity,
-    term, start, end, context" of each term beside an entity, tab-separated.
+    Columns: doc_id, mark (hash of the text), spans (of entities, in writing),
+    n_email, n_ip, n_card, n_phone, base_sha256, and for texts with an entity
+    ``entities`` (distinct), ``terms`` (distinct) and ``places`` (spans of each term).
     """
 
     def scan(texts: pa.Array) -> dict[str, list]:
@@ -112,25 +107,21 @@ def mentions(docs: DataFrame) -> DataFrame:
         for text in texts.to_pylist():
             text = text or ""
             found = entities(text)
-            near = []
-            for span in found:
-                terms = beside(text, span)
-                context = xxhash.xxh3_64_hexdigest(" ".join(t for t, _, _ in terms))
-                name = text[span[1] : span[2]]
-                inside = lambda a, b: any(s < b and a < e for _, s, e in found)
-                near += [f"{name}\t{t}\t{a}\t{b}\t{context}" for t, a, b in terms if not inside(a, b)]
+            held = terms(text, found) if found else {}
             for kind in KINDS[:4]:
                 made[f"n_{kind}"].append(sum(s[0] == kind for s in found))
             made["spans"].append(written(found))
             made["base_sha256"].append(sha256(written(found)))
-            made["near"].append(near)
+            made["entities"].append(sorted({text[start:end] for _, start, end in found}))
+            made["terms"].append(list(held))
+            made["places"].append([",".join(spans) for spans in held.values()])
         return made
 
     added = {"n_email": "long", "n_ip": "long", "n_card": "long", "n_phone": "long"}
-    added |= {"base_sha256": "string", "spans": "string", "near": "array<string>"}
+    added |= {"base_sha256": "string", "spans": "string", "entities": "array<string>"}
+    added |= {"terms": "array<string>", "places": "array<string>"}
     marked = docs.select("doc_id", "text", F.xxhash64("text").alias("mark"))
-    found = scan_texts(marked, added, scan, keep=("doc_id", "mark"))
-    return found.withColumn("row", F.monotonically_increasing_id())
+    return scan_texts(marked, added, scan, keep=("doc_id", "mark"))
 
 
 def term_documents(docs: DataFrame) -> DataFrame:
@@ -159,27 +150,32 @@ def term_documents(docs: DataFrame) -> DataFrame:
 
 
 def disclosing_terms(docs: DataFrame, found: DataFrame, support: int = SUPPORT, threshold: float = THRESHOLD) -> DataFrame:
-    """(mark, extra): for each text that holds any, the spans "term:start:end" of terms that disclose an entity beside them."""
-    fields = F.split("near", "\t")
-    near = found.select("row", "mark", F.explode("near").alias("near"))
-    names = ("entity", "term", "start", "end", "context")
-    near = near.select("row", "mark", *[fields[i].alias(name) for i, name in enumerate(names)])
-    counts = (F.count_distinct("context").alias("contexts"), F.count_distinct("row").alias("both"))
-    pairs = near.groupBy("entity", "term").agg(*counts)
-    pairs = stage(pairs.filter(F.col("contexts") >= support), "disclosure-pairs")
+    """(mark, extra): for each text that holds any, all spans "term:start:end" of terms that disclose an entity in it.
+
+    Copies of a text are counted together.  Entities that stand in the same
+    texts are disclosed by the same terms, so they are treated as one group.
+    """
+    held = found.filter(F.size("entities") > 0).groupBy("mark")
+    held = held.agg(F.count("*").alias("copies"), *[F.first(c).alias(c) for c in ("entities", "terms", "places")])
+    held = stage(held, "disclosure-texts")
     documents = found.count()
 
-    entity_docs = near.join(pairs.select("entity").distinct(), "entity", "left_semi")
-    entity_docs = entity_docs.groupBy("entity").agg(F.count_distinct("row").alias("entity_docs"))
-    term_docs = term_documents(docs).join(pairs.select("term").distinct(), "term", "left_semi")
-    known = pairs.join(entity_docs, "entity").join(term_docs, "term")
-    information = F.log2(F.lit(documents) / F.col("entity_docs"))
-    mutual = F.log2(F.lit(float(documents)) * F.col("both") / F.col("entity_docs") / F.col("term_docs"))
-    telling = known.filter((information > 0) & (mutual >= threshold * information)).select("entity", "term")
-    span = F.struct(F.col("start").cast("int").alias("start"), F.col("end").cast("int").alias("end"))
-    marked = near.join(telling, ["entity", "term"]).select("mark", span.alias("span")).distinct()
-    extra = marked.groupBy("mark").agg(F.sort_array(F.collect_list("span")).alias("extra"))  # the terms of one text
-    return extra.withColumn("extra", F.transform("extra", lambda s: F.format_string("term:%d:%d", s["start"], s["end"])))
+    named = held.select("mark", "copies", F.explode("entities").alias("entity"))
+    texts = F.struct(F.sum("copies").alias("entity_docs"), F.bit_xor(F.xxhash64("mark")).alias("texts"))
+    groups = named.join(named.groupBy("entity").agg(texts.alias("group")), "entity")
+    groups = stage(groups.select("mark", "copies", "group").distinct(), "disclosure-groups")
+    places = held.select("mark", F.inline(F.arrays_zip("terms", "places"))).withColumnRenamed("terms", "term")
+    near = groups.join(places, "mark")
+
+    pairs = near.groupBy("group", "term").agg(F.sum("copies").alias("both"))
+    pairs = pairs.filter(F.col("both") >= F.least(F.lit(support), F.col("group.entity_docs")))
+    known = pairs.join(term_documents(docs), "term")
+    information = F.log2(F.lit(documents) / F.col("group.entity_docs"))
+    mutual = F.log2(F.lit(float(documents)) * F.col("both") / F.col("group.entity_docs") / F.col("term_docs"))
+    telling = known.filter((information > 0) & (mutual >= threshold * information)).select("group", "term")
+    marked = near.join(telling, ["group", "term"]).select("mark", "places").distinct()
+    extra = marked.groupBy("mark").agg(F.array_join(F.collect_list("places"), ",").alias("extra"))  # the terms of one text
+    return extra.withColumn("extra", F.split("extra", ","))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -190,7 +186,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     found = stage(mentions(docs), "personal-mentions")
     extra = disclosing_terms(docs, found)
-    rows = found.drop("near").join(extra, "mark", "left")
+    rows = found.drop("entities", "terms", "places").join(extra, "mark", "left")
     spans = F.concat(F.filter(F.split("spans", ","), lambda s: s != ""), F.coalesce("extra", F.array().cast("array<string>")))
     place = lambda s: F.struct(
         F.split(s, ":")[1].cast("int"), F.array_position(F.array(*map(F.lit, KINDS)), F.split(s, ":")[0]), s.alias("s")
