@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstar.llm import fingerprints, mixing, neighbours, packing, personal_data, secrets, sharding
-from orderstar.llm import similar_sets, token_files, toxicity
+from orderstar.llm import fingerprints, lexical_search, mixing, neighbours, packing, personal_data, pieces
+from orderstar.llm import secrets, sharding, similar_sets, token_files, toxicity, whitening
 from orderstar.sources.tables import table_path
 
 END_ID = 2
@@ -28,6 +28,11 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def piece_model_file() -> str:
+    """The SentencePiece model, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def corpus_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode all documents into a token file and list what the file holds for each."""
     return token_files.encode_corpus(_read(spark, tables_dir, "documents"), tokenizer_file(), END_ID)
@@ -80,3 +85,18 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every document into shards of limited size and list what each shard holds."""
     path = sharding.write_shards(_read(spark, tables_dir, "documents"), SHARD_BYTES)
     return spark.read.parquet(path).select("doc_id", "shard", "n_bytes", "shard_bytes")
+
+
+def benchmark_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that rank highest for every benchmark item, to see what the benchmark was made from."""
+    return lexical_search.best_documents(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"))
+
+
+def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of every document and the text they decode to, as digests."""
+    return pieces.round_trip(_read(spark, tables_dir, "documents"), piece_model_file())
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's place along the four strongest directions of all, at unit variance."""
+    return whitening.whiten(_read(spark, tables_dir, "embeddings"))
