@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderstar.llm.words import scan_texts, split_words
+from orderstar.llm.words import scan_texts, slices, split_words
 
 #: Labelled texts of each class that training reads at most, chosen by a hash of their doc_id.
 TRAINING_TEXTS = 2_000
@@ -51,6 +51,9 @@ DECAY = 0.5
 #: Characters of a word read at once; longer words are read in overlapping parts.
 WIDTH = 24
 
+#: Words whose margins a worker remembers.
+KNOWN_WORDS = 300_000
+
 CODES = 64
 _SPREAD = re.compile(r"(?<!\S)\S(?: \S){3,}(?!\S)")
 
@@ -139,7 +142,7 @@ class _Known:
     def text_margins(self, texts: pa.Array) -> np.ndarray:
         """Margins of each text's two worst words, worst first; LOWEST where there is none."""
         words = split_words(pa.array([joined(t) for t in texts.to_pylist()], pa.large_string()), lower=True)
-        if len(self.margins) > 1_000_000:
+        if len(self.margins) > KNOWN_WORDS:
             self.margins.clear()
         new = [w for w in words.distinct if w not in self.margins]
         self.margins.update(zip(new, self.model.words(new).tolist()))
@@ -307,7 +310,10 @@ def score_texts(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """``docs`` without the rows whose text scores ``threshold`` or more; other columns stay."""
+    """``docs`` without the rows whose text scores ``threshold`` or more; other columns stay.
+
+    Null and empty texts stay; repeated rows share their fate.
+    """
     model = fit(docs, labels)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     name = uuid.uuid4().hex
@@ -317,6 +323,8 @@ def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) ->
         if name not in _KNOWN:
             _KNOWN.clear()
             _KNOWN[name] = _Known(shared.value)
-        return pd.Series(shared.value.scores(_KNOWN[name].text_margins(pa.array(texts, pa.large_string(), from_pandas=True))))
+        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.large_string(), from_pandas=True)], names=["text"])
+        margins = [_KNOWN[name].text_margins(part["text"]) for part in slices(batch)]
+        return pd.Series(shared.value.scores(np.concatenate(margins)) if margins else [], dtype="float64")
 
     return docs.filter(score("text") < threshold)
