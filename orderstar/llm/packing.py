@@ -17,10 +17,12 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderstar.llm.token_files import encode_documents
+from orderstar.llm.token_files import encode_documents, encoder
+from orderstar.llm.words import scan_texts
 from orderstar.session import stage
 
 #: Pieces packed together by one task.
@@ -65,10 +67,13 @@ def pack(lengths: np.ndarray, capacities: Sequence[int], overhead: int = OVERHEA
     return bins, offsets, sizes[bins]
 
 
-def token_lengths(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """(doc_id, length): tokens of each text with the id that ends it (null texts: that id alone)."""
-    encoded = encode_documents(docs, tokenizer_file, end_id)
-    return encoded.select("doc_id", (F.length("ids") / ID_BYTES).cast("long").alias("length"))
+def token_lengths(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """(doc_id, length): tokens of each text with one more that ends it (null texts: that one alone)."""
+
+    def count(texts: pa.Array) -> dict[str, np.ndarray]:
+        return {"length": encoder(tokenizer_file).count(texts) + 1}
+
+    return scan_texts(docs, {"length": "long"}, count)
 
 
 def pack_documents(lengths: DataFrame, capacities: Sequence[int], group_rows: int = GROUP_ROWS) -> DataFrame:

@@ -77,7 +77,7 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every document, or piece of one, in training sequences; lengths in tokens with an end id."""
-    lengths = packing.token_lengths(_read(spark, tables_dir, "documents"), tokenizer_file(), END_ID)
+    lengths = packing.token_lengths(_read(spark, tables_dir, "documents"), tokenizer_file())
     return packing.pack_documents(lengths, SEQUENCE_LENGTHS)
 
 

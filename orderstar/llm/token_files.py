@@ -15,7 +15,7 @@ block in its part), ``keys``, ``lengths`` (ids per document), ``control`` and
 from __future__ import annotations
 
 import os
-import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -34,7 +34,6 @@ BLOCK_IDS = 1 << 20
 #: Byte lengths of the four ranks that a control byte describes, by its value.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
-_LETTERS = re.compile("[A-Za-z]+")
 _CACHE_WORDS = 600_000
 
 
@@ -60,9 +59,10 @@ def unpack_ranks(control: bytes, data: bytes, count: int) -> np.ndarray:
 class WordEncoder:
     """Encodes texts word by word with a tokenizer whose tokens never span white space.
 
-    Words repeat, so each distinct one is encoded once and kept, up to a bound.
-    Words of ASCII letters only go straight to the tokenizer's model, in lower
-    case; its own normalizer and pre-tokenizer would change nothing else in them.
+    Words repeat, so each distinct one is encoded once and kept, up to a bound; a
+    full stop or comma behind a letter or digit is a token of its own.  Words of
+    ASCII letters only go straight to the tokenizer's model, in lower case; its
+    own normalizer and pre-tokenizer would change nothing else in them.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -70,39 +70,52 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}  # ids as 32-bit numbers
+        self.marks = dict(zip(".,", self._whole([".", ","])))
 
-    def _letters(self, word: str) -> np.ndarray:
-        return np.array([token.id for token in self.tokenizer.model.tokenize(word.lower())], "uint32")
+    def _whole(self, words: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-    def ids(self, words: list[str]) -> list[np.ndarray]:
-        """The ids of each word."""
-        known = self.known
+    def ids(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, as 32-bit numbers."""
+        known, tokenize = self.known, self.tokenizer.model.tokenize
         if len(known) > _CACHE_WORDS:
             known.clear()
-        other = []
+        marked, other = [], {}
         for word in words:
+            if word in known:
+                continue
+            stem = word
+            # A dotted capital I ends with a mark in lower case, which stays with what follows.
+            if word[-1] in self.marks and word[-2:-1].lower()[-1:].isalnum():
+                stem = word[:-1]
+            if stem.isascii() and stem.isalpha():
+                stem = stem.lower()
+                if stem not in known:
+                    known[stem] = array("I", [token.id for token in tokenize(stem)]).tobytes()
+            elif stem not in known:
+                other[stem] = None
+            marked.append((word, stem))
+        known.update(zip(other, self._whole(list(other))))
+        for word, stem in marked:
             if word not in known:
-                if _LETTERS.fullmatch(word):
-                    known[word] = self._letters(word)
-                elif word[-1] in ".," and _LETTERS.fullmatch(word, 0, len(word) - 1):
-                    known[word] = np.concatenate([self._letters(word[:-1]), self._other([word[-1]])[0]])
-                else:
-                    other.append(word)
-        for word, ids in zip(other, self._other(other)):
-            known[word] = ids
+                known[word] = known[stem] + self.marks[word[-1]] if len(word) > len(stem) else known[stem]
         return [known[word] for word in words]
 
-    def _other(self, words: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, "uint32") for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """How many ids each text has."""
+        words = split_words(texts)
+        sizes = np.array([*map(len, self.ids(words.distinct))] or [0], "int64") // 4
+        before = np.concatenate([[0], np.cumsum(sizes[words.codes])]) if len(words.codes) else np.zeros(1, "int64")
+        return np.diff(before[words.offsets])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, one after the other, and where each text's begin and end."""
         words = split_words(texts)
         each = self.ids(words.distinct)
-        sizes = np.array([len(x) for x in each] or [0], "int64")
+        sizes = np.array([*map(len, each)] or [0], "int64") // 4
         starts = np.cumsum(sizes) - sizes
-        pool = np.concatenate(each) if each else np.zeros(0, "uint32")
+        pool = np.frombuffer(b"".join(each), "uint32")
         counts = sizes[words.codes] if each else np.zeros(0, "int64")
         ends = np.cumsum(counts)
         places = np.arange(int(ends[-1]) if len(ends) else 0)
