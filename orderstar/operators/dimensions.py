@@ -78,7 +78,7 @@ def type1_merge(
     """
     ts = wall_clock(load_ts)
     if "last_seq" not in existing.columns:
-        existing = existing.withColumn("last_seq", F.lit(None).cast("bigint"))
+        existing = existing.withColumn("last_seq", F.lit(None).cast(latest.schema["seq"].dataType))
     source = latest.select(
         F.col(key),
         *[F.col(c).alias(f"_new_{c}") for c in value_cols],

@@ -62,7 +62,7 @@ def versions_from_changes(marked: DataFrame, key: str, tracked: list[str], time_
 
 
 def scd2_history(
-    events: DataFrame, key: str, tracked: list[str], time_col: str = "order_timestamp", bucket_unit: str = "day"
+    events: DataFrame, key: str, tracked: list[str], time_col: str = "order_timestamp"
 ) -> DataFrame:
     """Type 2 history: one row per version of ``tracked`` with its validity interval.
 
@@ -70,7 +70,7 @@ def scd2_history(
     read the same shuffled rows and Spark reuses that exchange.
     """
     needed = events.select(key, time_col, "seq", *tracked)
-    marked = mark_changes(needed, key, tracked, time_col=time_col, bucket_unit=bucket_unit)
+    marked = mark_changes(needed, key, tracked, time_col=time_col)
     return versions_from_changes(marked, key, tracked, time_col)
 
 

@@ -9,15 +9,16 @@ Parameters default to the values a scheduled run would use; every clock
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstar.operators import audits, calendar, dimensions, facts, messages
-from orderstar.plans import reports
+from orderstar.operators import audits, calendar, dimensions, facts, messages, repairs
+from orderstar.plans import buying, reports
 from orderstar.plans.load import load_batch
-from orderstar.session import new_run_dir
-from orderstar.sources import tables, topic
+from orderstar.session import new_run_dir, stage
+from orderstar.sources import catalog, tables, topic
 from orderstar.sources.warehouse import StarWarehouse
 
 DEFAULT_REPORT_YEAR = 2025
@@ -118,6 +119,18 @@ def sales_by_day_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
+def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return buying.customer_cohort_retention(tables.read_facts(spark, tables_dir))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return buying.products_bought_together(tables.read_facts(spark, tables_dir))
+
+
+def sales_by_price_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    decoded = stage(messages.decode_orders(tables.read_messages(spark, tables_dir)), "decoded")
+    return buying.sales_by_price_period(decoded)
+
 
 def key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.key_violations(star(spark, tables_dir))
@@ -148,7 +161,6 @@ def duplicate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
-
 def unique_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded = messages.decode_orders(tables.read_messages(spark, tables_dir))
     return facts.first_arrivals(decoded, tables.read_facts(spark, tables_dir))
@@ -181,6 +193,51 @@ def product_upsert(spark: SparkSession, tables_dir: str, load_ts: dt.datetime =
     return wh.products()
 
 
+def repair_stored_keys(warehouse: StarWarehouse, load_id: int) -> DataFrame:
+    """Leave one row per id in the stored customer and product dimensions, as load ``load_id``.
+
+    All other rows move to the table ``removed_customers`` or ``removed_products``.
+    Returns every kept row with the number of rows that had its id.
+    """
+    kept = {}
+    for name, key, removed in (
+        (tables.CUSTOMERS, dimensions.CUSTOMER_KEY, "removed_customers"),
+        (tables.PRODUCTS, dimensions.PRODUCT_KEY, "removed_products"),
+    ):
+        stored = warehouse.read(name, before=load_id)
+        kept[name] = stage(repairs.last_loaded(stored, key), "kept-rows")
+        warehouse.write(removed, repairs.removed_rows(stored, kept[name]), load_id)
+        warehouse.write(name, kept[name], load_id)
+    none = F.lit(None).cast("string")
+    stamps = ["created_at", "updated_at", "copies"]
+    customers = kept[tables.CUSTOMERS].select(
+        F.lit("customer").alias("dimension"), F.col("customer_id").alias("id"), F.col("customer_name").alias("name"),
+        "customer_region", none.alias("category"), F.lit(None).cast("decimal(10,2)").alias("price"), *stamps,
+    )
+    products = kept[tables.PRODUCTS].select(
+        F.lit("product").alias("dimension"), F.col("product_id").alias("id"), F.col("product_name").alias("name"),
+        none.alias("customer_region"), "category", "price", *stamps,
+    )
+    return customers.unionByName(products)
+
+
+def repair_dimension_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Restore the keys of both dimensions, so that reports stop counting sales twice."""
+    wh = _fresh_warehouse(spark, "repair_dimension_keys", tables_dir, only=(tables.CUSTOMERS, tables.PRODUCTS))
+    return repair_stored_keys(wh, 1)
+
+
+def star_schema_setup(spark: SparkSession, tables_dir: str, namespace: str | None = None) -> DataFrame:
+    """Set up the star schema as named tables, twice, and describe them as another session sees them.
+
+    Without a ``namespace``, a new one is taken.  The second run finds every table and changes nothing.
+    """
+    namespace = namespace or f"{catalog.DEFAULT_NAMESPACE}_{uuid.uuid4().hex[:8]}"
+    for _ in range(2):
+        catalog.create_star(spark, tables_dir, namespace)
+    return catalog.describe_star(spark.newSession(), namespace)
+
+
 def calendar_top_up(
     spark: SparkSession, tables_dir: str, start: dt.date = DEFAULT_TOP_START, days: int = calendar.DEFAULT_DAYS
 ) -> DataFrame:

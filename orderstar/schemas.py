@@ -43,6 +43,19 @@ MESSAGE_LOG = T.StructType(
     ]
 )
 
+# A record of a topic with several partitions, as a Kafka source gives it.
+TOPIC_RECORD = T.StructType(
+    [
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("value", T.BinaryType()),
+    ]
+)
+
+# Arrival position (``seq``) in such a topic; positions compare field by field.
+RECORD_POSITION = T.StructType(TOPIC_RECORD.fields[:3])
+
 DECODED_ORDER = T.StructType(
     [
         T.StructField("seq", T.LongType(), False),
@@ -115,9 +128,6 @@ HOLIDAYS = T.StructType(
     ]
 )
 
-# Loaded fact rows as a load returns them: the fact columns plus the message seq.
-LOADED_FACT = T.StructType([T.StructField("seq", T.LongType(), False)] + FACT_ORDERS.fields)
-
 SALES_REPORT = T.StructType(
     [
         T.StructField("year", T.IntegerType()),

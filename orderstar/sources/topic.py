@@ -7,9 +7,9 @@ Two transports share one record shape, ``(seq, arrival_ts, value)``:
   size); the files' modification times are set in ``seq`` order, since the
   file source hands out files oldest first;
 * a Kafka topic (``orders`` by default), written without a message key and
-  read from the earliest offset.  Offsets order one partition only; with
-  several partitions the arrival order is (timestamp, partition, offset).
-  The Kafka connector is not bundled with Spark, so these two functions need
+  read from the earliest offset.  Offsets repeat across partitions, so ``seq``
+  is the whole arrival position (timestamp, partition, offset), which orders
+  the records of all partitions.  The Kafka connector is not bundled with Spark, so these two functions need
   ``spark-sql-kafka`` on the classpath.
 """
 
@@ -17,11 +17,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderstar import schemas as S
 
 DEFAULT_TOPIC = "orders"
 
+#: Bytes of topic files that a micro-batch takes.
+BATCH_BYTES = 16 << 30
+
 
 def write_topic_folder(records: DataFrame, folder: str, files: int | None = None) -> None:
     """Write records (seq, arrival_ts, value) to ``folder`` in seq order, as many files as Spark finds fit or ``files``.
@@ -59,13 +63,26 @@ def read_topic_folder(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(S.MESSAGE_LOG).parquet(folder)
 
 
-def stream_topic_folder(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """The records of a topic folder as a stream, from the first file on."""
-    return (
-        spark.readStream.schema(S.MESSAGE_LOG)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def stream_topic_folder(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None, schema: T.StructType = S.MESSAGE_LOG
+) -> DataFrame:
+    """The records of a topic folder as a stream, from the first file on.
+
+    A micro-batch takes ``files_per_batch`` files or, by default, as many as make
+    up ``BATCH_BYTES``, so a folder of many small files needs few batches.
+    """
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(schema).option(*limit).parquet(folder)
+
+
+def in_arrival_order(records: DataFrame) -> DataFrame:
+    """Topic records (timestamp, partition, offset, value) as messages (seq, arrival_ts, value).
+
+    ``seq`` is a struct of timestamp, partition and offset: unique in the topic,
+    and greater for a later arrival whichever partition it came through.
+    """
+    position = F.struct("timestamp", "partition", "offset")
+    return records.select(position.alias("seq"), F.col("timestamp").alias("arrival_ts"), "value")
 
 
 def stream_kafka(spark: SparkSession, bootstrap_servers: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
@@ -77,7 +94,7 @@ def stream_kafka(spark: SparkSession, bootstrap_servers: str, topic: str = DEFAU
         .option("startingOffsets", "earliest")
         .load()
     )
-    return raw.select(F.col("offset").alias("seq"), F.col("timestamp").alias("arrival_ts"), "value")
+    return in_arrival_order(raw)
 
 
 def publish_kafka(records: DataFrame, bootstrap_servers: str, topic: str = DEFAULT_TOPIC) -> None:

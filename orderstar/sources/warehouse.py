@@ -11,6 +11,9 @@ Layout under ``root``::
     load_outcomes/batch=N/         loaded and rejected counts of load N
     admitted_orders/batch=N/       order ids first admitted by load N (opt-in unique rule)
     monthly_sales_report/snapshot=N/  a report refreshed after load N
+    daily_outcomes/snapshot=N/     loaded and rejected counts per arrival day, up to load N
+    removed_customers/batch=N/     rows that repair N took out of dim_customer
+    removed_products/batch=N/      rows that repair N took out of dim_product
 
 Every write goes to a new attempt folder inside its load's folder
 (``batch=N/attempt=<time>-<id>/``, facts then split by ``order_month``) and nothing is ever overwritten or
@@ -40,7 +43,7 @@ from pyspark.sql import types as T
 from orderstar import schemas as S
 from orderstar.sources import tables as TB
 
-VERSIONED = (TB.CUSTOMERS, TB.PRODUCTS, "monthly_sales_report")
+VERSIONED = (TB.CUSTOMERS, TB.PRODUCTS, "monthly_sales_report", "daily_outcomes")
 
 QUARANTINE = T.StructType(
     [
@@ -60,6 +63,8 @@ OUTCOMES = T.StructType(
     ]
 )
 
+DAILY_OUTCOMES = T.StructType([T.StructField("batch_date", T.DateType())] + OUTCOMES.fields[1:])
+
 STORED_FACT = T.StructType(
     [T.StructField("seq", T.LongType())] + S.FACT_ORDERS.fields + [T.StructField("order_month", T.StringType())]
 )
@@ -98,7 +103,10 @@ _SCHEMAS = {
     "load_outcomes": OUTCOMES,
     "admitted_orders": ADMITTED_ORDERS,
     "monthly_sales_report": S.SALES_REPORT,
+    "daily_outcomes": DAILY_OUTCOMES,
 }
+_SCHEMAS["removed_customers"] = _SCHEMAS[TB.CUSTOMERS]
+_SCHEMAS["removed_products"] = _SCHEMAS[TB.PRODUCTS]
 
 _PART = re.compile(r"^(snapshot|batch)=(\d+)$")
 _ATTEMPT = re.compile(r"^attempt=\d{13}-[0-9a-f]{8}$")
@@ -109,14 +117,26 @@ def order_month(date_id: F.Column) -> F.Column:
     return F.date_format(date_id, "yyyy-MM")
 
 
+def _positioned(schema: T.StructType, position: T.DataType) -> T.StructType:
+    """``schema`` with arrival positions of another type."""
+    kinds = {"seq": position, "last_seq": position}
+    return T.StructType([T.StructField(f.name, kinds.get(f.name, f.dataType)) for f in schema.fields])
+
+
 class StarWarehouse:
     """Reads and writes the star tables stored under ``root``."""
 
     schemas: dict[str, T.StructType] = _SCHEMAS
     versioned: tuple[str, ...] = VERSIONED
 
-    def __init__(self, spark: SparkSession, root: str, extends: str | None = None):
-        """``extends`` names a folder whose fact table this star adds to; its rows stay where they are."""
+    def __init__(self, spark: SparkSession, root: str, extends: str | None = None, position: T.DataType | None = None):
+        """``extends`` names a folder whose fact table this star adds to; its rows stay where they are.
+
+        ``position`` is the type of a message's ``seq`` where that is not a number
+        (``schemas.RECORD_POSITION`` for a topic with several partitions).
+        """
+        if position is not None:
+            self.schemas = {name: _positioned(schema, position) for name, schema in self.schemas.items()}
         self.spark = spark
         self.extends = extends
         self.root = root.rstrip("/")
@@ -300,7 +320,7 @@ class StarWarehouse:
         extends are not copied.
         """
         wanted = only or (TB.CUSTOMERS, TB.PRODUCTS, TB.DATES, TB.FACTS)
-        no_arrival = F.lit(None).cast("bigint").alias("last_seq")
+        no_arrival = F.lit(None).alias("last_seq")
         if TB.CUSTOMERS in wanted:
             self.write(TB.CUSTOMERS, TB.read_customers(self.spark, tables_dir).select("*", no_arrival), load_id)
         if TB.PRODUCTS in wanted:
@@ -308,5 +328,5 @@ class StarWarehouse:
         if TB.DATES in wanted:
             self.write(TB.DATES, TB.read_dates(self.spark, tables_dir), load_id)
         if TB.FACTS in wanted and self.extends is None:
-            facts = TB.read_facts(self.spark, tables_dir).withColumn("seq", F.lit(None).cast("bigint"))
+            facts = TB.read_facts(self.spark, tables_dir).withColumn("seq", F.lit(None))
             self.write_facts(facts, load_id)

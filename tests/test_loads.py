@@ -47,7 +47,7 @@ def stream_load(spark, tmp_path_factory):
     topic.write_topic_folder(tables.read_messages(spark, _path(ODD)), folder, 3)
     wh = StarWarehouse(spark, os.path.join(root, "star"))
     wh.import_star(_path(ODD))
-    stream_jobs.run_stream(spark, folder, loader.StarLoadHandler(wh), os.path.join(root, "cp"), "load_test")
+    stream_jobs.run_stream(spark, folder, loader.StarLoadHandler(wh), os.path.join(root, "cp"), "load_test", 1)
     return wh
 
 

@@ -8,7 +8,7 @@ from conftest import data_root, sf_dir
 
 from orderstar.plans import jobs, statements
 
-FLOAT_COLUMNS = ("average_order_value", "average_price")
+FLOAT_COLUMNS = ("average_order_value", "average_price", "retention", "lift")
 
 CHECKED = [
     "monthly_sales",
@@ -28,6 +28,8 @@ CHECKED = [
     "star_integrity_audit",
     "fact_change_feed",
     "duplicate_messages",
+    "customer_cohort_retention",
+    "products_bought_together",
 ]
 
 
