@@ -26,6 +26,9 @@ LEAF = 128
 BLOCK_ROWS = 20_000
 CERTAINTY = 0.97
 SEED = 5
+#: Greatest error of a matrix product, in parts of the vectors' lengths, and pairs multiplied at once.
+ROUNDING = 1e-12
+PAIRS = 1 << 16
 
 
 def chi_square(x: np.ndarray) -> np.ndarray:
@@ -61,13 +64,22 @@ def _best(found: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.
     return order[rank < k]
 
 
+def products(a: np.ndarray, b: np.ndarray, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Inner products of pairs of rows, each summed in the same order whatever else is computed with it."""
+    cuts = range(0, len(rows), PAIRS)
+    parts = [(a[rows[i : i + PAIRS]] * b[others[i : i + PAIRS]]).sum(axis=1) for i in cuts]
+    return np.concatenate(parts) if parts else np.zeros(0)
+
+
 def search_block(
     ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int, certainty: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(query number, id, score) of up to ``k`` nearest candidates of each query, without the query's own row."""
     # Copies of a vector tie, so the smallest ids of each are all that can be among the k nearest.
     _, copy_of = np.unique(vectors, axis=0, return_inverse=True)
-    kept = np.sort(_best(copy_of.reshape(-1), ids, np.zeros(len(ids)), k + 1))
+    _, once = np.unique(np.column_stack([copy_of.reshape(-1), ids]), axis=0, return_index=True)
+    ids, vectors, copy_of = ids[once], vectors[once], copy_of.reshape(-1)[once]
+    kept = np.sort(_best(copy_of, ids, np.zeros(len(ids)), k + 1))
     ids, vectors = ids[kept], vectors[kept]
 
     norms = (vectors**2).sum(axis=1)
@@ -76,6 +88,7 @@ def search_block(
     points = vectors @ directions[:-1] + np.sqrt(np.maximum(0, widest - norms))[:, None] * directions[-1]
     targets = queries @ directions[:-1]
     query_norms = (queries**2).sum(axis=1)
+    rounding = ROUNDING * np.sqrt(widest * query_norms)
 
     leaves = kd_leaves(points)
     nearest = np.empty((len(queries), len(leaves)))
@@ -97,10 +110,13 @@ def search_block(
         new = [(found, near, scores)]
         for j in np.unique(at):
             asking, rows = active[at == j], leaves[j]
-            score = queries[asking] @ vectors[rows].T
-            good = (score >= worst[asking, None]) & (ids[rows] != query_ids[asking, None])
-            q, c = np.nonzero(good)
-            new.append((asking[q], ids[rows][c], score[q, c]))
+            # The last bits of a matrix product depend on its shape, so it only says which pairs to look at.
+            rough = np.where(ids[rows] != query_ids[asking, None], queries[asking] @ vectors[rows].T, -np.inf)
+            least = worst[asking]
+            if len(rows) > k:
+                least = np.maximum(least, np.partition(rough, -k, axis=1)[:, -k])
+            q, c = np.nonzero((rough >= (least - rounding[asking])[:, None]) & (rough > -np.inf))
+            new.append((asking[q], ids[rows][c], products(queries, vectors, asking[q], rows[c])))
         found, near, scores = map(np.concatenate, zip(*new))
         best = _best(found, near, scores, k)
         found, near, scores = found[best], near[best], scores[best]
@@ -118,7 +134,7 @@ def nearest_vectors(
     Both have (vec_id, embedding); a query's own vec_id is no candidate.
     Returns query_id, rank (from 1, ties to the smaller vec_id), vec_id and
     score.  Vectors that are null or zero, or hold a null or a component that
-    is not finite, take no part; vectors meet only others of their length.
+    is not finite, take no part; vectors meet only others of their length.  Repeated rows count once.
     """
 
     def usable(rows: DataFrame) -> DataFrame:
