@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderstar.session import new_run_dir, stage
@@ -82,18 +82,23 @@ def assign_shards(docs: DataFrame, limit: int, key: str = "doc_id", text: str =
     bits = F.when(F.col("depth") > 0, F.lpad(F.bin("prefix"), F.col("depth"), F.lit("0"))).otherwise("")
     part = F.pmod(F.monotonically_increasing_id(), F.col("slices"))
     name = F.when(F.col("slices") > 1, F.concat(bits, F.lit("."), part)).otherwise(bits)
-    return placed.select("row", name.alias("shard"), "shard_bytes", "n_bytes")
+    named = placed.select("row", name.alias("shard"), "slices", "shard_bytes", "n_bytes")
+    if not directory.filter("slices > 1").isEmpty():
+        # Only rows that are alike and too large together meet again, to add up what each slice holds.
+        held = F.sum("n_bytes").over(Window.partitionBy("shard"))
+        named = named.filter("slices = 1").unionByName(named.filter("slices > 1").withColumn("shard_bytes", held))
+    return named.drop("slices")
 
 
 def write_shards(docs: DataFrame, limit: int, label: str = "shards") -> str:
     """Write ``docs`` as one Parquet folder per shard (``shard=b0110``) and return the folder of all.
 
-    Rows keep their columns, other than ones named like the three that are added:
+    Rows keep their columns, other than ones named (in any case) like the three that are added:
     shard, n_bytes and shard_bytes.  A shard that is large for one task is written by several.
     """
     path = new_run_dir(docs.sparkSession, label) + "/shards"
     placed = assign_shards(docs, limit)
-    columns = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("shard", "shard_bytes", "n_bytes")]
+    columns = [F.col("row")[c].alias(c) for c in docs.columns if c.lower() not in ("shard", "shard_bytes", "n_bytes")]
     named = placed.select(*columns, "n_bytes", "shard_bytes", F.concat(F.lit("b"), "shard").alias("shard"))
     named.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
     return path
