@@ -22,6 +22,7 @@ groups is lost.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,9 @@ TEXT_RANGES = 1 << 20
 #: Bits of the parity sketch that bounds the difference of two sets.
 PARITY_BITS = 2048
 
+#: Bits of its folded form, which travels with list entries; pairs that pass it meet the whole sketch.
+FOLDED_BITS = 512
+
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], "uint64")
 
 
@@ -161,23 +165,37 @@ def _keys(boundary: int, percent: int) -> Column:
     return F.concat(small, F.when(F.col("n") * 100 >= boundary * percent, single).otherwise(none))
 
 
-def _apart(a: str, b: str) -> Column:
-    """In how many bits the parity sketches of two sets differ."""
-    both = (F.col(f"{a}.parity")[i].bitwiseXOR(F.col(f"{b}.parity")[i]) for i in range(PARITY_BITS // 64))
-    return sum(map(F.bit_count, both))
+def _folded(parity: str) -> Column:
+    """The parity sketch over fewer, wider hash ranges."""
+    step = FOLDED_BITS // 64
+    return F.array(
+        *[reduce(Column.bitwiseXOR, (F.col(parity)[j] for j in range(i, PARITY_BITS // 64, step))) for i in range(step)]
+    )
+
+
+def _apart(a: str, b: str, bits: int) -> Column:
+    """In how many of their ``bits`` the parity sketches of two sets differ."""
+    return sum(F.bit_count(F.col(f"{a}.parity")[i].bitwiseXOR(F.col(f"{b}.parity")[i])) for i in range(bits // 64))
 
 
-def _plausible(a: str, b: str, percent: int) -> Column:
+def _plausible(a: str, b: str, percent: int, bits: int) -> Column:
     """Whether the sizes and parity sketches of two sets allow a link.
 
     The parities differ in at most as many bits as the sets have shingles apart,
     and linked sets have at most (100 - p) / (100 + p) of both sizes apart.
     """
     n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-    alike = _apart(a, b) * (100 + percent) <= (n + m) * (100 - percent)
+    alike = _apart(a, b, bits) * (100 + percent) <= (n + m) * (100 - percent)
     return (n * percent <= m * 100) & (m * percent <= n * 100) & alike
 
 
+def _sketched(pairs: DataFrame, about: DataFrame, percent: int, bits: int) -> DataFrame:
+    """(a, b, apart): the ``pairs`` of set ids whose sketches in ``about`` allow a link."""
+    x, y = about.alias("x"), about.alias("y")
+    both = pairs.join(x, F.col("a") == F.col("x.set_id")).join(y, F.col("b") == F.col("y.set_id"))
+    return both.filter(_plausible("x", "y", percent, bits)).select("a", "b", _apart("x", "y", bits).alias("apart"))
+
+
 def verify(pairs: DataFrame, docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) of set ids whose whole sets are similar enough."""
     pairs = stage(pairs, "set-pairs")
@@ -210,18 +228,18 @@ def link_sets(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     about = sets.filter("n >= 4").groupBy("set_id").agg(F.first("n").alias("n"), F.first("parity").alias("parity"))
     about = stage(about, "set-sketches")
+    brief = stage(about.select("set_id", "n", _folded("parity").alias("parity")), "set-sketches")
     to_ends = listed.select(F.col("set_id").alias("a"), F.explode(F.array("low", "high")).alias("b")).filter("a <> b")
     to_ends = to_ends.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    x, y = about.alias("x"), about.alias("y")
-    near = to_ends.join(x, F.col("a") == F.col("x.set_id")).join(y, F.col("b") == F.col("y.set_id"))
-    near = near.filter(_plausible("x", "y", percent)).select("a", "b", _apart("x", "y").alias("apart"))
+    near = _sketched(to_ends, brief, percent, FOLDED_BITS).select("a", "b")
+    near = _sketched(near, about, percent, PARITY_BITS)
     near = near.groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b"))
     links = stage(verify(near, docs, sets, percent), "set-links")
     groups = components(links)
 
     # Lists that still hold more than one group: the likeliest link of each set, then every one that is left.
     for every in (False, True):
-        pairs = _across_groups(listed, groups, about, percent)
+        pairs = _sketched(_across_groups(listed, groups, brief, percent), about, percent, PARITY_BITS)
         if not every:
             pairs = pairs.groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b"))
         more = stage(verify(pairs.select("a", "b"), docs, sets, percent), "set-links")
@@ -231,16 +249,16 @@ def link_sets(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return groups
 
 
-def _across_groups(listed: DataFrame, groups: DataFrame, about: DataFrame, percent: int) -> DataFrame:
-    """(a, b, apart): plausible links between sets of different groups that share a list."""
+def _across_groups(listed: DataFrame, groups: DataFrame, brief: DataFrame, percent: int) -> DataFrame:
+    """(a, b): links between sets of different groups that share a list, as far as folded sketches allow them."""
     placed = listed.select("key", "set_id").join(groups, F.col("set_id") == F.col("node"), "left")
     placed = placed.select("key", "set_id", F.coalesce("root", "set_id").alias("root"))
     mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high")
-    placed = stage(placed.join(mixed.select("key"), "key", "left_semi").join(about, "set_id"), "set-apart")
+    placed = stage(placed.join(mixed.select("key"), "key", "left_semi").join(brief, "set_id"), "set-apart")
     x, y = placed.alias("x"), placed.alias("y")
     apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.set_id") < F.col("y.set_id")) & (F.col("x.root") != F.col("y.root"))
-    across = x.join(y, apart & _plausible("x", "y", percent))
-    return across.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"), _apart("x", "y").alias("apart")).distinct()
+    across = x.join(y, apart & _plausible("x", "y", percent, FOLDED_BITS))
+    return across.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
 
 
 def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
