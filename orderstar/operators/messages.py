@@ -39,6 +39,11 @@ def _too_long(col: Column, limit: int) -> Column:
     return F.coalesce(F.length(col) > limit, F.lit(False))
 
 
+def order_amount(price: Column, quantity: Column) -> Column:
+    """Price times quantity in cents; null where that does not fit a fact row."""
+    return (price * quantity.cast("decimal(19,0)")).try_cast("decimal(10,2)")
+
+
 def classify_messages(log: DataFrame, tasks: int | None = None) -> DataFrame:
     """Decode every message of ``log`` (seq, arrival_ts, value).
 
@@ -82,7 +87,7 @@ def classify_messages(log: DataFrame, tasks: int | None = None) -> DataFrame:
     valued = typed.withColumns(
         {
             "order_timestamp": J.wall_clock_timestamp(F.col("_ts_text")),
-            "total_amount": (price * F.col("quantity").cast("decimal(19,0)")).try_cast("decimal(10,2)"),
+            "total_amount": order_amount(price, F.col("quantity")),
         }
     )
 

@@ -1,10 +1,12 @@
-"""Repairs of stored tables whose declared keys are not unique."""
+"""Repairs of stored tables: keys that are not unique, reloaded facts, labels in several spellings."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderstar.operators.facts import FACT_VALUE_COLUMNS
+
 
 def last_loaded(dimension: DataFrame, key: str) -> DataFrame:
     """One whole row per ``key``, the last loaded, and ``copies``: the rows that had that key.
@@ -22,3 +24,76 @@ def last_loaded(dimension: DataFrame, key: str) -> DataFrame:
 def removed_rows(dimension: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``dimension`` that ``kept`` lacks, exact copies counted one by one."""
     return dimension.exceptAll(kept.select(*dimension.columns))
+
+
+def find_reloads(facts: DataFrame, gap_seconds: int = 60) -> DataFrame:
+    """Each distinct fact row with its ``copies``, its line's ``first_loaded_at`` and whether it ``stays``.
+
+    Rows are the same line when all but ``created_at`` is equal, null being equal to
+    null.  An order can truly hold equal lines, which load within seconds; a line
+    that appears again ``gap_seconds`` or more after its first load is a reload, and
+    so is every further copy with the same load time.  Copies are counted before
+    lines are brought together, so a line stored very often costs one row per load.
+    """
+    loads = facts.groupBy(*FACT_VALUE_COLUMNS, "created_at").agg(F.count(F.lit(1)).alias("copies"))
+    firsts = (
+        loads.groupBy(*FACT_VALUE_COLUMNS)
+        .agg(F.min("created_at").alias("first_loaded_at"), F.count(F.lit(1)).alias("_loads"))
+        .where("_loads > 1")
+        .select(*[F.col(c).alias(f"_{c}") for c in FACT_VALUE_COLUMNS], "first_loaded_at")
+    )
+    same = F.lit(True)
+    for c in FACT_VALUE_COLUMNS:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    first = F.coalesce("first_loaded_at", "created_at")
+    late = (F.col("created_at") > first) & (F.col("created_at") >= first + F.make_dt_interval(secs=F.lit(gap_seconds)))
+    return loads.join(firsts, same, "left").select(
+        *FACT_VALUE_COLUMNS,
+        "created_at",
+        "copies",
+        first.alias("first_loaded_at"),
+        (~F.coalesce(late, F.lit(False))).alias("stays"),
+    )
+
+
+def reload_report(found: DataFrame) -> DataFrame:
+    """One row per line that loses rows: how many stay and how many go."""
+    kept = F.count_if("stays")
+    return (
+        found.groupBy(*FACT_VALUE_COLUMNS)
+        .agg(F.min("first_loaded_at").alias("first_loaded_at"), kept.alias("kept_rows"), (F.sum("copies") - kept).alias("removed_rows"))
+        .where("removed_rows > 0")
+    )
+
+
+def label_key(spelling: Column) -> Column:
+    """What all spellings of a label share: letters in lower case, single spaces, none at the ends."""
+    return F.trim(F.regexp_replace(F.lower(spelling), r"\p{IsWhite_Space}+", " "))
+
+
+def label_spellings(customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Every spelling of a region or category, the standard one of its label, and the rows that hold it.
+
+    The standard is the spelling most rows hold; of equally frequent ones the smallest.
+    """
+    regions = customers.select(F.lit("customer_region").alias("attribute"), F.col("customer_region").alias("spelling"))
+    categories = products.select(F.lit("category").alias("attribute"), F.col("category").alias("spelling"))
+    counted = (
+        regions.unionByName(categories)
+        .where(F.col("spelling").isNotNull())
+        .groupBy("attribute", "spelling")
+        .agg(F.count(F.lit(1)).alias("dimension_rows"))
+        .withColumn("_label", label_key(F.col("spelling")))
+    )
+    best = F.min_by("spelling", F.struct(-F.col("dimension_rows"), F.col("spelling")))
+    standards = counted.groupBy("attribute", "_label").agg(best.alias("standard"))
+    return counted.join(standards, ["attribute", "_label"]).select("attribute", "spelling", "standard", "dimension_rows")
+
+
+def with_standard_labels(dimension: DataFrame, attribute: str, spellings: DataFrame) -> DataFrame:
+    """``dimension`` with every spelling of ``attribute`` replaced by its standard."""
+    changed = spellings.where((F.col("attribute") == attribute) & (F.col("spelling") != F.col("standard")))
+    changed = changed.select(F.col("spelling").alias("_spelling"), F.col("standard").alias("_standard"))
+    joined = dimension.join(changed, F.col(attribute) == F.col("_spelling"), "left")
+    label = F.coalesce("_standard", attribute).alias(attribute)
+    return joined.select(*[label if c == attribute else F.col(c) for c in dimension.columns])

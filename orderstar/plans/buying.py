@@ -1,19 +1,25 @@
-"""How customers buy: retention by cohort, products ordered together, sales per price.
+"""How customers buy: retention by cohort, products ordered together, sales per price, demand to come.
 
 All ids compare exactly, and fact rows count whether or not a dimension knows them.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderstar.functions.clock import wall_clock
 from orderstar.operators import messages
 from orderstar.operators.ordered_scan import mark_changes
 
 #: Products of one order that a task pairs with all others of the order at a time.
 PAIRED_PRODUCTS = 1_000
 
+#: What a period's sales weigh in a forecast against those of the period after it.
+PERIOD_WEIGHT = 0.7
+
 
 def customer_cohort_retention(facts: DataFrame) -> DataFrame:
     """Customers grouped by the month of their first order and followed through every later month.
@@ -105,3 +111,26 @@ def sales_by_price_period(decoded: DataFrame) -> DataFrame:
     )
     days = F.timestamp_diff("MICROSECOND", F.col("start_at"), F.col("end_at")) / 86_400_000_000
     return periods.withColumn("units_per_day", F.try_divide(F.col("units").cast("double"), days))
+
+
+def demand_forecast(facts: DataFrame, as_of: dt.datetime, days: int = 30) -> DataFrame:
+    """Units each product is expected to sell in the ``days`` from ``as_of``, and those it sold in the days before.
+
+    The forecast is the weighted mean of what the product sold in successive periods
+    of ``days`` back to its first sale, each weighing PERIOD_WEIGHT of the next one.
+    It follows changes within months without taking one lucky month for a trend.
+    Only orders before ``as_of`` count; returns subtract, but no forecast is negative.
+    """
+    midnight = dt.datetime.combine(as_of.date(), dt.time())
+    since_midnight = F.make_dt_interval(secs=F.lit((as_of - midnight).total_seconds()))
+    age = F.date_diff(F.lit(as_of.date()), F.to_date(F.col("order_timestamp") - since_midnight))  # in days begun
+    known = facts.where(F.col("product_id").isNotNull() & (F.col("order_timestamp") < wall_clock(as_of)))
+    periods = known.groupBy("product_id", F.floor((age - 1) / days).alias("period")).agg(
+        F.coalesce(F.sum("quantity"), F.lit(0)).alias("units")
+    )
+    weight = F.pow(F.lit(PERIOD_WEIGHT), F.col("period"))
+    weights = (1 - F.pow(F.lit(PERIOD_WEIGHT), F.max("period") + 1)) / (1 - PERIOD_WEIGHT)
+    return periods.groupBy("product_id").agg(
+        F.coalesce(F.sum(F.when(F.col("period") == 0, F.col("units"))), F.lit(0)).alias("recent_units"),
+        F.greatest(F.sum(F.col("units") * weight) / weights, F.lit(0.0)).alias("forecast_units"),
+    )

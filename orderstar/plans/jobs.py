@@ -14,7 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstar.operators import audits, calendar, dimensions, facts, messages, repairs
+from orderstar.functions.clock import wall_clock
+from orderstar.operators import audits, calendar, dimensions, facts, messages, privacy, recovery, repairs
 from orderstar.plans import buying, reports
 from orderstar.plans.load import load_batch
 from orderstar.session import new_run_dir, stage
@@ -28,6 +29,8 @@ DEFAULT_TOP_AS_OF = dt.datetime(2025, 10, 1)
 DEFAULT_TOP_START = dt.date(2026, 1, 1)
 DEFAULT_FEED_SINCE = dt.datetime(2025, 9, 1)
 DEFAULT_LOAD_TS = dt.datetime(2026, 7, 1)
+DEFAULT_FORECAST_AS_OF = dt.datetime(2025, 9, 1)
+DEFAULT_DORMANT_BEFORE = dt.datetime(2024, 7, 1)
 
 
 def star(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -127,6 +130,12 @@ def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     return buying.products_bought_together(tables.read_facts(spark, tables_dir))
 
 
+def demand_forecast(
+    spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_FORECAST_AS_OF, days: int = 30
+) -> DataFrame:
+    return buying.demand_forecast(tables.read_facts(spark, tables_dir), as_of, days)
+
+
 def sales_by_price_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded = stage(messages.decode_orders(tables.read_messages(spark, tables_dir)), "decoded")
     return buying.sales_by_price_period(decoded)
@@ -227,6 +236,91 @@ def repair_dimension_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repair_stored_keys(wh, 1)
 
 
+def remove_reloaded_facts(warehouse: StarWarehouse, load_id: int, gap_seconds: int = 60) -> DataFrame:
+    """Replace the stored fact table by one without reloaded lines, as load ``load_id``.
+
+    Removed rows move to the table ``removed_facts``.  Returns each line that lost rows.
+    """
+    stored = warehouse.facts(before=load_id)
+    found = stage(repairs.find_reloads(stored, gap_seconds), "reloads")
+    kept = found.where("stays").select(*stored.columns)
+    warehouse.write("removed_facts", repairs.removed_rows(stored, kept), load_id)
+    warehouse.write_facts(kept.withColumn("seq", F.lit(None)), load_id, whole=True)
+    return repairs.reload_report(found)
+
+
+def repair_reloaded_facts(spark: SparkSession, tables_dir: str, gap_seconds: int = 60) -> DataFrame:
+    """Remove lines that replays and reloads stored again, so that reports count them once."""
+    wh = _fresh_warehouse(spark, "repair_reloaded_facts", tables_dir, only=(tables.FACTS,))
+    return remove_reloaded_facts(wh, 1, gap_seconds)
+
+
+def standardise_stored_labels(warehouse: StarWarehouse, load_id: int) -> DataFrame:
+    """Give each region and category of the stored dimensions one spelling, as load ``load_id``; return all spellings."""
+    customers, products = warehouse.read(tables.CUSTOMERS, load_id), warehouse.read(tables.PRODUCTS, load_id)
+    spellings = stage(repairs.label_spellings(customers, products), "spellings")
+    warehouse.write(tables.CUSTOMERS, repairs.with_standard_labels(customers, "customer_region", spellings), load_id)
+    warehouse.write(tables.PRODUCTS, repairs.with_standard_labels(products, "category", spellings), load_id)
+    return spellings
+
+
+def standardise_report_labels(spark: SparkSession, tables_dir: str, load_ts: dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
+    """Merge the log into both dimensions, then give every region and category one spelling."""
+    wh = _fresh_warehouse(spark, "standardise_report_labels", tables_dir, only=(tables.CUSTOMERS, tables.PRODUCTS))
+    decoded = stage(messages.decode_orders(tables.read_messages(spark, tables_dir)), "decoded")
+    wh.write(tables.CUSTOMERS, dimensions.customer_upsert(wh.customers(with_arrival=True), decoded, load_ts), 1)
+    wh.write(tables.PRODUCTS, dimensions.product_upsert(wh.products(with_arrival=True), decoded, load_ts), 1)
+    return standardise_stored_labels(wh, 2)
+
+
+def recover_into(warehouse: StarWarehouse, classified: DataFrame, load_id: int, load_ts: dt.datetime) -> DataFrame:
+    """Store what can be recovered of the rejected messages as facts; only the others stay in quarantine.
+
+    ``classified`` are all messages so far, with ``failed_stage``.  Returns the recovered ones.
+    """
+    recovered = stage(recovery.recover_orders(classified), "recovered")
+    warehouse.write_facts(recovered.withColumn("created_at", wall_clock(load_ts)), load_id)
+    left = warehouse.read("quarantine", before=load_id).join(recovered.select("seq"), "seq", "left_anti")
+    warehouse.write("quarantine", left, load_id, whole=True)
+    return recovered
+
+
+def recover_rejected_orders(spark: SparkSession, tables_dir: str, load_ts: dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
+    """Quarantine the log's rejected messages, then recover the sales among them."""
+    wh = _fresh_warehouse(spark, "recover_rejected_orders", tables_dir, only=(tables.FACTS,))
+    classified = stage(messages.classify_messages(tables.read_messages(spark, tables_dir)), "classified")
+    wh.write("quarantine", messages.rejected_orders(classified), 1)
+    return recover_into(wh, classified, 2, load_ts)
+
+
+def anonymise_into(
+    warehouse: StarWarehouse, facts: DataFrame, customers: DataFrame, decoded: DataFrame, before: dt.datetime
+) -> DataFrame:
+    """Write ``facts`` and ``customers`` to a new star without the identity of dormant customers.
+
+    The new star is a folder of its own: next to the old rows, order ids would
+    still link old and new customer ids.  Delete the old star once this one is in
+    use.  Returns the dormant customers with the number of rows changed.
+    """
+    dormant = stage(privacy.dormant_customers(facts, decoded, before), "dormant")
+    new_ids = privacy.with_new_ids(dormant)
+    warehouse.write_facts(privacy.replace_ids(facts, new_ids).withColumn("seq", F.lit(None)), 1)
+    anonymous = privacy.replace_ids(customers, new_ids, erase=("customer_name",))
+    warehouse.write(tables.CUSTOMERS, anonymous.withColumn("last_seq", F.lit(None)), 1)
+    held = customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("dimension_rows"))
+    rows = F.coalesce("dimension_rows", F.lit(0)).alias("dimension_rows")
+    return dormant.join(held, "customer_id", "left").select("customer_id", "last_order_at", "fact_rows", rows)
+
+
+def anonymise_dormant_customers(
+    spark: SparkSession, tables_dir: str, before: dt.datetime = DEFAULT_DORMANT_BEFORE
+) -> DataFrame:
+    """Remove the identity of customers who stopped ordering; sales by region and category stay the same."""
+    wh = _fresh_warehouse(spark, "anonymise_dormant_customers", None)
+    decoded = messages.decode_orders(tables.read_messages(spark, tables_dir))
+    return anonymise_into(wh, tables.read_facts(spark, tables_dir), tables.read_customers(spark, tables_dir), decoded, before)
+
+
 def star_schema_setup(spark: SparkSession, tables_dir: str, namespace: str | None = None) -> DataFrame:
     """Set up the star schema as named tables, twice, and describe them as another session sees them.
 

@@ -121,6 +121,29 @@ FACT_ORDERS = T.StructType(
     ]
 )
 
+ORDER_LINE = T.StructType(
+    [
+        T.StructField("seq", T.LongType()),
+        T.StructField("product_id", T.StringType()),
+        T.StructField("quantity", T.LongType()),
+        T.StructField("total_amount", T.DecimalType(10, 2)),
+    ]
+)
+
+# An order with all its lines, which arrive as separate messages.
+ASSEMBLED_ORDER = T.StructType(
+    [
+        T.StructField("order_id", T.StringType()),
+        T.StructField("customer_id", T.StringType()),
+        T.StructField("ordered_at", T.TimestampNTZType()),
+        T.StructField("line_count", T.LongType()),
+        T.StructField("repeated_lines", T.LongType()),
+        T.StructField("total_quantity", T.LongType()),
+        T.StructField("order_value", T.DecimalType(20, 2)),
+        T.StructField("lines", T.ArrayType(ORDER_LINE)),
+    ]
+)
+
 HOLIDAYS = T.StructType(
     [
         T.StructField("holiday_date", T.DateType()),

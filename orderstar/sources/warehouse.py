@@ -14,6 +14,8 @@ Layout under ``root``::
     daily_outcomes/snapshot=N/     loaded and rejected counts per arrival day, up to load N
     removed_customers/batch=N/     rows that repair N took out of dim_customer
     removed_products/batch=N/      rows that repair N took out of dim_product
+    removed_facts/batch=N/         rows that repair N took out of fact_orders
+    assembled_orders/batch=N/      whole orders that batch N added to or changed
 
 Every write goes to a new attempt folder inside its load's folder
 (``batch=N/attempt=<time>-<id>/``, facts then split by ``order_month``) and nothing is ever overwritten or
@@ -24,6 +26,9 @@ before instead of adding a second copy.  Load N reads the newest finished
 dimension version below N and writes version N, so it never reads what it
 is writing.
 
+A repair can replace an append-only table as a whole: its attempt is marked
+``-whole``, and readers leave out everything that earlier loads wrote.
+
 Parquet has no ``MERGE``, so each load rewrites the dimensions it upserts;
 facts, calendar and quarantine are append-only and never rewritten.  Facts
 are partitioned by order month, so a month's report reads only that month's
@@ -105,11 +110,13 @@ _SCHEMAS = {
     "monthly_sales_report": S.SALES_REPORT,
     "daily_outcomes": DAILY_OUTCOMES,
 }
+_SCHEMAS["assembled_orders"] = S.ASSEMBLED_ORDER
+_SCHEMAS["removed_facts"] = S.FACT_ORDERS
 _SCHEMAS["removed_customers"] = _SCHEMAS[TB.CUSTOMERS]
 _SCHEMAS["removed_products"] = _SCHEMAS[TB.PRODUCTS]
 
 _PART = re.compile(r"^(snapshot|batch)=(\d+)$")
-_ATTEMPT = re.compile(r"^attempt=\d{13}-[0-9a-f]{8}$")
+_ATTEMPT = re.compile(r"^attempt=\d{13}-[0-9a-f]{8}(-whole)?$")
 
 
 def order_month(date_id: F.Column) -> F.Column:
@@ -167,6 +174,12 @@ class StarWarehouse:
                 chosen[int(m.group(2))] = f"{self._part_dir(table, int(m.group(2)))}/{attempts[-1]}"
         return dict(sorted(chosen.items()))
 
+    def _current(self, table: str, before: int | None = None) -> dict[int, str]:
+        """The committed attempts that make up an append-only ``table``, from its last replacement on."""
+        committed = {i: p for i, p in self._committed(table).items() if before is None or i < before}
+        start = max((i for i, p in committed.items() if p.endswith("-whole")), default=0)
+        return {i: p for i, p in committed.items() if i >= start}
+
     def _finished(self, table: str) -> list[int]:
         """Load ids of ``table`` with at least one committed attempt."""
         return list(self._committed(table))
@@ -200,7 +213,7 @@ class StarWarehouse:
     def read(self, table: str, before: int | None = None) -> DataFrame:
         """The stored table as of the loads below ``before`` (all finished loads by default)."""
         schema = self.schemas[table]
-        committed = {i: p for i, p in self._committed(table).items() if before is None or i < before}
+        committed = self._current(table, before)
         if not committed:
             return self._empty(table)
         if table in self.versioned:
@@ -211,7 +224,7 @@ class StarWarehouse:
 
     def read_with_batch(self, table: str) -> DataFrame:
         """An append-only table with the load id of each row as ``batch``."""
-        committed = self._committed(table)
+        committed = self._current(table)
         fields = self.schemas[table].fieldNames()
         if not committed:
             return self._empty(table).withColumn("batch", F.lit(None).cast("bigint"))
@@ -234,7 +247,8 @@ class StarWarehouse:
         """The fact table's eight columns; ``with_month`` adds the ``order_month`` partition column."""
         cols = [*S.FACT_COLUMNS, "order_month"] if with_month else S.FACT_COLUMNS
         loaded = self.read(TB.FACTS, before).select(*cols)
-        if self.extends is None:
+        replaced = any(p.endswith("-whole") for p in self._current(TB.FACTS, before).values())
+        if self.extends is None or replaced:
             return loaded
         earlier = TB.read_facts(self.spark, self.extends).withColumn("order_month", order_month(F.col("date_id")))
         return earlier.select(*cols).unionByName(loaded)
@@ -247,7 +261,8 @@ class StarWarehouse:
         Following load ids rather than file names keeps a replayed load,
         whose attempt folder is new, from being reported twice.
         """
-        committed = {i: p for i, p in self._committed(TB.FACTS).items() if i > after_load}
+        loads = self._committed(TB.FACTS).items()
+        committed = {i: p for i, p in loads if i > after_load and not p.endswith("-whole")}
         if not committed:
             return self._empty(TB.FACTS).select(*S.FACT_COLUMNS, F.lit("INSERT").alias("change_type"))
         rows = self._read_paths(TB.FACTS, list(committed.values()))
@@ -288,8 +303,8 @@ class StarWarehouse:
         return names
 
     # -- writes ----------------------------------------------------------
-    def write(self, table: str, df: DataFrame, load_id: int) -> None:
-        """Write ``df`` as a new attempt of load ``load_id`` of ``table``.
+    def write(self, table: str, df: DataFrame, load_id: int, whole: bool = False) -> None:
+        """Write ``df`` as a new attempt of load ``load_id`` of ``table``, or as the ``whole`` table from then on.
 
         Attempts are written once and never overwritten or removed; readers
         use the newest committed attempt of each load, so repeating a load
@@ -300,16 +315,16 @@ class StarWarehouse:
         writer = out.write.mode("errorifexists")
         if table == TB.FACTS:
             writer = writer.partitionBy("order_month")
-        attempt = f"attempt={int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+        attempt = f"attempt={int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}{'-whole' if whole else ''}"
         writer.parquet(f"{self._part_dir(table, load_id)}/{attempt}")
 
-    def write_facts(self, rows: DataFrame, load_id: int) -> None:
+    def write_facts(self, rows: DataFrame, load_id: int, whole: bool = False) -> None:
         """Append fact rows (with ``seq``) as load ``load_id``, partitioned by order month.
 
         Rows of a month are brought together first, so that each month gets few files.
         """
         monthly = rows.withColumn("order_month", order_month(F.col("date_id")))
-        self.write(TB.FACTS, monthly.hint("rebalance", "order_month"), load_id)
+        self.write(TB.FACTS, monthly.hint("rebalance", "order_month"), load_id, whole)
 
     def import_star(self, tables_dir: str, load_id: int = 0, only: tuple[str, ...] | None = None) -> None:
         """Store the star tables found in ``tables_dir`` as load ``load_id``.

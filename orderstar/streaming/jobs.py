@@ -200,3 +200,54 @@ def customers_by_last_record(warehouse: StarWarehouse) -> DataFrame:
         F.col("last_seq.partition").alias("record_partition"),
         F.col("last_seq.offset").alias("record_offset"),
     ).distinct()
+
+
+def stream_order_assembly(spark: SparkSession, tables_dir: str, batches: int | None = None) -> DataFrame:
+    """Assemble whole orders from their separately delivered lines; return each order as it stands in the end."""
+    run, folder, wh = _prepare(spark, "order_assembly", tables_dir, batches, import_star=False)
+    assemble_orders(topic.stream_topic_folder(spark, folder, batches and 1), wh, f"{run}/checkpoint")
+    return latest_orders(wh)
+
+
+def assemble_orders(log: DataFrame, warehouse: StarWarehouse, checkpoint: str) -> None:
+    """Write every order that a batch of the stream ``log`` adds to or changes, with all its lines so far.
+
+    The lines of each order are state of the stream, so a line joins its order however
+    late it comes.  The state grows with the number of orders: on a cluster, keep it
+    on disk with Spark's RocksDB state store.
+    """
+    line = F.struct("seq", "product_id", "quantity", "total_amount", F.sha2("value", 256).alias("digest"))
+    orders = (
+        messages.loadable(messages.classify_messages(log))
+        .groupBy("order_id", "customer_id")
+        .agg(
+            F.min("order_timestamp").alias("ordered_at"),
+            F.count(F.lit(1)).alias("line_count"),
+            F.sum("quantity").alias("total_quantity"),
+            F.sum("total_amount").alias("order_value"),
+            F.collect_list(line).alias("lines"),
+        )
+    )
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        different = F.size(F.array_distinct(F.col("lines.digest")))
+        lines = F.transform(F.array_sort("lines"), lambda x: x.dropFields("digest"))
+        rows = changed.withColumn("repeated_lines", F.col("line_count") - different).withColumn("lines", lines)
+        warehouse.write("assembled_orders", rows, loader.load_id_of(batch_id))
+
+    query = (
+        orders.writeStream.outputMode("update")
+        .foreachBatch(publish)
+        .option("checkpointLocation", checkpoint)
+        .queryName(f"order_assembly_{uuid.uuid4().hex[:8]}")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
+def latest_orders(warehouse: StarWarehouse) -> DataFrame:
+    """Each assembled order as the last batch that changed it left it."""
+    row = F.struct(*S.ASSEMBLED_ORDER.fieldNames())
+    written = warehouse.read_with_batch("assembled_orders")
+    return written.groupBy("order_id", "customer_id").agg(F.max_by(row, "batch").alias("_order")).select("_order.*")

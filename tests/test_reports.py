@@ -8,7 +8,7 @@ from conftest import data_root, sf_dir
 
 from orderstar.plans import jobs, statements
 
-FLOAT_COLUMNS = ("average_order_value", "average_price", "retention", "lift")
+FLOAT_COLUMNS = ("average_order_value", "average_price", "retention", "lift", "forecast_units")
 
 CHECKED = [
     "monthly_sales",
@@ -30,6 +30,8 @@ CHECKED = [
     "duplicate_messages",
     "customer_cohort_retention",
     "products_bought_together",
+    "repair_reloaded_facts",
+    "demand_forecast",
 ]
 
 
