@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderstar.llm.text_spans import Span, ordered, sha256, written
-from orderstar.llm.words import WORD, scan_texts, slices, split_words
+from orderstar.llm.words import WORD, forget, scan_texts, slices, split_words
 from orderstar.session import stage
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -103,6 +103,7 @@ def mentions(docs: DataFrame) -> DataFrame:
     """
 
     def scan(texts: pa.Array) -> dict[str, list]:
+        forget()
         made: dict[str, list] = {name: [] for name in added}
         for text in texts.to_pylist():
             text = text or ""
@@ -131,17 +132,19 @@ def term_documents(docs: DataFrame) -> DataFrame:
         seen: Counter[str] = Counter()
 
         def flush() -> pa.RecordBatch:
-            batch = pa.RecordBatch.from_pydict({"term": list(seen), "n": pa.array(seen.values(), pa.int64())})
+            # Nothing may be left for the last batch, which needs its types all the same.
+            batch = pa.RecordBatch.from_pydict({"term": pa.array(seen, pa.string()), "n": pa.array(seen.values(), pa.int64())})
             seen.clear()
             return batch
 
+        forget()
         for batch in batches:
             for part in slices(batch):
                 words = split_words(part["text"])
                 cores = [m[0].lower() if (m := _TERM.search(w)) else "" for w in words.distinct]
                 for low, high in zip(words.offsets, words.offsets[1:]):
                     seen.update({cores[c] for c in set(words.codes[low:high].tolist())})
-                if len(seen) > 500_000:
+                if len(seen) > 250_000:
                     yield flush()
         yield flush()
 

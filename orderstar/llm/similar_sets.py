@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderstar.llm.components import components
-from orderstar.llm.words import scan_texts, slices, split_words
+from orderstar.llm.words import forget, scan_texts, slices, split_words
 from orderstar.session import stage
 
 SHINGLE = 5
@@ -87,10 +87,17 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     return sets
 
 
+def parity_sketch(held: np.ndarray, bits: int) -> np.ndarray:
+    """A bit per hash range, set where it holds an odd number of shingles, as 64-bit numbers."""
+    odd = np.bincount((held >> np.uint64(40)).astype("int64") % bits, minlength=bits) & 1
+    return np.packbits(odd.astype("uint8")).view("int64")
+
+
 def shingle_counts(docs: DataFrame) -> np.ndarray:
     """How many sets hold a shingle of each hash range, over all documents: COUNTERS numbers."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         total = np.zeros(COUNTERS, "int64")
         for batch in batches:
             for part in slices(batch):
@@ -107,30 +114,32 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
 
 
 def describe_sets(docs: DataFrame, percent: int) -> DataFrame:
-    """One row per document: doc_id, mark (hash of its text), n (set size), set_id, keys and parity.
+    """One row per document: doc_id, mark (hash of its text), n (set size), set_id, keys, parity and wide.
 
     ``set_id`` is equal for equal sets (null for empty ones), ``keys`` are the
     first shingles in the common order that can matter, and ``parity`` has a bit
     per hash range, set where the range holds an odd number of the set's shingles.
+    ``wide`` is the same with a bit per shingle or more, for sets too large for ``parity``.
     """
     counts = shingle_counts(docs)
 
     def describe(texts: pa.Array) -> dict[str, list]:
+        forget()
         made: dict[str, list] = {name: [] for name in added}
         for held in shingle_sets(texts):
             n = len(held)
             often = counts[(held % np.uint64(COUNTERS)).astype("int64")]
             first = min(n, n - -(-percent * n // 100) + 2)
             order = np.lexsort((held, often))[:first]
-            odd = np.bincount((held >> np.uint64(40)).astype("int64") % PARITY_BITS, minlength=PARITY_BITS) & 1
             whole = _mix(np.array([_mix(held).sum(dtype="uint64") + np.uint64(n)], "uint64"))
             made["n"].append(n)
             made["set_id"].append(int(whole.view("int64")[0]) if n else None)
             made["keys"].append(held[order].view("int64"))
-            made["parity"].append(np.packbits(odd.astype("uint8")).view("int64"))
+            made["parity"].append(parity_sketch(held, PARITY_BITS))
+            made["wide"].append(parity_sketch(held, 1 << (n - 1).bit_length()) if n > PARITY_BITS else None)
         return made
 
-    added = {"n": "long", "set_id": "long", "keys": "array<long>", "parity": "array<long>"}
+    added = {"n": "long", "set_id": "long", "keys": "array<long>", "parity": "array<long>", "wide": "array<long>"}
     marked = docs.select("doc_id", "text", F.xxhash64("text").alias("mark"))
     return scan_texts(marked, added, describe, keep=("doc_id", "mark"))
 
@@ -196,9 +205,34 @@ def _sketched(pairs: DataFrame, about: DataFrame, percent: int, bits: int) -> Da
     return both.filter(_plausible("x", "y", percent, bits)).select("a", "b", _apart("x", "y", bits).alias("apart"))
 
 
+def _wide_apart(a: str, b: str) -> Column:
+    """In how many bits two wide sketches differ, the longer one folded to the other's length.
+
+    Sets near enough in size to be linked have sketches of the same length or twice that.
+    """
+    x, y = F.col(f"{a}.wide"), F.col(f"{b}.wide")
+    size = F.least(F.size(x), F.size(y))
+    part = lambda sketch, i: F.get(sketch, i).bitwiseXOR(F.coalesce(F.get(sketch, i + size), F.lit(0).cast("long")))
+    differ = lambda total, i: total + F.bit_count(part(x, i).bitwiseXOR(part(y, i)))
+    return F.aggregate(F.sequence(F.lit(0), size - 1), F.lit(0), differ)
+
+
+def likely_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) of set ids but those of large sets that wide sketches prove too different.
+
+    A sketch has a sixty-fourth of its set's size or little more, and spares most of the sets that are not linked.
+    """
+    large = sets.filter("wide is not null").groupBy("set_id").agg(F.first("n").alias("n"), F.first("wide").alias("wide"))
+    large = stage(large, "set-sketches")
+    x, y = large.alias("x"), large.alias("y")
+    both = pairs.join(x, F.col("a") == F.col("x.set_id"), "left").join(y, F.col("b") == F.col("y.set_id"), "left")
+    alike = _wide_apart("x", "y") * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent)
+    return both.filter(F.col("x.n").isNull() | F.col("y.n").isNull() | alike).select("a", "b")
+
+
 def verify(pairs: DataFrame, docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) of set ids whose whole sets are similar enough."""
-    pairs = stage(pairs, "set-pairs")
+    pairs = stage(likely_pairs(pairs, sets, percent), "set-pairs")
     ids = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
     owner = F.min(F.struct("doc_id", "mark")).alias("owner")  # any text with that set
     chosen = stage(sets.join(ids, "set_id", "left_semi").groupBy("set_id").agg(owner), "set-owners")

@@ -17,7 +17,6 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderstar.llm.words import scan_texts, split_words
+from orderstar.llm.words import kept, scan_texts, split_words
 from orderstar.session import new_run_dir
 
 #: Ids per block, about; a longer document has a block of its own.
@@ -34,7 +33,7 @@ BLOCK_IDS = 1 << 20
 #: Byte lengths of the four ranks that a control byte describes, by its value.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
-_CACHE_WORDS = 600_000
+_CACHE_WORDS = 300_000
 
 
 def pack_ranks(ranks: np.ndarray) -> tuple[bytes, bytes]:
@@ -124,10 +123,9 @@ class WordEncoder:
         return pool[places], np.concatenate([[0], ends])[words.offsets]
 
 
-@lru_cache(maxsize=1)
 def encoder(tokenizer_file: str) -> WordEncoder:
-    """The encoder of a tokenizer file; loaded once per Python worker."""
-    return WordEncoder(tokenizer_file)
+    """The encoder of a tokenizer file; loaded once per Python worker and job."""
+    return kept(("tokenizer", tokenizer_file), lambda: WordEncoder(tokenizer_file))
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int, kind: str = "<u4") -> DataFrame:

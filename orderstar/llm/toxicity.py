@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderstar.llm.words import scan_texts, slices, split_words
+from orderstar.llm.words import kept, scan_texts, slices, split_words
 
 #: Labelled texts of each class that training reads at most, chosen by a hash of their doc_id.
 TRAINING_TEXTS = 2_000
@@ -156,10 +156,6 @@ class _Known:
         return np.maximum(worst, LOWEST)
 
 
-#: The words that this Python worker has seen, for the model in use.
-_KNOWN: dict[str, _Known] = {}
-
-
 def _svm(x: np.ndarray, y: np.ndarray, cost: np.ndarray, rounds: int = 30) -> np.ndarray:
     """Weights of a linear machine with squared hinge loss, by Newton's method; the last column is the constant."""
     w = np.zeros(x.shape[1])
@@ -298,10 +294,8 @@ def score_texts(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -
     name = uuid.uuid4().hex
 
     def score(texts: pa.Array) -> dict[str, list]:
-        if name not in _KNOWN:
-            _KNOWN.clear()
-            _KNOWN[name] = _Known(shared.value)
-        return {"score": shared.value.scores(_KNOWN[name].text_margins(texts))}
+        known = kept(name, lambda: _Known(shared.value))
+        return {"score": shared.value.scores(known.text_margins(texts))}
 
     scored = scan_texts(docs, {"score": "double"}, score)
     return scored.select(
@@ -320,11 +314,9 @@ def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) ->
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        if name not in _KNOWN:
-            _KNOWN.clear()
-            _KNOWN[name] = _Known(shared.value)
+        known = kept(name, lambda: _Known(shared.value))
         batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.large_string(), from_pandas=True)], names=["text"])
-        margins = [_KNOWN[name].text_margins(part["text"]) for part in slices(batch)]
+        margins = [known.text_margins(part["text"]) for part in slices(batch)]
         return pd.Series(shared.value.scores(np.concatenate(margins)) if margins else [], dtype="float64")
 
     return docs.filter(score("text") < threshold)

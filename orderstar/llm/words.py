@@ -7,8 +7,8 @@ that a task's memory does not grow with the length of its partition.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Hashable, Iterator, Sequence
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 WORD = r"[^\x20\x09-\x0D]+"
 
 #: Characters (bytes) of text handled at once within a task.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 
 class Words(NamedTuple):
@@ -46,6 +46,28 @@ _ARROW = {
 }
 
 
+Kept = TypeVar("Kept")
+
+#: What this Python worker has learned for one purpose, such as words with their token ids.
+_KEPT: dict[Hashable, object] = {}
+
+
+def kept(purpose: Hashable, make: Callable[[], Kept]) -> Kept:
+    """What this Python worker keeps for ``purpose``, made when first asked for.
+
+    Workers outlive their jobs, so whatever was kept for another purpose goes first.
+    """
+    if purpose not in _KEPT:
+        _KEPT.clear()
+        _KEPT[purpose] = make()
+    return _KEPT[purpose]
+
+
+def forget() -> None:
+    """Free what earlier jobs left in this Python worker."""
+    _KEPT.clear()
+
+
 def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
     """Consecutive parts of ``batch`` with at most about SLICE_BYTES of text each (a row at least)."""
     sizes = np.asarray(pc.fill_null(pc.binary_length(batch[column]), 0), dtype="int64")
