@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderstar.functions.clock import wall_clock
@@ -274,13 +274,11 @@ def sales_by_period(facts: DataFrame, dates: DataFrame, grain: str = "month") ->
 def sales_rollup_periods(facts: DataFrame, dates: DataFrame) -> DataFrame:
     """Sales totals at every calendar grain and overall, in one pass.
 
-    The grains nest (year > quarter > month > day), so one ``rollup`` over
-    the period starts yields exactly the five grouping sets; every measure,
-    distinct orders included, is computed directly over its own period.
+    The grains nest (year > quarter > month > day), so an order counts once in
+    each period on the first of its days there.  These first days add up like
+    any other measure: the ``rollup`` runs over one row per day, however many
+    orders there are, and is exact.
     """
-    # Lines are first reduced to one row per (day, order): the rollup expands
-    # every input row once per grouping set, so it should see as few as
-    # possible.  Sums of the partial sums and counts are exact.
     per_day_order = (
         _calendar_lines(facts, dates)
         .groupBy("date_id", "order_id")
@@ -290,18 +288,27 @@ def sales_rollup_periods(facts: DataFrame, dates: DataFrame) -> DataFrame:
             F.count("total_amount").alias("_n"),
         )
     )
-    lines = per_day_order.select(
-        "order_id",
-        "_qty",
-        "_amt",
-        "_n",
+    # An order has at most one row per day of the calendar here.
+    before = F.lag("date_id").over(Window.partitionBy("order_id").orderBy("date_id"))
+    earlier = per_day_order.withColumn("_before", before)
+    new = {"all": F.col("_before").isNull()}
+    for grain in GRAINS:
+        new[grain] = new["all"] | (_period_start(grain, F.col("_before")) != _period_start(grain, F.col("date_id")))
+    per_day = earlier.groupBy("date_id").agg(
+        F.sum("_qty").alias("_qty"),
+        F.sum("_amt").alias("_amt"),
+        F.sum("_n").alias("_n"),
+        *[F.count_if(F.col("order_id").isNotNull() & first).alias(f"_{grain}_orders") for grain, first in new.items()],
+    )
+    days = per_day.select(
+        "*",
         F.trunc("date_id", "year").alias("_y"),
         F.trunc("date_id", "quarter").alias("_q"),
         F.trunc("date_id", "month").alias("_m"),
         F.col("date_id").alias("_d"),
     )
-    rolled = lines.rollup("_y", "_q", "_m", "_d").agg(
-        F.count_distinct("order_id").alias("total_orders"),
+    rolled = days.rollup("_y", "_q", "_m", "_d").agg(
+        *[F.sum(f"_{grain}_orders").alias(f"_{grain}_orders") for grain in new],
         F.sum("_qty").cast("bigint").alias("total_quantity"),
         F.sum("_amt").cast("decimal(20,2)").alias("total_sales"),
         F.try_divide(F.sum("_amt").cast("double"), F.sum("_n")).alias("average_order_value"),
@@ -321,10 +328,17 @@ def sales_rollup_periods(facts: DataFrame, dates: DataFrame) -> DataFrame:
         .when(F.col("_gid") == 3, F.col("_q"))
         .when(F.col("_gid") == 7, F.col("_y"))
     )
+    orders = (
+        F.when(F.col("_gid") == 0, F.col("_day_orders"))
+        .when(F.col("_gid") == 1, F.col("_month_orders"))
+        .when(F.col("_gid") == 3, F.col("_quarter_orders"))
+        .when(F.col("_gid") == 7, F.col("_year_orders"))
+        .otherwise(F.col("_all_orders"))
+    )
     report = rolled.select(
         grain.alias("grain"),
         start.alias("period_start"),
-        "total_orders",
+        orders.alias("total_orders"),
         "total_quantity",
         "total_sales",
         "average_order_value",

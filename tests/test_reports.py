@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 from compare import assert_same_rows
 from conftest import data_root, sf_dir
 
-from orderstar.plans import jobs, statements
+from orderstar.plans import jobs, reports, statements
 
 FLOAT_COLUMNS = ("average_order_value", "average_price", "retention", "lift", "forecast_units")
 
@@ -47,6 +50,25 @@ def test_report_matches_statement(spark, name, folder):
     assert_same_rows(df, path, statements.statement(name), FLOAT_COLUMNS)
 
 
+def test_rollup_counts_orders_once_per_period_without_expanding_them(spark):
+    day = lambda text: dt.date.fromisoformat(text)
+    sold = [("a", "2024-01-31"), ("a", "2024-02-01"), ("a", "2024-01-31"), ("a", "2025-01-31"), ("b", "2024-02-01"), (None, "2024-02-01")]
+    facts = spark.createDataFrame([(o, day(d), 1, Decimal("2.50")) for o, d in sold],
+                                  "order_id string, date_id date, quantity long, total_amount decimal(10,2)")
+    dates = facts.select("date_id").distinct()
+    report = reports.sales_rollup_periods(facts, dates)
+    got = {(r.grain, str(r.period_start)): (r.total_orders, r.total_quantity) for r in report.collect()}
+    assert got == {
+        ("all", "None"): (2, 6), ("year", "2024-01-01"): (2, 5), ("year", "2025-01-01"): (1, 1),
+        ("quarter", "2024-01-01"): (2, 5), ("quarter", "2025-01-01"): (1, 1), ("month", "2024-01-01"): (1, 2),
+        ("month", "2024-02-01"): (2, 3), ("month", "2025-01-01"): (1, 1), ("day", "2024-01-31"): (1, 2),
+        ("day", "2024-02-01"): (2, 3), ("day", "2025-01-31"): (1, 1),
+    }
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    expanded = plan[plan.index("Expand"):].splitlines()[0]
+    assert "order_id" not in expanded  # only one row per day is expanded
+
+
 def test_calendar_top_up_counts(spark):
     out = jobs.calendar_top_up(spark, sf_dir("sf0.01"))
     assert out.count() == 1363
