@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderstar.llm.text_spans import Span, ordered, sha256, written
-from orderstar.llm.words import WORD, forget, scan_texts, slices, split_words
+from orderstar.llm.words import WORD, forget, limit_batches, scan_texts, slices, split_words
 from orderstar.session import stage
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -148,7 +148,7 @@ def term_documents(docs: DataFrame) -> DataFrame:
                     yield flush()
         yield flush()
 
-    counts = docs.select("text").mapInArrow(count, "term string, n long")
+    counts = limit_batches(docs).select("text").mapInArrow(count, "term string, n long")
     return counts.filter("term <> ''").groupBy("term").agg(F.sum("n").alias("term_docs"))
 
 

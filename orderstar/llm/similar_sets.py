@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderstar.llm.components import components
-from orderstar.llm.words import forget, scan_texts, slices, split_words
+from orderstar.llm.words import forget, limit_batches, scan_texts, slices, split_words
 from orderstar.session import stage
 
 SHINGLE = 5
@@ -106,7 +106,7 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"range": used, "n": total[used]})
 
-    counts = docs.select("text").mapInArrow(count, "range long, n long").groupBy("range").agg(F.sum("n").alias("n"))
+    counts = limit_batches(docs).select("text").mapInArrow(count, "range long, n long").groupBy("range").agg(F.sum("n").alias("n"))
     found = counts.toPandas()
     total = np.zeros(COUNTERS, "int64")
     total[found["range"].to_numpy(dtype="int64")] = found["n"]

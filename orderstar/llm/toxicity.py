@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderstar.llm.words import kept, scan_texts, slices, split_words
+from orderstar.llm.words import kept, limit_batches, scan_texts, slices, split_words
 
 #: Labelled texts of each class that training reads at most, chosen by a hash of their doc_id.
 TRAINING_TEXTS = 2_000
@@ -319,4 +319,4 @@ def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) ->
         margins = [known.text_margins(part["text"]) for part in slices(batch)]
         return pd.Series(shared.value.scores(np.concatenate(margins)) if margins else [], dtype="float64")
 
-    return docs.filter(score("text") < threshold)
+    return limit_batches(docs).filter(score("text") < threshold)

@@ -21,6 +21,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Characters (bytes) of text handled at once within a task.
 SLICE_BYTES = 1_000_000
 
+#: Bytes that Spark hands to a Python worker at once; it holds each batch several times over while filling it.
+BATCH_BYTES = 4 << 20
+
 
 class Words(NamedTuple):
     """``distinct[codes[offsets[i]:offsets[i + 1]]]`` are the words of text i, in order.
@@ -68,10 +71,16 @@ def forget() -> None:
     _KEPT.clear()
 
 
-def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Consecutive parts of ``batch`` with at most about SLICE_BYTES of text each (a row at least)."""
+def limit_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, after telling its session to pass rows to Python in batches of BATCH_BYTES (a row at least)."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return docs
+
+
+def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Consecutive parts of ``batch`` with at most about ``size`` bytes of text each (a row at least)."""
     sizes = np.asarray(pc.fill_null(pc.binary_length(batch[column]), 0), dtype="int64")
-    part = np.cumsum(sizes) // SLICE_BYTES
+    part = np.cumsum(sizes) // size
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
     for low, high in zip(cuts, cuts[1:]):
         if high > low:
@@ -79,17 +88,21 @@ def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBat
 
 
 def scan_texts(
-    docs: DataFrame, added: dict[str, str], compute: Callable[[pa.Array], dict[str, list]], keep: Sequence[str] = ("doc_id",)
+    docs: DataFrame,
+    added: dict[str, str],
+    compute: Callable[[pa.Array], dict[str, list]],
+    keep: Sequence[str] = ("doc_id",),
+    size: int = SLICE_BYTES,
 ) -> DataFrame:
     """The ``keep`` columns of ``docs`` as they are, and what ``compute`` makes of each whole ``text``.
 
     ``added`` names the new columns with their types.  ``compute`` gets some
-    texts at a time and returns a value per text for each of those columns.
+    texts at a time, about ``size`` bytes, and returns a value per text for each of those columns.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, size=size):
                 made = compute(part["text"])
                 columns = [part[name] for name in keep]
                 columns += [pa.array(made[name], type=_ARROW[kind], from_pandas=True) for name, kind in added.items()]
@@ -97,7 +110,7 @@ def scan_texts(
 
     kinds = {name: docs.schema[name].dataType.simpleString() for name in keep} | added
     schema = ", ".join(f"`{name}` {kind}" for name, kind in kinds.items())
-    return docs.select(*keep, "text").mapInArrow(scan, schema)
+    return limit_batches(docs).select(*keep, "text").mapInArrow(scan, schema)
 
 
 def split_words(texts: pa.Array, lower: bool = False) -> Words:
