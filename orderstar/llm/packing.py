@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderstar.llm.token_files import encode_documents, encoder
-from orderstar.llm.words import scan_texts
+from orderstar.llm.words import BATCH_BYTES, scan_texts
 from orderstar.session import stage
 
 #: Pieces packed together by one task.
@@ -73,7 +73,7 @@ def token_lengths(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     def count(texts: pa.Array) -> dict[str, np.ndarray]:
         return {"length": encoder(tokenizer_file).count(texts) + 1}
 
-    return scan_texts(docs, {"length": "long"}, count)
+    return scan_texts(docs, {"length": "long"}, count, size=BATCH_BYTES)
 
 
 def pack_documents(lengths: DataFrame, capacities: Sequence[int], group_rows: int = GROUP_ROWS) -> DataFrame:

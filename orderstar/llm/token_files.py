@@ -15,8 +15,10 @@ block in its part), ``keys``, ``lengths`` (ids per document), ``control`` and
 from __future__ import annotations
 
 import os
+import string
 from array import array
 from collections.abc import Iterator
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,9 @@ LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
 _CACHE_WORDS = 300_000
 
+#: Words encoded as one text.
+_LINE_WORDS = 1000
+
 
 def pack_ranks(ranks: np.ndarray) -> tuple[bytes, bytes]:
     """Control bytes and data bytes of ranks below 2**32."""
@@ -58,10 +63,10 @@ def unpack_ranks(control: bytes, data: bytes, count: int) -> np.ndarray:
 class WordEncoder:
     """Encodes texts word by word with a tokenizer whose tokens never span white space.
 
-    Words repeat, so each distinct one is encoded once and kept, up to a bound; a
-    full stop or comma behind a letter or digit is a token of its own.  Words of
-    ASCII letters only go straight to the tokenizer's model, in lower case; its
-    own normalizer and pre-tokenizer would change nothing else in them.
+    Words repeat, so each distinct one is encoded once and kept, up to a bound;
+    punctuation behind a letter or digit is encoded apart, as the tokenizer does.
+    Words of letters only are encoded many at a time, as one text: each of them
+    ends with its only token that can end a word.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -70,35 +75,55 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.known: dict[str, bytes] = {}  # ids as 32-bit numbers
-        self.marks = dict(zip(".,", self._whole([".", ","])))
+        special = "".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        self.marks = "".join(set(string.punctuation) - set(special))
+        vocabulary, suffix = self.tokenizer.get_vocab(), getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
     def _whole(self, words: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
+    def _letters(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of each word, of letters only."""
+        for low in range(0, len(words), _LINE_WORDS):
+            line = words[low : low + _LINE_WORDS]
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(line)], add_special_tokens=False)[0].ids, "uint32")
+            ends = (4 * np.flatnonzero(self.last[ids]) + 4).tolist()
+            if len(ends) == len(line):
+                data = ids.tobytes()
+                yield from [data[a:b] for a, b in zip([0, *ends], ends)]
+            else:  # a letter that is more than one in lower case, or a tokenizer that does not mark the ends of words
+                yield from self._whole(line)
+
     def ids(self, words: list[str]) -> list[bytes]:
         """The ids of each word, as 32-bit numbers."""
-        known, tokenize = self.known, self.tokenizer.model.tokenize
+        known, marks = self.known, self.marks
         if len(known) > _CACHE_WORDS:
             known.clear()
-        marked, other = [], {}
-        for word in words:
-            if word in known:
-                continue
-            stem = word
-            # A dotted capital I ends with a mark in lower case, which stays with what follows.
-            if word[-1] in self.marks and word[-2:-1].lower()[-1:].isalnum():
-                stem = word[:-1]
-            if stem.isascii() and stem.isalpha():
-                stem = stem.lower()
+        new = [word for word in words if word not in known]
+        stems, letters, other = [], {}, {}
+        for word in new:
+            stem = word.rstrip(marks)
+            # A dotted capital I, for one, ends with a mark once normalized, which stays with what follows.
+            if len(stem) < len(word) and normalize("NFC", stem[-1:].lower())[-1:].isalnum():
+                if (tail := word[len(stem) :]) not in known:
+                    other[tail] = None
+            else:
+                stem = word
+            if stem.isalpha():
+                if stem.isascii():
+                    stem = stem.lower()
                 if stem not in known:
-                    known[stem] = array("I", [token.id for token in tokenize(stem)]).tobytes()
+                    letters[stem] = None
             elif stem not in known:
                 other[stem] = None
-            marked.append((word, stem))
+            stems.append(stem)
+        known.update(zip(letters, self._letters(list(letters))))
         known.update(zip(other, self._whole(list(other))))
-        for word, stem in marked:
+        for word, stem in zip(new, stems):
             if word not in known:
-                known[word] = known[stem] + self.marks[word[-1]] if len(word) > len(stem) else known[stem]
+                known[word] = known[stem] + known[word[len(stem) :]] if len(word) > len(stem) else known[stem]
         return [known[word] for word in words]
 
     def count(self, texts: pa.Array) -> np.ndarray:

@@ -12,6 +12,7 @@ from orderstar.llm.token_files import WordEncoder
 ODD = [
     None, "", "km² x² a½ ΟΔΟΣ İstanbul", "a. b, 1. ½. ². é. É, x-. ,, .. . , a.. <|endoftext|>. don't. it's, A. THE, The. the",
     "é. ́. 漢. ａ. ß. ẞ. İ. ı. ǅ, 'S. 's, x's. ١.",
+    "\u0a5e)' \u0a5e. \u0130\u0130 \u0130). Don't!! (word) é&&&. ½%% x***. ''s 's' end<|endoftext|>... \u1100\u1161 ﬁ ǅ a\u0301!",
 ]
 
 
@@ -21,3 +22,13 @@ def test_words_give_the_ids_of_whole_texts():
     whole = encoder.tokenizer.encode_batch([t or "" for t in ODD], add_special_tokens=False)
     assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [e.ids for e in whole]
     assert encoder.count(pa.array(ODD)).tolist() == [len(e.ids) for e in whole]
+
+
+def test_new_words_are_encoded_many_at_a_time():
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    calls, whole = [], encoder._whole
+    encoder._whole = lambda words: calls.extend(words) or whole(words)
+    text = "Straße élan naïve, Größe!! plain (words) señor."
+    ids, _ = encoder.encode(pa.array([text]))
+    assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert sorted(calls) == ["!!", "(words", ")", ",", "."]
