@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderstar.llm.words import kept, scan_texts, split_words
+from orderstar.llm.words import BATCH_BYTES, kept, scan_texts, split_words
 from orderstar.session import new_run_dir
 
 #: Ids per block, about; a longer document has a block of its own.
@@ -162,7 +162,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int, kind: st
         data, bounds = ids.astype(kind).tobytes(), (bounds * np.dtype(kind).itemsize).tolist()
         return {"ids": [data[a:b] + end for a, b in zip(bounds, bounds[1:])]}
 
-    return scan_texts(docs, {"ids": "binary"}, encode)
+    return scan_texts(docs, {"ids": "binary"}, encode, size=BATCH_BYTES)
 
 
 def _rank_ids(encoded: DataFrame, kind: str) -> DataFrame:
