@@ -16,15 +16,15 @@ score comes from its two worst words.
 from __future__ import annotations
 
 import re
-import sys
 import uuid
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -155,6 +155,11 @@ class _Known:
                 worst[i, 0] = each[low]
         return np.maximum(worst, LOWEST)
 
+    def all_margins(self, texts: pa.Array) -> np.ndarray:
+        """As :meth:`text_margins`, for any number of texts, a slice at a time."""
+        parts = slices(pa.RecordBatch.from_arrays([texts], names=["text"]))
+        return np.concatenate([np.zeros((0, 2)), *(self.text_margins(part["text"]) for part in parts)])
+
 
 def _svm(x: np.ndarray, y: np.ndarray, cost: np.ndarray, rounds: int = 30) -> np.ndarray:
     """Weights of a linear machine with squared hinge loss, by Newton's method; the last column is the constant."""
@@ -170,50 +175,79 @@ def _svm(x: np.ndarray, y: np.ndarray, cost: np.ndarray, rounds: int = 30) -> np
     return w
 
 
-def _originals(texts: list[set[str]]) -> list[int]:
-    """Numbers of the texts that share few words with an earlier one: copies are no evidence of their own."""
-    known: dict[int, int] = {}
-    kept = []
-    for i, words in enumerate(texts):
-        sketch = sorted(xxhash.xxh3_64_intdigest(w) for w in words)[:12]
-        met = Counter(known[h] for h in sketch if h in known)
-        if not met or max(met.values()) * 3 < len(sketch):
-            kept.append(i)
-            known |= dict.fromkeys(sketch, i)
-    return kept
-
-
-def _starts(word: str) -> list[str]:
-    """The whole word, with a mark for its end, and its first 8 to 3 letters."""
-    return [word + " ", *(word[:n] for n in range(min(len(word), 8), 2, -1))]
-
-
-def _suspects(toxic: list[set[str]], clean: list[set[str]]) -> Counter[str]:
-    """Words of toxic texts whose beginning sets those texts apart, beyond chance.
-
-    A beginning counts if most texts with it are toxic, and if that evidence (a
-    likelihood ratio) outweighs the number of beginnings that were looked at.  The
-    longest beginning that is common enough to judge must agree, so that an
-    ordinary word does not suffer from an insult that begins like it.
-    """
-    bad = Counter(s for words in toxic for s in set().union(*map(_starts, words)))
-    good = Counter(s for words in clean for s in bad.keys() & set().union(*map(_starts, words)))
-    share = len(toxic) / (len(toxic) + len(clean))
-    least = np.log(sum(n + good[s] > 2 for s, n in bad.items()) + 1)
-
-    def telling(n: int, other: int) -> bool:
-        rate = n / (n + other)
-        evidence = n * np.log(rate / share) + (other * np.log((1 - rate) / (1 - share)) if other else 0)
-        return rate > 0.7 and evidence > least
-
-    known = {s for s, n in bad.items() if telling(n, good[s])}
-
-    def suspect(word: str) -> bool:
-        starts = _starts(word)
-        longest = next((s for s in starts if bad[s] + good[s] > 2), None)
-        return not known.isdisjoint(starts) and bad[longest] > 0.7 * (bad[longest] + good[longest])
-
-    return Counter(w for words in toxic for w in words if suspect(w))
+class _WordSets:
+    """The distinct words of each text as numbers; the words themselves stand once, in Arrow memory."""
+
+    def __init__(self, texts: list[str]):
+        lists = [pa.array(joined(t).lower().split(), pa.string()) for t in texts]
+        encoded = pa.chunked_array(lists, pa.string()).combine_chunks().dictionary_encode()
+        if isinstance(encoded, pa.ChunkedArray):
+            encoded = encoded.combine_chunks()
+        self.words: pa.Array = encoded.dictionary
+        ends = np.cumsum([0, *map(len, lists)])
+        codes = np.asarray(encoded.indices)
+        self.sets = [np.unique(codes[low:high]) for low, high in zip(ends, ends[1:])]
+
+    def spelled(self, codes: np.ndarray) -> list[str]:
+        return self.words.take(pa.array(codes)).to_numpy(zero_copy_only=False).tolist()
+
+    def originals(self) -> list[int]:
+        """Numbers of the texts that share few words with an earlier one: copies are no evidence of their own."""
+        hashes = np.fromiter((xxhash.xxh3_64_intdigest(w.as_buffer()) for w in self.words), "uint64", len(self.words))
+        known: dict[int, int] = {}
+        kept = []
+        for i, codes in enumerate(self.sets):
+            sketch = np.sort(hashes[codes])[:12].tolist()
+            met = Counter(known[h] for h in sketch if h in known)
+            if not met or max(met.values()) * 3 < len(sketch):
+                kept.append(i)
+                known |= dict.fromkeys(sketch, i)
+        return kept
+
+    def most_common(self, texts: Sequence[int], wanted: np.ndarray, limit: int) -> dict[str, int]:
+        """In how many of the ``texts`` the ``wanted`` words stand, the most frequent first, then the first to appear."""
+        held = np.concatenate([self.sets[i] for i in texts])
+        codes, first, often = np.unique(held, return_index=True, return_counts=True)
+        text = np.searchsorted(np.cumsum([len(self.sets[i]) for i in texts]), first, side="right")
+        codes, text, often = (x[wanted[codes]] for x in (codes, text, often))
+        spelling = np.empty(len(self.words), "int64")
+        spelling[np.asarray(pc.sort_indices(self.words))] = np.arange(len(self.words))
+        order = np.lexsort((spelling[codes], text, -often))[:limit]
+        return dict(zip(self.spelled(codes[order]), often[order].tolist()))
+
+    def starts(self) -> np.ndarray:
+        """For each word the numbers of its beginnings: itself with its end, then its first 8 to 3 letters (0: it is shorter)."""
+        columns, used = [np.arange(1, len(self.words) + 1)], len(self.words) + 1
+        lengths = np.asarray(pc.utf8_length(self.words))
+        for n in range(8, 2, -1):
+            begun = pc.utf8_slice_codeunits(self.words, 0, n).dictionary_encode()
+            columns.append(np.where(lengths >= n, np.asarray(begun.indices) + used, 0))
+            used += len(begun.dictionary)
+        return np.stack(columns, axis=1).astype("int32")
+
+    def suspects(self, toxic: Sequence[int], clean: Sequence[int]) -> np.ndarray:
+        """Whether each word has a beginning that sets toxic texts apart, beyond chance.
+
+        A beginning counts if most texts with it are toxic, and if that evidence (a
+        likelihood ratio) outweighs the number of beginnings that were looked at.  The
+        longest beginning that is common enough to judge must agree, so that an
+        ordinary word does not suffer from an insult that begins like it.
+        """
+        starts = self.starts()
+        bad, good = np.zeros((2, int(starts.max(initial=0)) + 1), "int64")
+        for texts, total in ((toxic, bad), (clean, good)):
+            for i in texts:
+                total[np.unique(starts[self.sets[i]])] += 1
+        bad[0] = good[0] = 0
+        both = bad + good
+        share = len(toxic) / (len(toxic) + len(clean))
+        least = np.log(np.count_nonzero((bad > 0) & (both > 2)) + 1)
+        rate = bad / np.maximum(both, 1)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            evidence = bad * np.log(rate / share) + np.where(good > 0, good * np.log((1 - rate) / (1 - share)), 0)
+        telling = (rate > 0.7) & (evidence > least)
+        longest = starts[np.arange(len(starts)), np.argmax(both[starts] > 2, axis=1)]  # the first one if none is common
+        return telling[starts].any(axis=1) & (both[longest] > 2) & (bad[longest] > 0.7 * both[longest])
 
 
 def _fit_words(insults: dict[str, int], ordinary: dict[str, int]) -> ToxicityModel:
@@ -242,24 +276,28 @@ def _fit_words(insults: dict[str, int], ordinary: dict[str, int]) -> ToxicityMod
 
 def train(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
     """Fit a model on labelled texts.  Where no word sets the toxic ones apart, every text scores low."""
-    held = [set(map(sys.intern, joined(t).lower().split())) for t in texts]  # texts share most of their words
-    first = _originals(held)
-    held, labels = [held[i] for i in first], toxic[first]
-    bad = [words for words, label in zip(held, labels) if label]
-    clean = [words for words, label in zip(held, labels) if not label]
-    insults = dict(_suspects(bad, clean).most_common(ORDINARY)) if bad and clean else {}
-    seen = Counter(w for words in clean for w in sorted(words) if w not in insults)
+    held = _WordSets(texts)
+    first = held.originals()
+    bad, clean = [i for i in first if toxic[i]], [i for i in first if not toxic[i]]
+    if not bad or not clean:
+        return ToxicityModel(np.zeros(CODES**3), LOWEST)
+    suspect = held.suspects(bad, clean)
+    insults = held.most_common(bad, suspect, ORDINARY)
+    suspect = np.asarray(pc.is_in(held.words, pa.array(insults, pa.string())))
+    seen = held.most_common(clean, ~suspect, 20 * ORDINARY)
     if not insults or not seen:
         return ToxicityModel(np.zeros(CODES**3), LOWEST)
-    ordinary = dict(seen.most_common(ORDINARY))
-    usual = list(dict(seen.most_common(20 * ORDINARY)))
+    del held
+    usual = list(seen)
+    ordinary = {w: seen[w] for w in usual[:ORDINARY]}
     model = _fit_words(insults, ordinary)
     for _ in range(ROUNDS):  # ordinary words that look worst come first, so that landmarks cover them
         hard = np.argsort(-model.words(usual), kind="stable")[: LANDMARKS // 4]
         ordinary = {usual[i]: seen[usual[i]] for i in hard} | ordinary  # keeps the order of the first
         model = _fit_words(insults, ordinary)
 
-    x = np.column_stack([_Known(model).text_margins(pa.array(texts, pa.large_string())), np.ones(len(texts))])
+    margins = _Known(model).all_margins(pa.array(texts, pa.large_string()))
+    x = np.column_stack([margins, np.ones(len(texts))])
     w = np.zeros(3)
     for _ in range(50):  # logistic regression by Newton's method; both weights are held at 0 or more
         p = 1 / (1 + np.exp(-np.clip(x @ w, -50, 50)))
@@ -285,7 +323,11 @@ def held_out(key):
 def fit(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_TEXTS) -> ToxicityModel:
     """Train on the labelled rows of ``docs`` (see :func:`labelled_texts`)."""
     rows = labelled_texts(docs, labels, limit).sort_values(["toxic", "text"])
-    return train(rows["text"].fillna("").tolist(), rows["toxic"].to_numpy() == 1)
+    texts, toxic = rows["text"].fillna("").tolist(), rows["toxic"].to_numpy() == 1
+    del rows
+    model = train(texts, toxic)
+    pa.default_memory_pool().release_unused()  # else this process keeps what training took
+    return model
 
 
 def score_texts(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
@@ -315,8 +357,7 @@ def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) ->
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         known = kept(name, lambda: _Known(shared.value))
-        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.large_string(), from_pandas=True)], names=["text"])
-        margins = [known.text_margins(part["text"]) for part in slices(batch)]
-        return pd.Series(shared.value.scores(np.concatenate(margins)) if margins else [], dtype="float64")
+        margins = known.all_margins(pa.array(texts, pa.large_string(), from_pandas=True))
+        return pd.Series(shared.value.scores(margins), dtype="float64")
 
     return limit_batches(docs).filter(score("text") < threshold)
