@@ -123,4 +123,5 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     encoded = flat.filter(pa.array(full)).dictionary_encode()
     before = np.concatenate([[0], np.cumsum(full)])
     found = pc.ascii_lower(encoded.dictionary) if lower else encoded.dictionary
-    return Words(found.to_pylist(), np.asarray(encoded.indices, dtype="int64"), before[bounds])
+    distinct = found.to_numpy(zero_copy_only=False).tolist()  # several times faster than to_pylist
+    return Words(distinct, np.asarray(encoded.indices, dtype="int64"), before[bounds])

@@ -32,3 +32,13 @@ def test_new_words_are_encoded_many_at_a_time():
     ids, _ = encoder.encode(pa.array([text]))
     assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
     assert sorted(calls) == ["!!", "(words", ")", ",", "."]
+
+
+def test_latin_words_skip_normalizing():
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    text = "Straße élan NAÏVE Größe plain señor the Ÿ Ångström K ºµ"
+    whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    full, letters, slow = encoder.tokenizer, encoder._letters, []
+    encoder._letters = lambda words, tokenizer: slow.extend(words if tokenizer is full else []) or letters(words, tokenizer)
+    assert encoder.encode(pa.array([text]))[0].tolist() == whole
+    assert slow == ["ºµ"]
