@@ -280,10 +280,10 @@ def link_sets(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     groups = components(links)
 
     # Lists that still hold more than one group: the likeliest link of each set, then every one that is left.
+    # Groups only grow, so what is left is among the pairs found first.
+    apart = stage(_sketched(_across_groups(listed, groups, brief, percent), about, percent, PARITY_BITS), "set-apart")
     for every in (False, True):
-        pairs = _sketched(_across_groups(listed, groups, brief, percent), about, percent, PARITY_BITS)
-        if not every:
-            pairs = pairs.groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b"))
+        pairs = _between_groups(apart, groups) if every else apart.groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b"))
         more = stage(verify(pairs.select("a", "b"), docs, sets, percent), "set-links")
         if not more.isEmpty():
             links = links.unionByName(more)
@@ -291,6 +291,14 @@ def link_sets(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return groups
 
 
+def _between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) of set ids that are not in one group."""
+    for end in "ab":
+        place = groups.select(F.col("node").alias(end), F.col("root").alias(f"{end}_root"))
+        pairs = pairs.join(place, end, "left")
+    return pairs.filter(F.coalesce("a_root", "a") != F.coalesce("b_root", "b"))
+
+
 def _across_groups(listed: DataFrame, groups: DataFrame, brief: DataFrame, percent: int) -> DataFrame:
     """(a, b): links between sets of different groups that share a list, as far as folded sketches allow them."""
     placed = listed.select("key", "set_id").join(groups, F.col("set_id") == F.col("node"), "left")
