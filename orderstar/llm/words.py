@@ -113,8 +113,8 @@ def scan_texts(
     return limit_batches(docs).select(*keep, "text").mapInArrow(scan, schema)
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """The words of each text (null: none), optionally with A-Z in lower case."""
+def word_codes(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words of the texts (null: none), and the codes and offsets that :class:`Words` describes."""
     column = texts.cast(pa.large_string()).fill_null("")
     lists = pc.ascii_split_whitespace(column)
     flat = lists.flatten()
@@ -122,6 +122,15 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     full = np.asarray(pc.greater(pc.binary_length(flat), 0))
     encoded = flat.filter(pa.array(full)).dictionary_encode()
     before = np.concatenate([[0], np.cumsum(full)])
-    found = pc.ascii_lower(encoded.dictionary) if lower else encoded.dictionary
-    distinct = found.to_numpy(zero_copy_only=False).tolist()  # several times faster than to_pylist
-    return Words(distinct, np.asarray(encoded.indices, dtype="int64"), before[bounds])
+    return encoded.dictionary, np.asarray(encoded.indices, dtype="int64"), before[bounds]
+
+
+def strings(column: pa.Array) -> list[str]:
+    """The values of a column without nulls, several times faster than by to_pylist."""
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
+def split_words(texts: pa.Array, lower: bool = False) -> Words:
+    """The words of each text (null: none), optionally with A-Z in lower case."""
+    distinct, codes, offsets = word_codes(texts)
+    return Words(strings(pc.ascii_lower(distinct) if lower else distinct), codes, offsets)

@@ -6,6 +6,7 @@ import os
 
 import pyarrow as pa
 
+from orderstar.llm import token_files
 from orderstar.llm.token_files import WordEncoder
 
 #: Deliberately odd texts, made up for the test.
@@ -42,3 +43,23 @@ def test_latin_words_skip_normalizing():
     encoder._letters = lambda words, tokenizer: slow.extend(words if tokenizer is full else []) or letters(words, tokenizer)
     assert encoder.encode(pa.array([text]))[0].tolist() == whole
     assert slow == ["ºµ"]
+
+
+def test_a_word_is_looked_up_once_however_it_is_written():
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    parts, ids = [], encoder.ids
+    encoder.ids = lambda words: parts.extend(words) or ids(words)
+    text = "élan Élan, the THE. The, the!! ÉLAN."
+    assert encoder.encode(pa.array([text]))[0].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert sorted(parts) == ["", "!!", ",", ".", "the", "élan"]
+
+
+def test_frequent_words_stay_known_when_the_bound_is_reached(monkeypatch):
+    monkeypatch.setattr(token_files, "_CACHE_WORDS", 4)
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoder.encode(pa.array(["one two three four"]))
+    encoded, plain = [], encoder._plain
+    encoder._plain = lambda words: encoded.extend(words) or plain(words)
+    text = "two five three"
+    assert encoder.encode(pa.array([text]))[0].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert encoded == ["five"] and sorted(encoder.known) == ["", "five", "three", "two"]
