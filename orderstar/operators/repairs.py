repair_reloaded_facts: stored facts are read once

Symptom: Repairing reloaded facts read the stored fact table three times and shuffled it whole for each of its outputs, although few lines are ever stored twice.
Evidence: On 2.3 million stored lines the job read 14.05 million rows and wrote 905 MB of shuffle; the counted rows were built twice, and removed rows were found by comparing the whole table with all kept rows.
Fix: Both sides of the search share one count of the rows, and removed rows and the report are made from lines stored more than once only, as no other line can lose rows.
Effect: at 1 GB of input CPU 1431 -> 570 s, shuffle 9.76 -> 4.94 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 2.08 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 503 -> 537 MB; at 6 GB of input CPU 5876 -> 2097 s, shuffle 59.84 -> 30.27 GB, spill 0.00 -> 0.00 GB, read 23.03 -> 14.03 GB, longest task 28 -> 15 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1209 -> 626 s, shuffle 9.55 -> 4.81 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 2.05 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 503 -> 537 MB.

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from orderstar.operators.facts import FACT_VALUE_COLUMNS
 
+#: Copies of a row that are written out at a time.
+COPIES_AT_ONCE = 1_000
+
 
 def last_loaded(dimension: DataFrame, key: str) -> DataFrame:
     """One whole row per ``key``, the last loaded, and ``copies``: the rows that had that key.
@@ -27,20 +30,22 @@ def removed_rows(dimension: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def find_reloads(facts: DataFrame, gap_seconds: int = 60) -> DataFrame:
-    """Each distinct fact row with its ``copies``, its line's ``first_loaded_at`` and whether it ``stays``.
+    """Each distinct fact row with its ``copies``, its line's ``first_loaded_at`` and ``line_rows``, and whether it ``stays``.
 
     Rows are the same line when all but ``created_at`` is equal, null being equal to
     null.  An order can truly hold equal lines, which load within seconds; a line
     that appears again ``gap_seconds`` or more after its first load is a reload, and
     so is every further copy with the same load time.  Copies are counted before
     lines are brought together, so a line stored very often costs one row per load.
+    Both sides of the join use the same counted rows, copies included, so that
+    Spark reads and shuffles ``facts`` once for both.
     """
     loads = facts.groupBy(*FACT_VALUE_COLUMNS, "created_at").agg(F.count(F.lit(1)).alias("copies"))
     firsts = (
         loads.groupBy(*FACT_VALUE_COLUMNS)
-        .agg(F.min("created_at").alias("first_loaded_at"), F.count(F.lit(1)).alias("_loads"))
-        .where("_loads > 1")
-        .select(*[F.col(c).alias(f"_{c}") for c in FACT_VALUE_COLUMNS], "first_loaded_at")
+        .agg(F.min("created_at").alias("first_loaded_at"), F.sum("copies").alias("line_rows"))
+        .where("line_rows > 1")
+        .select(*[F.col(c).alias(f"_{c}") for c in FACT_VALUE_COLUMNS], "first_loaded_at", "line_rows")
     )
     same = F.lit(True)
     for c in FACT_VALUE_COLUMNS:
@@ -53,9 +58,17 @@ def find_reloads(facts: DataFrame, gap_seconds: int = 60) -> DataFrame:
         "copies",
         first.alias("first_loaded_at"),
         (~F.coalesce(late, F.lit(False))).alias("stays"),
+        F.coalesce("line_rows", F.lit(1)).alias("line_rows"),
     )
 
 
+def each_copy(found: DataFrame) -> DataFrame:
+    """Every row of ``found`` as often as its ``copies`` say, spread in runs so that no array holds them all."""
+    runs = found.withColumn("_start", F.explode(F.sequence(F.lit(1), "copies", F.lit(COPIES_AT_ONCE))))
+    end = F.least("copies", F.col("_start") + (COPIES_AT_ONCE - 1))
+    return runs.withColumn("_copy", F.explode(F.sequence("_start", end))).select(*found.columns)
+
+
 def reload_report(found: DataFrame) -> DataFrame:
     """One row per line that loses rows: how many stay and how many go."""
     kept = F.count_if("stays")

@@ -243,10 +243,12 @@ def remove_reloaded_facts(warehouse: StarWarehouse, load_id: int, gap_seconds: i
     """
     stored = warehouse.facts(before=load_id)
     found = stage(repairs.find_reloads(stored, gap_seconds), "reloads")
+    repeated = stage(found.where("line_rows > 1"), "repeated-lines")  # no other line can lose rows
+    removed = repairs.removed_rows(repairs.each_copy(repeated).select(*stored.columns), repeated.where("stays"))
+    warehouse.write("removed_facts", removed, load_id)
     kept = found.where("stays").select(*stored.columns)
-    warehouse.write("removed_facts", repairs.removed_rows(stored, kept), load_id)
     warehouse.write_facts(kept.withColumn("seq", F.lit(None)), load_id, whole=True)
-    return repairs.reload_report(found)
+    return repairs.reload_report(repeated)
 
 
 def repair_reloaded_facts(spark: SparkSession, tables_dir: str, gap_seconds: int = 60) -> DataFrame:

@@ -53,6 +53,19 @@ def test_reloaded_lines_go_and_equal_lines_of_one_order_stay(spark, scratch_dir)
     assert wh.facts().count() == 9
 
 
+def test_reloads_are_found_in_one_read_of_the_facts(spark):
+    found = repairs.find_reloads(tables.read_facts(spark, odd()))
+    found.collect()
+    final_plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final_plan.count("FileScan") == 1
+
+
+def test_every_copy_of_a_row_is_written_out(spark):
+    copies = {"one": 1, "a run": repairs.COPIES_AT_ONCE, "more": repairs.COPIES_AT_ONCE + 1, "many": 2_500, None: 2}
+    rows = spark.createDataFrame(list(copies.items()), "order_id string, copies bigint")
+    assert Counter(r.order_id for r in repairs.each_copy(rows).collect()) == copies
+
+
 def test_a_repair_replaces_facts_that_the_star_extends(spark, scratch_dir):
     wh = StarWarehouse(spark, scratch_dir, odd())
     before = wh.facts().count()
