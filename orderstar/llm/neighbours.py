op4_nearest_vectors: a query takes several leaves at a time

Symptom: The nearest-vector search used far more Python time than its matrix products need.
Evidence: Each query visited one leaf of the tree per step, and after every step the best results of all queries were sorted again: on 17,000 vectors and 2,565 queries 257 sorts and 64,600 products of a few rows each took 15.6 CPU seconds.
Fix: Queries take twice as many leaves each time, up to 32, and sort once per turn; where a better result would have ended the search on the way, the turn is repeated with fewer leaves, so results stay the same. Queries are searched 1,024 at a time, which bounds memory.
Effect: at 0.6 GB of input CPU 144 -> 139 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 4330 -> 1099 s, shuffle 1.79 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 267 -> 56 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 0.6 GB of input CPU 179 -> 134 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -5,7 +5,8 @@ or grow there by a factor whose square follows a chi-square law, whatever the
 data.  A kd-tree over the projections yields neighbours leaf by leaf, nearest
 first; each is verified on the original vectors.  The search of a query stops
 when a vector nearer than its k-th best so far would, with probability
-``certainty``, already have appeared.
+``certainty``, already have appeared.  Queries take more and more leaves at a
+time, and results are those of taking one after the other.
 
 The largest inner product becomes the smallest distance by adding one
 component that brings all candidates to one length.  Candidates are indexed in
@@ -29,6 +30,10 @@ SEED = 5
 #: Greatest error of a matrix product, in parts of the vectors' lengths, and pairs multiplied at once.
 ROUNDING = 1e-12
 PAIRS = 1 << 16
+#: Queries searched together, and leaves that each of them visits at most before its best are sorted again.
+QUERIES_AT_ONCE = 1024
+LEAVES_AT_ONCE = 32
+LOWEST = np.finfo("float64").min
 
 
 def chi_square(x: np.ndarray) -> np.ndarray:
@@ -91,38 +96,74 @@ def search_block(
     rounding = ROUNDING * np.sqrt(widest * query_norms)
 
     leaves = kd_leaves(points)
-    nearest = np.empty((len(queries), len(leaves)))
-    for j, rows in enumerate(leaves):
-        low, high = points[rows].min(axis=0), points[rows].max(axis=0)
-        nearest[:, j] = (np.maximum(0, np.maximum(low - targets, targets - high)) ** 2).sum(axis=1)
-    order = np.argsort(nearest, axis=1, kind="stable")
-
-    found, near, scores = np.zeros(0, "int64"), np.zeros(0, "int64"), np.zeros(0)
-    worst = np.full(len(queries), -np.inf)
-    active = np.arange(len(queries))
-    for step in range(len(leaves)):
-        reached = nearest[active, order[active, step]]
-        distance = np.maximum(widest + query_norms[active] - 2 * worst[active], 1e-12)
-        active = active[~(chi_square(reached / distance) >= certainty)]
-        if not len(active):
-            break
-        at = order[active, step]
-        new = [(found, near, scores)]
-        for j in np.unique(at):
-            asking, rows = active[at == j], leaves[j]
-            # The last bits of a matrix product depend on its shape, so it only says which pairs to look at.
-            rough = np.where(ids[rows] != query_ids[asking, None], queries[asking] @ vectors[rows].T, -np.inf)
-            least = worst[asking]
-            if len(rows) > k:
-                least = np.maximum(least, np.partition(rough, -k, axis=1)[:, -k])
-            q, c = np.nonzero((rough >= (least - rounding[asking])[:, None]) & (rough > -np.inf))
-            new.append((asking[q], ids[rows][c], products(queries, vectors, asking[q], rows[c])))
-        found, near, scores = map(np.concatenate, zip(*new))
-        best = _best(found, near, scores, k)
-        found, near, scores = found[best], near[best], scores[best]
-        full = np.flatnonzero(np.bincount(found, minlength=len(queries)) == k)
-        last = np.searchsorted(found, full, side="right") - 1
-        worst[full] = scores[last]
+    boxes = [(points[rows].min(axis=0), points[rows].max(axis=0)) for rows in leaves]
+    # Each leaf becomes a slice of the vectors.
+    ids, vectors = ids[np.concatenate(leaves)], vectors[np.concatenate(leaves)]
+    ends = np.cumsum([len(rows) for rows in leaves])
+    slices = [slice(end - len(rows), end) for rows, end in zip(leaves, ends)]
+
+    def search_queries(part: slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        own, asked, aims, lengths, slack = query_ids[part], queries[part], targets[part], query_norms[part], rounding[part]
+        nearest = np.empty((len(asked), len(leaves)))
+        for j, (low, high) in enumerate(boxes):
+            nearest[:, j] = (np.maximum(0, np.maximum(low - aims, aims - high)) ** 2).sum(axis=1)
+        order = np.argsort(nearest, axis=1, kind="stable")
+        nearest.sort(axis=1)
+        # The k best of each query so far, best first; free places score minus infinity.
+        near, scores = np.zeros((len(asked), k), "int64"), np.full((len(asked), k), -np.inf)
+
+        def goes_on(reached: np.ndarray, asking: np.ndarray, worst: np.ndarray) -> np.ndarray:
+            """Whether searches whose k-th best scores are ``worst`` still visit a leaf at the distance ``reached``."""
+            distance = np.maximum(widest + lengths[asking] - 2 * worst, 1e-12)
+            return ~(chi_square(reached / distance) >= certainty)
+
+        def visit(asking: np.ndarray, step: int, count: int) -> np.ndarray:
+            """Search the next ``count`` leaves of each query from number ``step`` on; return the queries still searching.
+
+            A k-th best score only rises, so leaves ruled out by now stay so.  Where a better
+            one rules out the last of the leaves taken, fewer are taken at a time.
+            """
+            ahead = goes_on(nearest[asking, step : step + count].T, asking, scores[asking, -1]).T
+            asking, ahead = asking[ahead[:, 0]], ahead[ahead[:, 0]]
+            if not len(asking):
+                return asking
+            who, which = np.nonzero(ahead)
+            at = order[asking[who], step + which]
+            by_leaf = np.argsort(at, kind="stable")
+            reached, starts = np.unique(at[by_leaf], return_index=True)
+            new = [(np.repeat(asking, k), near[asking].ravel(), scores[asking].ravel())]
+            for j, pairs in zip(reached, np.split(by_leaf, starts[1:])):
+                q, rows = asking[who[pairs]], slices[j]
+                # The last bits of a matrix product depend on its shape, so it only says which pairs to look at.
+                rough = asked[q] @ vectors[rows].T
+                rough[ids[rows] == own[q, None]] = -np.inf
+                least = scores[q, -1]
+                if rough.shape[1] > k:
+                    least = np.maximum(least, np.partition(rough, -k, axis=1)[:, -k])
+                i, c = np.nonzero(rough >= np.maximum(least - slack[q], LOWEST)[:, None])
+                new.append((q[i], ids[rows][c], products(asked, vectors, q[i], c + rows.start)))
+            found, found_ids, found_scores = map(np.concatenate, zip(*new))
+            best = _best(found, found_ids, found_scores, k).reshape(-1, k)
+
+            taken = ahead.sum(axis=1)
+            right = (taken == 1) | goes_on(nearest[asking, step + taken - 1], asking, found_scores[best[:, -1]])
+            near[asking[right]], scores[asking[right]] = found_ids[best[right]], found_scores[best[right]]
+            searching = asking[right & (taken == count)]
+            if right.all():
+                return searching
+            again = visit(asking[~right], step, count // 2)
+            return np.union1d(searching, visit(again, step + count // 2, count - count // 2))
+
+        active, step = np.arange(len(asked)), 0
+        while len(active) and step < len(leaves):
+            count = min(max(step, 1), LEAVES_AT_ONCE, len(leaves) - step)
+            active = visit(active, step, count)
+            step += count
+        q, place = np.nonzero(scores > -np.inf)
+        return q + part.start, near[q, place], scores[q, place]
+
+    parts = [search_queries(slice(i, i + QUERIES_AT_ONCE)) for i in range(0, len(queries), QUERIES_AT_ONCE)]
+    found, near, scores = map(np.concatenate, zip(*parts))
     return found, near, scores
 
 
