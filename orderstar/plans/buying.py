products_bought_together: an order's products are shuffled together once

Symptom: Finding products bought together shuffled several times more data than it read, and read the fact table twice.
Evidence: Products went through one shuffle to be counted per order, one to be joined with that count, and two more to be joined with each other by slice, although hardly any order needs slices; the number of orders came from a second read.
Fix: Products are brought together by order once and each is paired there with the smaller ones; only orders of more than 1,000 products are dealt out in slices, each in a task of its own, and the number of orders comes from the same shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 850 -> 729 s, shuffle 2.26 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.07 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 503 -> 436 MB; at 6 GB of input CPU 3480 -> 2861 s, shuffle 14.57 -> 9.95 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.45 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 839 -> 604 MB; with hot keys, at 1 GB of input CPU 666 -> 641 s, shuffle 2.01 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.07 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 470 -> 403 MB.

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderstar.functions.clock import wall_clock
@@ -58,29 +58,39 @@ def customer_cohort_retention(facts: DataFrame) -> DataFrame:
     )
 
 
+def _with_smaller(products: DataFrame, group: list[str], own: Column) -> DataFrame:
+    """Each product of a ``group`` paired with every smaller one of it for which ``own`` is not null."""
+    smaller = Window.partitionBy(*group).orderBy("product_id").rowsBetween(Window.unboundedPreceding, -1)
+    met = products.select(F.collect_list(own).over(smaller).alias("smaller"), F.col("product_id").alias("product_b"))
+    return met.select(F.explode("smaller").alias("product_a"), "product_b")
+
+
 def products_bought_together(facts: DataFrame, paired: int = PAIRED_PRODUCTS) -> DataFrame:
     """Every pair of products that share an order, with how often they do and how much more than by chance.
 
     Lift is the number of common orders over the number expected if products were
-    ordered independently.  An order's products are dealt into slices of about
-    ``paired``; each slice meets all products of the order in a task of its own,
-    so even a huge order is paired by many tasks.
+    ordered independently.  Products are brought together by order once, and paired
+    there.  Only an order of more than ``paired`` products is dealt out again: its
+    products belong to slices of about ``paired``, and each slice meets all products
+    of the order in a task of its own, so even a huge order is paired by many tasks.
     """
     held = facts.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
-    orders = held.groupBy("order_id").agg(F.count(F.lit(1)).alias("products"))
-    slices = F.ceil(F.col("products") / paired).cast("int")
-    several = orders.where("products > 1").select("order_id", slices.alias("slices"))
-    sliced = held.join(several, "order_id")
-    one = sliced.select("order_id", F.pmod(F.xxhash64("product_id"), "slices").cast("int").alias("slice"), F.col("product_id").alias("product_a"))
-    every = sliced.select("order_id", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), F.col("product_id").alias("product_b"))
-    pairs = (
-        one.join(every, ["order_id", "slice"])
-        .where("product_a < product_b")
-        .groupBy("product_a", "product_b")
-        .agg(F.count(F.lit(1)).alias("orders_together"))
+    order = Window.partitionBy("order_id").orderBy("product_id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sized = held.select(
+        "order_id",
+        "product_id",
+        F.ceil(F.count(F.lit(1)).over(order) / paired).cast("int").alias("slices"),
+        F.first("product_id").over(order).alias("first_product"),
     )
+    usual = _with_smaller(sized.where("slices = 1"), ["order_id"], F.col("product_id"))
+    dealt = sized.where("slices > 1").withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    own = F.when(F.pmod(F.xxhash64("product_id"), "slices") == F.col("slice"), F.col("product_id"))
+    # Slices are small and their pairs many, so their number of partitions is fixed: Spark would merge them by size.
+    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    large = _with_smaller(dealt.repartition(tasks, "order_id", "slice"), ["order_id", "slice"], own)
+    pairs = usual.unionByName(large).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
     sold = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    total = orders.agg(F.count(F.lit(1)).alias("all_orders"))  # a single row
+    total = sized.where("product_id = first_product").agg(F.count(F.lit(1)).alias("all_orders"))  # a single row
     lift = F.col("orders_together") * F.col("all_orders") / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return (
         pairs.join(sold.select(F.col("product_id").alias("product_a"), F.col("n").alias("orders_a")), "product_a")

@@ -58,6 +58,13 @@ def test_large_orders_are_paired_in_slices(spark):
             assert abs(r.lift - r.orders_together * 4 / (r.orders_a * r.orders_b)) < 1e-12
 
 
+def test_pairs_are_found_in_one_read_of_the_facts(spark):
+    found = buying.products_bought_together(tables.read_facts(spark, f"{data_root()}/odd"))
+    found.collect()
+    final_plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final_plan.count("FileScan") == 1
+
+
 def test_cohort_laws(spark):
     found = buying.customer_cohort_retention(tables.read_facts(spark, f"{data_root()}/odd")).collect()
     used = tables.read_facts(spark, f"{data_root()}/odd").where("customer_id is not null and order_timestamp is not null")
